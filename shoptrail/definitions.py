@@ -9,14 +9,17 @@ import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def definition_names() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_FILES)
 
 
 def sql_definition(name: str) -> str:
     """The self-contained SQL that states what the result called ``name`` holds."""
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL definition named {name}")
+    return expand(_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

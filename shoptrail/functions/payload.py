@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SURROGATE_ESCAPE = r"\uD"
 
 # What stands between the quotes of a JSON string. Possessive, so long strings need no backtracking.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -43,28 +44,42 @@ def parse_outline(text: Column) -> Column:
 
 def value_of(payload: Column, key: Column) -> Column:
     """The value under ``key``: the last one if the key is repeated, null if it is absent."""
-    place_from_end = F.array_position(F.reverse(F.map_keys(payload)), key)
-    return F.get(F.map_values(payload), (F.size(payload) - place_from_end).cast("int"))
+    return F.try_element_at(F.map_values(F.map_filter(payload, lambda name, _: name == key)), F.lit(-1))
 
 
-def value_text(text: Column, payload: Column, key: Column) -> Column:
-    """``value_of`` for output: emoji inside arrays and objects are characters, not escapes.
+def payload_values(text: Column, *keys: Column) -> Column:
+    """An array of the values under ``keys``, with emoji inside arrays and objects left unescaped."""
+
+    def value_text(value: Column, key: Column) -> Column:
+        is_string = value_of(parse_outline(text), key) == ""
+        # Nested, so that only the rare values with an escape pay for the second parse.
+        restored = F.when(is_string, value).otherwise(_unescape_surrogates(value))
+        return F.when(value.contains(_SURROGATE_ESCAPE), restored).otherwise(value)
+
+    def look_up(payload: Column) -> Column:
+        values = F.transform(F.array(*keys), lambda key: value_of(payload, key))
+        return F.zip_with(values, F.array(*keys), value_text)
+
+    return _evaluate_once(parse_payload(text), look_up)
 
-    ``payload`` is ``text`` as parsed by ``parse_payload``.
-    """
-    value = value_of(payload, key)
-    is_escaped = value.contains(r"\uD") & (value_of(parse_outline(text), key) != "")
-    return F.when(is_escaped, _unescape_surrogates(value)).otherwise(value)
+
+def outline_if_needed(text: Column, payload: Column) -> Column:
+    """``parse_outline`` where some value of the parsed ``payload`` looks like an array or object, else null."""
+    is_ambiguous = F.exists(F.map_values(payload), lambda value: value.startswith("[") | value.startswith("{"))
+    return F.when(is_ambiguous, parse_outline(text))
 
 
 def value_elements(payload: Column, outline: Column, key: Column) -> Column:
     """The value under ``key`` as a list: an array's elements, none for null, else the value alone."""
-    value, shape = value_of(payload, key), value_of(outline, key)
-    return (
-        F.when(value.isNull(), F.array().cast("array<string>"))
-        .when(shape.startswith("["), F.zip_with(parse_array(value), parse_array(shape), _element_text))
-        .otherwise(F.array(_element_text(value, shape)))
-    )
+
+    def elements(value: Column, shape: Column) -> Column:
+        return (
+            F.when(value.isNull(), F.array().cast("array<string>"))
+            .when(shape.startswith("["), F.zip_with(parse_array(value), parse_array(shape), _element_text))
+            .otherwise(F.array(_element_text(value, shape)))
+        )
+
+    return F.zip_with(F.array(value_of(payload, key)), F.array(value_of(outline, key)), elements)[0]
 
 
 def parse_array(text: Column) -> Column:
@@ -73,7 +88,8 @@ def parse_array(text: Column) -> Column:
 
 
 def _element_text(element: Column, shape: Column) -> Column:
-    return F.when((shape != "") & element.contains(r"\uD"), _unescape_surrogates(element)).otherwise(element)
+    is_escaped = (shape != "") & element.contains(_SURROGATE_ESCAPE)
+    return F.when(is_escaped, _unescape_surrogates(element)).otherwise(element)
 
 
 def _unescape_surrogates(json_text: Column) -> Column:

@@ -9,46 +9,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.config import LoadConfig, SiteLists, read_document, site_lists_of, write_document
+from shoptrail.config import read_document, site_lists_of, write_document
 from shoptrail.jobs import exports, load, maintenance
+from shoptrail.jobs.trial import DEFAULT_MONTH, data_folder_config, read_site_lists, run_trial_load
 from shoptrail.operators.categories import apply_edits
 from shoptrail.operators.differences import row_differences
-from shoptrail.operators.rules import read_rules
+from shoptrail.operators.rules import extraction_rules, read_rules
 from shoptrail.plans.activity import categorise, item_mentions
 from shoptrail.quality.loads import count_by_target
-from shoptrail.schemas import ACTIVITY_SCHEMA, CATEGORY_SCHEMA, FLAT_LOG_COLUMNS, LOG_SCHEMA, MONTH, TARGET_SCHEMA
+from shoptrail.schemas import ACTIVITY_SCHEMA, CATEGORY_SCHEMA, FLAT_LOG_COLUMNS, LOG_SCHEMA, TARGET_SCHEMA
 from shoptrail.sinks.files import overwrite_months, overwrite_parquet
-from shoptrail.sources.files import read_csv, read_parquet
+from shoptrail.sources.files import logs_of_month, read_csv, read_parquet
 from shoptrail.sources.jdbc import embedded_table, read_activity_table
 from shoptrail.sources.tables import read_table, table_path
 from shoptrail.sources.workspace import materialize, new_folder
 
-DEFAULT_MONTH = 201906
-
-
-def read_site_lists(spark: SparkSession, data_dir: str) -> SiteLists:
-    """A data folder's ``site_formats`` settings, one row per format, as a ``transform`` block."""
-    return dict(read_table(spark, data_dir, "site_formats").collect())
-
-
-def data_folder_config(spark: SparkSession, data_dir: str) -> LoadConfig:
-    """A config that reads everything from a data folder, with both targets off."""
-    return LoadConfig(
-        site_lists=read_site_lists(spark, data_dir),
-        log_path=table_path(data_dir, "shop_logs"),
-        payload_keys_path=table_path(data_dir, "payload_keys"),
-        category_path=table_path(data_dir, "item_categories"),
-    )
-
-
-def run_trial_load(spark: SparkSession, config: LoadConfig) -> None:
-    """Save ``config`` as a file and start the load from it, as a scheduler would."""
-    config_path = f"{new_folder(spark, 'config')}/load_config.json"
-    write_document(spark, config_path, config.to_document())
-    load.run_load_from_file(spark, config_path)
-
 
 def shop_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all logs into an empty Parquet folder and return the activity rows that it then holds."""
@@ -86,15 +62,15 @@ def rules_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the site lists as a JSON config and return the extraction rules that it gives."""
     config_path = f"{new_folder(spark, 'config')}/site_config.json"
     write_document(spark, config_path, {"transform": read_site_lists(spark, data_dir)})
-    site_lists = site_lists_of(read_document(spark, config_path))
-    return load.rules_for_site_lists(site_lists, read_table(spark, data_dir, "payload_keys"))
+    site_formats = load.site_formats_table(spark, site_lists_of(read_document(spark, config_path)))
+    return extraction_rules(site_formats, read_table(spark, data_dir, "payload_keys"))
 
 
 def log_month_folders(spark: SparkSession, data_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """File all logs into month folders and return one month, read from its folder alone."""
     folders = new_folder(spark, "logs")
     overwrite_months(read_table(spark, data_dir, "shop_logs"), folders)
-    return read_parquet(spark, folders, LOG_SCHEMA).where(F.col(MONTH) == month).select(*FLAT_LOG_COLUMNS)
+    return logs_of_month(read_parquet(spark, folders, LOG_SCHEMA), month).select(*FLAT_LOG_COLUMNS)
 
 
 def compact_activity_table(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from shoptrail.schemas import ACTIVITY_COLUMNS, CATEGORY_COLUMNS, EVENT_COLUMNS,
 
 def as_category_table(rows: DataFrame) -> DataFrame:
     """The twelve category columns as text, whatever types and letter case the source has."""
-    return rows.select([F.col(name).cast("string").alias(name) for name in CATEGORY_COLUMNS])
+    return rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in CATEGORY_COLUMNS))
 
 
 def distinct_filings(categories: DataFrame) -> DataFrame:

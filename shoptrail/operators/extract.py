@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import site_id
-from shoptrail.functions.payload import parse_payload, value_of, value_text
+from shoptrail.functions.payload import payload_values, value_of
 from shoptrail.functions.product_lists import last_path_segment, split_product_list
 from shoptrail.functions.times import log_second
 
@@ -27,26 +27,18 @@ def annotate_logs(logs: DataFrame) -> DataFrame:
 
 
 def apply_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per log row and rule for its site and event type, with the parsed ``payload``.
-
-    Rows without a rule vanish before their payload is parsed.
-    """
-    ruled = annotate_logs(logs).join(rules, ["site_id", "logtype"])
-    return ruled.withColumn("payload", parse_payload(F.col("custom")))
+    """One row per log row and rule for its site and event type. Rows without a rule vanish."""
+    return annotate_logs(logs).join(rules, ["site_id", "logtype"])
 
 
 def select_products(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """``apply_rules`` plus ``productCode`` and ``productName`` as sent: one value or a JSON list."""
-    custom, payload = F.col("custom"), F.col("payload")
+    sent = F.col("sent")
     return (
         apply_rules(logs, rules)
-        .withColumns(
-            {
-                "productCode": value_text(custom, payload, F.col("code_key")),
-                "productName": value_text(custom, payload, F.col("name_key")),
-            }
-        )
-        .withColumn("productCode", code_by_rule(F.col("productCode")))
+        .withColumn("sent", payload_values(F.col("custom"), F.col("code_key"), F.col("name_key")))
+        .withColumns({"productCode": code_by_rule(sent[0]), "productName": sent[1]})
+        .drop("sent")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.payload import parse_outline, value_elements
+from shoptrail.functions.payload import outline_if_needed, parse_payload, value_elements
 from shoptrail.functions.times import date_text, time_text, with_milliseconds
 from shoptrail.operators.extract import (
     annotate_logs,
@@ -52,7 +52,8 @@ def build_strict_product_events(logs: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return (
         apply_rules(logs, rules)
-        .withColumn("outline", F.when(payload.isNotNull(), parse_outline(F.col("custom"))))
+        .withColumn("payload", parse_payload(F.col("custom")))
+        .withColumn("outline", outline_if_needed(F.col("custom"), payload))
         .select(*_RULED_LOG_COLUMNS, "code_in_url", F.posexplode(products).alias("offset", "product"))
         .select(
             *_RULED_LOG_COLUMNS,

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.rules import read_listed_sites, read_rules
 from shoptrail.quality import catalog, loads, logs, payloads, salvage
-from shoptrail.schemas import FLAT_LOG_COLUMNS, LOG_SCHEMA, require_schema
+from shoptrail.schemas import FLAT_LOG_COLUMNS, LOG_SCHEMA
+from shoptrail.sources.files import read_checked
 from shoptrail.sources.tables import read_table, table_path
 from shoptrail.sources.workspace import new_folder
 
 
 def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the logs into a passed and a quarantine folder, and return the quarantined rows."""
-    raw = spark.read.parquet(table_path(data_dir, "shop_logs"))
-    require_schema(raw.schema, LOG_SCHEMA, "shop_logs")
+    raw = read_checked(spark, table_path(data_dir, "shop_logs"), LOG_SCHEMA)
     folder = new_folder(spark, "screened")
     logs.quarantine_logs(raw, read_listed_sites(spark, data_dir), f"{folder}/passed", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine").select(*FLAT_LOG_COLUMNS, "reason")

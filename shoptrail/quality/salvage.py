@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.payload import STRING_BODY, parse_array, value_of
+from shoptrail.functions.payload import STRING_BODY, parse_array, parse_payload, value_of
 from shoptrail.functions.product_lists import last_path_segment
 from shoptrail.operators.extract import apply_rules, fits_keys
 from shoptrail.operators.joins import broadcast_if_small, spread_join
@@ -56,6 +56,7 @@ def _dropped_rows(logs: DataFrame, rules: DataFrame) -> DataFrame:
     is_served = F.exists("own_rules", lambda own: fits_keys(F.col("payload"), own["code_key"], own["name_key"]))
     return (
         apply_rules(logs.where(F.col("custom").contains(":")), broadcast_if_small(site_rules))
+        .withColumn("payload", parse_payload(F.col("custom")))
         .select("*", F.explode(F.when(~is_served, F.slice(F.col("own_rules.log_format"), 1, 1))).alias("log_format"))
     )
 

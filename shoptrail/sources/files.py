@@ -26,14 +26,30 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet with the files' own schema, and fail unless it has the fields of ``schema``."""
+    rows = spark.read.parquet(path)
+    require_schema(rows.schema, schema, path)
+    return rows
+
+
 def read_logs(spark: SparkSession, path: str, month: int | None = None) -> DataFrame:
-    """Read raw logs from a Parquet path or glob, and fail if they are not logs.
+    """Read raw logs, or one month of them, from a Parquet path or glob. Fails if the files are not logs."""
+    return logs_of_month(read_checked(spark, path, LOG_RECORD_SCHEMA), month)
+
+
+def logs_of_month(logs: DataFrame, month: int | None) -> DataFrame:
+    """The logs filed under one month, or all for ``None``. Other ``yyyymm=`` folders are not scanned."""
+    if month is None:
+        return logs
+    require_schema(logs.schema, LOG_SCHEMA, "logs")
+    return logs.where(F.col(MONTH) == month)
+
 
-    With ``month``, only that ``yyyymm=`` folder is scanned.
-    """
-    logs = spark.read.parquet(path)
-    require_schema(logs.schema, LOG_RECORD_SCHEMA if month is None else LOG_SCHEMA, path)
-    return logs if month is None else logs.where(F.col(MONTH) == month)
+def months_of(logs: DataFrame) -> list[int]:
+    """The months that the logs are filed under, ascending."""
+    require_schema(logs.schema, LOG_SCHEMA, "logs")
+    return sorted(month for (month,) in logs.select(MONTH).distinct().collect())
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -72,11 +74,30 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> st
     return str(folder)
 
 
-def final_plan(result: DataFrame) -> str:
-    """Run a query and return the physical plan that adaptive execution ended up with."""
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan as text: the adaptive one if the query has run, else the initial one."""
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        result.explain()
+    return re.split(r"^\+- == Initial Plan ==", printed.getvalue(), flags=re.MULTILINE)[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def data_files(folder: Path | str, suffix: str = "parquet") -> set[Path]:
+    """The data files under a folder."""
+    return set(Path(folder).rglob(f"part-*.{suffix}"))
 
 
 def _arrow_table(name: str, records: Iterable[Mapping[str, Any]]) -> pa.Table:
