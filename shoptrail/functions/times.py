@@ -1,7 +1,8 @@
 """Event time as the shops' wall clock (UTC+9), whatever the session's time zone.
 
 Jobs carry a time as a *second*: whole seconds from 1970-01-01 00:00:00 on that wall clock. It is
-cheap to shuffle and compare, and becomes text or a timestamp only in a result.
+cheap to shuffle and compare, and becomes text or a timestamp only in a result. Spark's ``date_format``
+and ``timestamp_diff`` are avoided: they pass through the session's zone and its daylight saving.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 LOCAL_OFFSET = 9 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # A UTC timestamp that a device sent without milliseconds.
 _WHOLE_SECOND_UTC = r"(\d+-\d+-\d+T\d+:\d+:\d+)Z"
 
@@ -39,6 +42,11 @@ def stored_second(date: Column, time: Column) -> Column:
     return _unix_seconds(F.concat(date, F.lit("T"), time, F.lit("Z")))
 
 
+def timestamp_second(timestamp: Column) -> Column:
+    """The second of a timestamp without time zone, its fraction dropped."""
+    return (timestamp - F.expr(_EPOCH)).cast("long")
+
+
 def valid_date(text: Column) -> Column:
     """A real date spelled ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
@@ -56,7 +64,7 @@ def as_date(second: Column) -> Column:
 
 def as_timestamp(second: Column) -> Column:
     """A second as a timestamp without time zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + second.cast("interval second")
+    return F.expr(_EPOCH) + second.cast("interval second")
 
 
 def date_text(second: Column) -> Column:
@@ -70,7 +78,6 @@ def time_text(second: Column) -> Column:
 
 
 def _clock_text(second: Column) -> Column:
-    # date_format would pass through the session's zone and move times in its daylight-saving gap.
     return as_timestamp(second).cast("string")
 
 

@@ -6,76 +6,84 @@ so neither the vocabulary nor the number of labels has to fit into one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.words import name_words
 from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
+from shoptrail.operators.ranking import first_per_group
 from shoptrail.schemas import ITEM_KEY, SHOP_PATH
 from shoptrail.sources.workspace import materialize
 
 TEST_PERCENT = 20
-SMOOTHING = 0.1
+
+# A label's token frequencies are mixed with those of all labels, which get this weight. A token
+# that was never seen with a label then adds nothing to its score, and the model stays sparse.
+SMOOTHING = 0.5
 
 
 def predict_top_categories(categories: DataFrame) -> DataFrame:
     """Every item's known and predicted common top category.
 
     An item is labelled if its filings agree on the category. A hash of its key holds a fifth of the
-    labelled items back as 'test'; the model learns from the 'train' items only.
+    labelled items back as 'test'; the model learns from the 'train' items only. An item that shares
+    no token with them gets their commonest label.
     """
-    filings = categories.dropna(subset=ITEM_KEY)
-    known = F.when(F.min("intg_cat1") == F.max("intg_cat1"), F.min("intg_cat1"))
-    role = (
-        F.when(F.col("known_cat1").isNull(), "unlabelled")
-        .when(F.pmod(F.xxhash64(*ITEM_KEY), F.lit(100)) < TEST_PERCENT, "test")
-        .otherwise("train")
-    )
-    items = materialize(filings.groupBy(*ITEM_KEY).agg(known.alias("known_cat1")).withColumn("item_role", role), "items")
-    labels = items.where(F.col("item_role") == "train").select(*ITEM_KEY, F.col("known_cat1").alias("label"))
-    tokens = filings.select(*ITEM_KEY, F.explode(_tokens()).alias("token")).distinct()
+    items = materialize(_items(categories), "items")
+    training = items.where(F.col("item_role") == "train").select(F.col("known_cat1").alias("label"), "tokens")
+    commonest = training.select(F.mode("label", deterministic=True)).scalar()
+    predicted = F.coalesce("label", commonest).alias("predicted_cat1")
+    labelled = items.join(most_likely_labels(items, fit_naive_bayes(training)), "id", "left")
+    return labelled.select(*ITEM_KEY, "known_cat1", "item_role", predicted)
+
 
-    counts = materialize(spread_join(tokens, labels, ITEM_KEY).groupBy("token", "label").count(), "tokens")
-    return items.join(_most_likely_labels(tokens, counts, labels), list(ITEM_KEY), "left").withColumn(
-        "predicted_cat1", F.coalesce("predicted_cat1", labels.select(F.mode("label", deterministic=True)).scalar())
+def fit_naive_bayes(examples: DataFrame) -> DataFrame:
+    """From ``(label, tokens)``: what each ``token`` adds to the log score of a ``label``, and its ``log_prior``."""
+    counts = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+    counts = materialize(counts, "tokens")
+    labels = examples.groupBy("label").agg(
+        F.log(F.count("*")).alias("log_prior"), F.sum(F.size("tokens")).alias("label_tokens")
     )
+    in_label = F.col("count") / F.col("label_tokens")
+    overall = F.sum("count").over(Window.partitionBy("token")) / counts.select(F.sum("count")).scalar()
+    gain = F.log1p((1 - SMOOTHING) * in_label / (SMOOTHING * overall))
+    weights = spread_join(counts, labels, ["label"], ways=SUMMARY_WAYS)
+    return weights.select("token", "label", "log_prior", gain.alias("gain"))
 
 
-def _tokens() -> Column:
-    """A filing's evidence: the words of its name, its shop, and each step down the shop's own path."""
-    path = ("shopping_id", *SHOP_PATH)
-    steps = (F.concat_ws("\t", F.lit(""), *path[:depth]) for depth in range(1, len(path) + 1))
-    return F.concat(F.array(*steps), F.coalesce(name_words(F.col("item_name")), F.array()))
+def most_likely_labels(items: DataFrame, model: DataFrame) -> DataFrame:
+    """The best ``label`` for each ``id``, among the labels that were seen with any of its ``tokens``."""
+    # Rounded, so that the order in which gains are added cannot break a tie.
+    score = F.round(F.col("log_prior") + F.sum("gain"), 9)
+    scores = (
+        spread_join(items.select("id", F.explode("tokens").alias("token")), model, ["token"])
+        .groupBy("id", "label", "log_prior")
+        .agg(score.alias("score"))
+    )
+    return first_per_group(scores, ["id"], [F.desc("score"), "label"]).select("id", "label")
 
 
-def _most_likely_labels(tokens: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The best label of each item, among the labels that were seen with at least one of its tokens."""
-    vocabulary = counts.select(F.count_distinct("token")).scalar()
-    unseen_token = F.log(SMOOTHING / (F.col("label_tokens") + SMOOTHING * vocabulary))
-    baselines = (
-        counts.groupBy("label")
-        .agg(F.sum("count").alias("label_tokens"))
-        .join(labels.groupBy("label").count(), "label")
-        .select("label", F.log("count").alias("log_prior"), unseen_token.alias("log_unseen"))
-    )
-    evidence = counts.groupBy("token").agg(
-        F.collect_list(F.struct("label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))).alias("gains")
-    )
-    gains = (
-        spread_join(tokens, evidence, ["token"])
-        .select(*ITEM_KEY, F.posexplode("gains"))
-        .groupBy(*ITEM_KEY, "col.label")
-        .agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("tokens"))
-    )
-    # Each of an item's known tokens was counted under exactly one label, so the sum is their number.
-    options = F.collect_list(F.struct((F.col("log_prior") + F.col("gain")).alias("base"), "log_unseen", "label"))
-    ranked = F.transform(
-        "options",
-        lambda option: F.struct(F.round(-option["base"] - F.col("tokens") * option["log_unseen"], 9), option["label"].alias("label")),
+def _items(categories: DataFrame) -> DataFrame:
+    """One row per item. Its tokens come from one filing, a named one if there is any."""
+    known = F.when(F.min("intg_cat1") == F.max("intg_cat1"), F.min("intg_cat1"))
+    role = (
+        F.when(F.col("known_cat1").isNull(), "unlabelled")
+        .when(F.pmod(F.xxhash64(*ITEM_KEY), F.lit(100)) < TEST_PERCENT, "test")
+        .otherwise("train")
     )
     return (
-        spread_join(gains, baselines, ["label"], ways=SUMMARY_WAYS)
+        categories.where(not_null(*ITEM_KEY))
         .groupBy(*ITEM_KEY)
-        .agg(options.alias("options"), F.sum("tokens").alias("tokens"))
-        .select(*ITEM_KEY, F.array_min(ranked)["label"].alias("predicted_cat1"))
+        .agg(known.alias("known_cat1"), F.max(F.struct("item_name", *SHOP_PATH)).alias("filing"))
+        .withColumns({"item_role": role, "tokens": _tokens(F.col("filing")), "id": F.monotonically_increasing_id()})
+        .drop("filing")
     )
+
+
+def _tokens(filing: Column) -> Column:
+    """Hashes of the words of the name, of the shop, and of each step down the shop's own path."""
+    path = [filing[level] for level in SHOP_PATH]
+    steps = (F.xxhash64("shopping_id", *path[:depth]) for depth in range(len(path) + 1))
+    words = F.transform(name_words(filing["item_name"]), lambda word: F.xxhash64(F.lit("word"), word))
+    return F.array_union(F.array(*steps), F.coalesce(words, F.array()))

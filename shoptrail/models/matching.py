@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import fingerprint
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.words import name_words
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import lookup_join, spread_join
 from shoptrail.operators.similarity import similar_sets
 from shoptrail.schemas import ITEM_KEY
 from shoptrail.sources.workspace import materialize
@@ -24,7 +25,7 @@ def propose_product_ids(categories: DataFrame, threshold: Fraction = MIN_SIMILAR
     with the same words are compared once, and a shop's own items are ruled out before they are listed.
     """
     items = materialize(
-        categories.dropna(subset=ITEM_KEY)
+        categories.where(not_null(*ITEM_KEY))
         .groupBy(*ITEM_KEY)
         .agg(name_words(F.min("item_name")).alias("words"), F.min("intg_id").alias("intg_id"))
         .where(F.size("words") > 0)
@@ -34,9 +35,11 @@ def propose_product_ids(categories: DataFrame, threshold: Fraction = MIN_SIMILAR
     lacking, having = items.where(F.col("intg_id").isNull()), items.where(F.col("intg_id").isNotNull())
     names = similar_sets(*(side.select("set_id", "words").distinct() for side in (lacking, having)), threshold)
 
-    matches = having.select("set_id", *ITEM_KEY, "intg_id").toDF("right_id", "match_shopping_id", "match_item_code", "intg_id")
+    matches = having.drop("words").withColumnsRenamed(
+        {"set_id": "right_id", "shopping_id": "match_shopping_id", "item_code": "match_item_code"}
+    )
     offers = spread_join(names, matches.select("right_id", "match_shopping_id").distinct(), ["right_id"])
-    wanted = spread_join(lacking.select(*ITEM_KEY, F.col("set_id").alias("left_id")), offers, ["left_id"])
+    wanted = lookup_join(lacking.select(*ITEM_KEY, F.col("set_id").alias("left_id")), offers, ["left_id"])
     elsewhere = wanted.where(F.col("shopping_id") != F.col("match_shopping_id"))
     return spread_join(elsewhere, matches, ["right_id", "match_shopping_id"]).select(
         *ITEM_KEY, "match_shopping_id", "match_item_code", "intg_id", "similarity"

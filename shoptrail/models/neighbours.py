@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.times import WEEK, period_of, stored_second
 from shoptrail.operators.history import is_type
-from shoptrail.operators.joins import join_shop_summary, spread_join
+from shoptrail.operators.joins import join_shop_summary, lookup_join, spread_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import ITEM_EVENT_TYPES, ITEM_KEY, JOURNEY_KEY, USER_KEY
 from shoptrail.sources.workspace import materialize
@@ -27,13 +28,13 @@ def similar_items(activity: DataFrame, count: int = 5, min_users: int = 3) -> Da
     """
     discoveries = (
         activity.where(is_type(*ITEM_EVENT_TYPES))
-        .dropna(subset=JOURNEY_KEY)
+        .where(not_null(*JOURNEY_KEY))
         .groupBy(*JOURNEY_KEY)
         .agg(F.min(stored_second(F.col("transaction_date"), F.col("transaction_time"))).alias("second"))
     )
     discoveries = materialize(discoveries, "discoveries")
     items = discoveries.groupBy(*ITEM_KEY).count().where(F.col("count") >= min_users).drop("count")
-    weights = materialize(_context_weights(spread_join(discoveries, items, ITEM_KEY, "left_semi")), "contexts")
+    weights = materialize(_context_weights(lookup_join(discoveries, items, ITEM_KEY, "left_semi")), "contexts")
 
     totals = weights.groupBy(*ITEM_KEY).agg(F.sum("weight").cast("double").alias("total"))
     other_totals = totals.toDF("shopping_id", "other_code", "other_total")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.models.holdout import HELD_OUT_DAYS, with_age
 from shoptrail.operators.history import count_type
 from shoptrail.schemas import EVENT_TYPES, PURCHASE, USER_KEY
@@ -26,7 +27,7 @@ def buying_propensity(activity: DataFrame, horizon: int = HELD_OUT_DAYS) -> Data
     it learns from one horizon earlier, how behaviour up to then predicted the purchases after it.
     """
     days = (
-        with_age(activity.dropna(subset=["user_id"]), horizon)
+        with_age(activity.where(not_null("user_id")), horizon)
         .select(*USER_KEY, "age", "transaction_time", "log_type")
         .distinct()
         .groupBy(*USER_KEY, "age")
@@ -61,6 +62,8 @@ def _fit_log_odds(examples: DataFrame, features: Column) -> Column:
     """Fit the regression to ``examples`` and return its linear term as an expression on ``features``."""
     if examples.select("bought").distinct().count() < 2:
         return F.log(F.lit(_UNTRAINED_ODDS)) + features[0]
-    training = examples.select(array_to_vector("features").alias("features"), F.col("bought").cast("double").alias("label"))
+    label = F.col("bought").cast("double").alias("label")
+    training = examples.select(array_to_vector("features").alias("features"), label)
     model = LogisticRegression(regParam=REGULARISATION).fit(training)
-    return sum((features[index] * float(weight) for index, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    terms = (features[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.models.holdout import HELD_OUT_DAYS, with_age
 from shoptrail.operators.history import is_type
-from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
+from shoptrail.operators.joins import SUMMARY_WAYS, lookup_join, spread_join
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.schemas import ITEM_EVENT_TYPES, ITEM_KEY, JOURNEY_KEY, USER_KEY
 from shoptrail.sources.workspace import materialize
@@ -46,7 +47,7 @@ class TasteModel:
 
 def recommend_unseen(activity: DataFrame, count: int = 10, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """Each user's best ``count`` unseen items, learned from all but the last ``held_out_days``."""
-    events = activity.where(is_type(*ITEM_EVENT_TYPES)).dropna(subset=JOURNEY_KEY)
+    events = activity.where(is_type(*ITEM_EVENT_TYPES)).where(not_null(*JOURNEY_KEY))
     return best_unseen_items(fit_tastes(with_age(events, held_out_days).where(F.col("age") > 0)), count)
 
 
@@ -58,7 +59,7 @@ def fit_tastes(events: DataFrame) -> TasteModel:
     )
     both_shelves = F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))
     tastes = (
-        spread_join(seen, items, ITEM_KEY)
+        lookup_join(seen, items, ITEM_KEY)
         .withColumn("shelf", both_shelves)
         .groupBy(*USER_KEY, "shelf")
         .agg(F.count("*").alias("seen_here"))

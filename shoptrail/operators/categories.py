@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import spread_join
+from shoptrail.functions.nulls import not_null
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.schemas import ACTIVITY_COLUMNS, CATEGORY_COLUMNS, EVENT_COLUMNS, FILING_COLUMNS, ITEM_KEY
 
@@ -17,12 +18,12 @@ def as_category_table(rows: DataFrame) -> DataFrame:
 
 def distinct_filings(categories: DataFrame) -> DataFrame:
     """The distinct category rows that name an item. An item may be filed in several ways."""
-    return categories.dropna(subset=ITEM_KEY).select(*CATEGORY_COLUMNS).distinct()
+    return categories.where(not_null(*ITEM_KEY)).select(*CATEGORY_COLUMNS).distinct()
 
 
 def catalog_items(categories: DataFrame) -> DataFrame:
     """The distinct items of the category table."""
-    return categories.select(*ITEM_KEY).dropna().distinct()
+    return categories.where(not_null(*ITEM_KEY)).select(*ITEM_KEY).distinct()
 
 
 def apply_edits(categories: DataFrame, edits: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def apply_edits(categories: DataFrame, edits: DataFrame) -> DataFrame:
     replaces all of its rows by one. Edits that name no item are ignored; other rows stay.
     """
     latest = first_per_group(
-        edits.dropna(subset=ITEM_KEY), ITEM_KEY, [F.desc("updated_at"), F.desc("update_id")]
+        edits.where(not_null(*ITEM_KEY)), ITEM_KEY, [F.desc("updated_at"), F.desc("update_id")]
     )
-    untouched = spread_join(categories, latest.select(*ITEM_KEY), ITEM_KEY, "left_anti")
+    untouched = lookup_join(categories, latest.select(*ITEM_KEY), ITEM_KEY, "left_anti")
     return untouched.unionByName(latest.where(~F.col("is_deleted")).select(*CATEGORY_COLUMNS))
 
 
@@ -46,9 +47,9 @@ def refile_activity(activity: DataFrame, categories: DataFrame) -> DataFrame:
     """
     known = catalog_items(categories).withColumn("is_known", F.lit(True))
     kept = [F.when(F.col("is_known").isNull(), F.col(name)).alias(f"kept_{name}") for name in FILING_COLUMNS]
-    events = spread_join(activity, known, ITEM_KEY, "left").select(*EVENT_COLUMNS, *kept).distinct()
+    events = lookup_join(activity, known, ITEM_KEY, "left").select(*EVENT_COLUMNS, *kept).distinct()
     return (
-        spread_join(events, distinct_filings(categories), ITEM_KEY, "left")
+        lookup_join(events, distinct_filings(categories), ITEM_KEY, "left")
         .withColumns({name: F.coalesce(name, f"kept_{name}") for name in FILING_COLUMNS})
         .select(*ACTIVITY_COLUMNS)
     )

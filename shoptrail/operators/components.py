@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.workspace import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = _stored_graph(_translate(_translate(graph, "a", levels[-1]), "b", levels[-1]))
     components = levels.pop() if levels else graph.toDF("node", "component")
     for finer in reversed(levels):
-        components = _translate(finer, "component", components)
+        components = materialize(_translate(finer, "component", components), "components")
     return components
 
 
@@ -49,5 +49,5 @@ def _representatives(graph: DataFrame, order_seed: int) -> DataFrame:
 
 def _translate(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by what ``mapping`` says for it, if anything."""
-    joined = spread_join(rows, mapping.toDF(column, "_mapped"), [column], "left")
+    joined = lookup_join(rows, mapping.toDF(column, "_mapped"), [column], "left")
     return joined.withColumn(column, F.coalesce("_mapped", column)).select(*rows.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.times import stored_second, valid_date
 
 
@@ -24,13 +25,13 @@ def count_type(log_type: str) -> Column:
 
 def dated_rows(activity: DataFrame, *required: str) -> DataFrame:
     """The rows with a valid date, added as ``day``, and no null in the ``required`` columns."""
-    return activity.withColumn("day", valid_date(F.col("transaction_date"))).dropna(subset=[*required, "day"])
+    return activity.withColumn("day", valid_date(F.col("transaction_date"))).where(not_null(*required, "day"))
 
 
 def timed_rows(activity: DataFrame, *required: str) -> DataFrame:
     """The rows with valid date and time, added as ``second``, and no null in the ``required`` columns."""
     second = stored_second(F.col("transaction_date"), F.col("transaction_time"))
-    return activity.withColumn("second", second).dropna(subset=[*required, "second"])
+    return activity.withColumn("second", second).where(not_null(*required, "second"))
 
 
 def latest_date(activity: DataFrame) -> Column:

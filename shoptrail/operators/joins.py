@@ -1,14 +1,17 @@
-"""Joins that hold up under hot keys."""
+"""Joins that hold up under hot keys.
+
+``lookup_join`` and ``spread_join`` both return what ``rows.join(lookup, keys, how)`` returns, for
+an inner, left, semi or anti join. They differ from it only in how the work is divided.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.sources.tables import table_from_rows
 
 MAX_BROADCAST_ROWS = 200_000
@@ -16,6 +19,10 @@ MAX_BROADCAST_ROWS = 200_000
 # Salt for joins with a per-shop summary, which is tiny next to the rows that look it up.
 SUMMARY_WAYS = 64
 
+# The commonest keys are salted this widely. Every other key has less than a hundredth of the rows.
+HOT_KEYS = 100
+HOT_KEY_WAYS = 256
+
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow settings table for broadcast if it has at most ``max_rows`` rows.
@@ -29,30 +36,64 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table_from_rows(table.sparkSession, rows, table.schema))
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join raw events with a table that grows with the data, such as the categories.
+
+    A ``lookup`` under the session's broadcast threshold is broadcast. Otherwise the commonest keys
+    of ``rows`` are counted and only these are salted, so ``lookup`` hardly grows. That reads the
+    keys of ``rows`` a second time, which is cheap if they come from files or from a shuffle.
+    """
+    if _is_under_broadcast_threshold(lookup):
+        return rows.join(lookup, list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    # Exact counts in a total order: both sides of the join must get the same list.
+    hot_hashes = (
+        rows.groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > HOT_KEY_WAYS)
+        .orderBy(F.desc("count"), "key_hash")
+        .limit(HOT_KEYS)
+        .select(F.collect_list("key_hash"))
+        .scalar()
+    )
+    ways = F.when(F.array_contains(hot_hashes, key_hash), HOT_KEY_WAYS).otherwise(1)
+    return spread_join(rows, lookup, keys, how, ways)
+
+
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", ways: int = 1
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", ways: int | Column | None = None
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join with hot keys in ``rows``.
+    """Join without a further pass over ``rows``, in a shape that lets Spark split a hot key.
 
     Spark still broadcasts ``lookup`` when its size is under the session's threshold. Beyond that
     both sides are shuffled on an added routing key, which does three things:
 
     * rows with a null key, which match nothing, are scattered instead of meeting in one task;
-    * each key is salted over ``ways`` tasks, at the price of as many copies of ``lookup``;
+    * with ``ways``, a key is salted over that many tasks, for as many copies of its ``lookup`` rows;
     * the join shares its partitioning with no aggregate before or after it. Adaptive execution
-      splits a skewed partition further only then.
+      splits a skewed partition only then.
     """
-    row_hash = F.xxhash64(*rows.columns)
-    has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
-    route = F.when(has_key, F.xxhash64(*keys, F.pmod(row_hash, F.lit(ways)).cast("int"))).otherwise(row_hash)
-    copies = (
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))) if ways > 1 else F.lit(0))
-        .withColumn("_route", F.xxhash64(*keys, "_salt"))
-        .drop("_salt")
-    )
-    return rows.withColumn("_route", route).join(copies, ["_route", *keys], how).drop("_route")
+    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*rows.columns)
+    if ways is None:
+        route, copies = key_hash, lookup.withColumn("_route", key_hash)
+    else:
+        route = key_hash.bitwiseXOR(F.pmod(row_hash, F.lit(ways)))
+        copies = (
+            lookup.withColumn("_ways", F.lit(ways))
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+            .withColumn("_route", key_hash.bitwiseXOR(F.col("_salt")))
+            .drop("_ways", "_salt")
+        )
+    routed = rows.withColumn("_route", F.when(not_null(*keys), route).otherwise(row_hash))
+    return routed.join(copies, ["_route", *keys], how).drop("_route")
 
 
 def join_shop_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Give each row the columns of its shop's row in ``summary``."""
     return spread_join(rows, summary, ["shopping_id"], ways=SUMMARY_WAYS)
+
+
+def _is_under_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether Spark will broadcast ``table`` of its own accord. A database table has no known size."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

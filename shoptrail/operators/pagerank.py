@@ -23,7 +23,7 @@ from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
 from shoptrail.sources.workspace import materialize
 
 # Walks are stored after this many steps, which bounds both the plan and what a lost executor costs.
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 7
 
 
 def pagerank(edges: DataFrame, graph: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -32,50 +32,55 @@ def pagerank(edges: DataFrame, graph: str, iterations: int = 20, damping: float
     ``edges`` has the columns ``graph``, ``source``, ``target`` and a positive ``weight``. The
     scores of each graph sum to 1.
     """
-    edges = edges.withColumnRenamed("source", "node")
-    outflow = edges.groupBy(graph, "node").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(spread_join(edges, outflow, [graph, "node"]).select(graph, "node", "target", share), "links")
-
-    walks = _walks(links, graph, iterations)
-    weights = (
-        walks.groupBy(graph, "step")
-        .agg(F.sum("mass").alias("mass"))
-        .groupBy(graph)
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "mass"))).alias("totals"))
-        .select(graph, _walk_weights(F.col("totals"), iterations).alias("weights"))
-    )
-    return (
-        spread_join(walks, weights, [graph], ways=SUMMARY_WAYS)
-        .groupBy(graph, "node")
-        .agg(F.sum(F.col("mass") * F.get("weights", "step")).alias("score"))
-    )
-
-
-def _walks(links: DataFrame, graph: str, steps: int) -> DataFrame:
-    """``(graph, node, mass, step)`` for the steps 0 to ``steps``."""
-    nodes = links.select(graph, F.explode(F.array("node", "target")).alias("node")).distinct()
-    walk = nodes.withColumns({"mass": F.lit(1.0), "step": F.lit(0)})
-    stored, pending = [], [walk]
+    edges = materialize(edges, "edges")
+    nodes = _numbered_nodes(edges, graph)
+    walks = nodes.join(_walks(_links(edges, nodes, graph, damping), iterations), "id")
+    totals = F.array(*(F.expr(f"sum(walk_{step})") for step in range(iterations + 1)))
+    weights = walks.groupBy(graph).agg(totals.alias("totals"))
+    weights = weights.select(graph, _walk_weights(F.col("totals")).alias("weights"))
+    score = F.expr(" + ".join(f"walk_{step} * weights[{step}]" for step in range(iterations + 1)))
+    return spread_join(walks, weights, [graph], ways=SUMMARY_WAYS).select(graph, "node", score.alias("score"))
+
+
+def _numbered_nodes(edges: DataFrame, graph: str) -> DataFrame:
+    """The nodes with their ``outflow`` and an ``id``, which is far cheaper to iterate on than text."""
+    ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("node", "weight")
+    nodes = edges.select(graph, ends).groupBy(graph, "node").agg(F.sum("weight").alias("outflow"))
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+
+
+def _links(edges: DataFrame, nodes: DataFrame, graph: str, damping: float) -> DataFrame:
+    """The ``share`` that ``id`` passes to ``target_id``, plus one link per node that ``keeps`` its earlier walks."""
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select(graph, "node", "id").toDF(graph, "target", "target_id")
+    numbered = spread_join(spread_join(edges, sources, [graph, "source"]), targets, [graph, "target"])
+    share = damping * F.col("weight") / F.col("outflow")
+    moves = numbered.select("id", "target_id", share.alias("share"), F.lit(False).alias("keeps"))
+    return materialize(moves.union(nodes.select("id", "id", F.lit(0.0), F.lit(True))), "links")
+
+
+def _walks(links: DataFrame, steps: int) -> DataFrame:
+    """One row per ``id``, with the columns ``walk_0`` to ``walk_<steps>``."""
+    walk = links.where("keeps").select("id", F.lit(1.0).alias("walk_0"))
+    tables = []
     for step in range(1, steps + 1):
-        walk = (
-            spread_join(links, walk, [graph, "node"])
-            .groupBy(graph, F.col("target").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(step).alias("step"))
-        )
-        pending.append(walk)
-        if step % _STEPS_PER_TABLE == 0:
-            stored.append(materialize(reduce(DataFrame.unionByName, pending), "walks"))
-            walk, pending = stored[-1].where(F.col("step") == step), []
-    return reduce(DataFrame.unionByName, stored + pending)
+        kept = (F.expr(f"max({name}) FILTER (WHERE keeps) AS {name}") for name in walk.columns[1:])
+        passed_on = F.expr(f"sum(walk_{step - 1} * share) AS walk_{step}")
+        walk = spread_join(links, walk, ["id"]).groupBy(F.expr("target_id AS id")).agg(*kept, passed_on)
+        if step % _STEPS_PER_TABLE == 0 or step == steps:
+            walk = materialize(walk, "walks")
+            if step < steps:
+                tables.append(walk.drop(f"walk_{step}"))
+                walk = walk.select("id", f"walk_{step}")
+    return reduce(lambda joined, table: joined.join(table, "id"), tables, walk)
 
 
-def _walk_weights(totals: Column, iterations: int) -> Column:
-    """The restarts, newest first, so that element ``k`` weighs walk ``k``."""
+def _walk_weights(totals: Column) -> Column:
+    """The restarts that follow from the walks' ``totals``, newest first, so that element ``k`` weighs walk ``k``."""
 
     def prepend_next(restarts: Column, _: Column) -> Column:
-        passed_on = F.transform(restarts, lambda restart, age: restart * F.coalesce(totals[age + 1], F.lit(0.0)))
+        passed_on = F.transform(restarts, lambda restart, age: restart * totals[age + 1])
         remainder = 1 - F.aggregate(passed_on, F.lit(0.0), lambda total, part: total + part)
         return F.concat(F.array(remainder / totals[0]), restarts)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(iterations)), F.array().cast("array<double>"), prepend_next)
+    return F.aggregate(totals, F.array().cast("array<double>"), prepend_next)

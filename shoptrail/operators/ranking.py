@@ -34,9 +34,10 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     A plain window would sort a group in one task. Here a range shuffle cuts it into ordered
     pieces, and each piece is numbered on from the sizes of those before it. Keys are non-null.
     """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
     # Stored, because the ranges come from a sample and would differ between two computations.
-    pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()), "ranges")
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_piece"))
-    offsets = pieces.groupBy(*keys, "_piece").count().select(*keys, "_piece", (up_to_here - F.col("count")).alias("_before"))
+    pieces = materialize(ranged, "ranges")
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_piece")) - F.col("count")
+    offsets = pieces.groupBy(*keys, "_piece").count().select(*keys, "_piece", before.alias("_before"))
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order))
     return pieces.join(offsets, [*keys, "_piece"]).select(*rows.columns, place.alias("place"))

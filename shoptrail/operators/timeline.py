@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.times import DAY, MINUTE, period_of
 
 # A pause longer than this ends a visit.
@@ -52,7 +53,9 @@ def with_next_mark(rows: DataFrame, keys: Sequence[str], is_mark: Column) -> Dat
 
     The search has no time limit. ``rows`` has non-null keys and one row per key and second.
     """
-    days = rows.withColumns({"_day": period_of(F.col("second"), DAY), "_mark": F.when(is_mark, F.col("second"))})
+    second = F.col("second")
+    # The join implies this filter. Stating it keeps both uses of ``rows`` alike, so Spark computes them once.
+    days = rows.withColumns({"_day": period_of(second, DAY), "_mark": F.when(is_mark, second)}).where(not_null("_day"))
     rest_of_day = Window.partitionBy(*keys, "_day").orderBy(F.desc("second"))
     later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (

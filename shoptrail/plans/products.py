@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.payload import outline_if_needed, parse_payload, value_elements
 from shoptrail.functions.times import date_text, time_text, with_milliseconds
-from shoptrail.operators.extract import (
-    annotate_logs,
-    apply_rules,
-    code_by_rule,
-    explode_products,
-    select_products,
-)
+from shoptrail.operators.extract import annotate_logs, apply_rules, code_by_rule, explode_products, select_products
 
 _RULED_LOG_COLUMNS = ("log_format", "maid", "siteseq", "userid", "timestamp", "logtype")
 
 
-def unify_formats(logs: DataFrame, rules: DataFrame) -> DataFrame:
+def unify_formats(logs: DataFrame, rules: DataFrame, log_format: str | None = None) -> DataFrame:
     """One row per log row and rule, with product code and name as the payload has them.
 
-    To select a single format, pass only that format's rules.
+    With ``log_format``, only that format's rules apply.
     """
+    if log_format is not None:
+        rules = rules.where(F.col("log_format") == log_format)
     return select_products(logs, rules).select(*_RULED_LOG_COLUMNS, "productCode", "productName")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.rules import read_listed_sites, read_rules
-from shoptrail.plans import activity, products
+from shoptrail.plans import activity, products, versions
 from shoptrail.sources.tables import read_table
+from shoptrail.sources.workspace import materialize
 
 
-def select_site_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs of all site formats in one shape, with raw product code and name."""
-    return products.unify_formats(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir))
+def select_site_formats(spark: SparkSession, data_dir: str, log_format: str | None = None) -> DataFrame:
+    """The logs of all site formats, or of one, in a common shape with raw product code and name."""
+    return products.unify_formats(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir), log_format)
 
 
 def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +29,19 @@ def product_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins at listed sites, under the user id that the load gives them."""
     return activity.count_logins(read_table(spark, data_dir, "shop_logs"), read_listed_sites(spark, data_dir))
+
+
+def category_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filing that an item has had, with the period in which it was valid."""
+    categories = read_table(spark, data_dir, "item_categories")
+    return versions.category_history(categories, read_table(spark, data_dir, "category_updates"))
+
+
+def activity_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity rows with the filings that were valid when each event happened."""
+    mentions = activity.item_mentions(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir))
+    return versions.categorise_as_of(
+        materialize(mentions.distinct(), "events"),
+        read_table(spark, data_dir, "item_categories"),
+        read_table(spark, data_dir, "category_updates"),
+    )

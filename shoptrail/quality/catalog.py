@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import fingerprint
+from shoptrail.functions.nulls import not_null
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.schemas import COMMON_PATH, FILING_COLUMNS, ITEM_KEY, SHOP_PATH
 
@@ -18,7 +19,7 @@ from shoptrail.schemas import COMMON_PATH, FILING_COLUMNS, ITEM_KEY, SHOP_PATH
 def find_key_conflicts(categories: DataFrame) -> DataFrame:
     """Items with several category rows. Each event of such an item is loaded ``filings`` times."""
     return (
-        categories.dropna(subset=ITEM_KEY)
+        categories.where(not_null(*ITEM_KEY))
         .groupBy(*ITEM_KEY)
         .agg(
             F.count("*").alias("category_rows"),
@@ -52,7 +53,7 @@ def map_shop_categories(categories: DataFrame) -> DataFrame:
     ``agreement`` is the share of its items that are filed there; a low one points to misfiled items.
     """
     own, common = ["shopping_id", "cat1", "cat2"], ["intg_cat1", "intg_cat2"]
-    filed = categories.dropna(subset=[*ITEM_KEY, "cat1", "intg_cat1"]).select(
+    filed = categories.where(not_null(*ITEM_KEY, "cat1", "intg_cat1")).select(
         F.struct(*own).alias("own"), *common, "item_code"
     )
     sizes = filed.groupBy("own").agg(F.count_distinct("item_code").alias("items"))

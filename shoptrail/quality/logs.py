@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import USER_ID_LENGTH, cut_user_id, fingerprint, full_user_id
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.payload import parse_payload
 from shoptrail.functions.times import HOUR, MINUTE, as_date, as_timestamp
 from shoptrail.operators.extract import annotate_logs
 from shoptrail.operators.timeline import overlapping_slices
-from shoptrail.schemas import DEVICE_KEY, EVENT_TYPES, LOG_RECORD_SCHEMA, LOGIN, MONTH, require_schema
+from shoptrail.schemas import DEVICE_KEY, EVENT_TYPES, LOGIN, LOG_RECORD_SCHEMA, MONTH, require_schema
 from shoptrail.sinks.files import overwrite_parquet
 
 
@@ -104,7 +105,7 @@ def find_robots(logs: DataFrame, min_hits: int = 30, stretch: int = MINUTE) -> D
     hit = fingerprint("timestamp", "logtype", "custom")
     per_second = (
         annotate_logs(logs)
-        .dropna(subset=[*DEVICE_KEY, "second"])
+        .where(not_null(*DEVICE_KEY, "second"))
         .groupBy(*DEVICE_KEY, "second")
         .agg(F.count_distinct(hit).alias("hits"))
     )

@@ -109,6 +109,26 @@ def unmatched_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue codes that misspelled unmatched codes probably mean."""
+    unmatched = unmatched_product_codes(spark, data_dir)
+    return loads.propose_code_repairs(unmatched, read_table(spark, data_dir, "item_categories"))
+
+
+def events_lost_to_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored events the load's list cleaning loses or invents, per site and event type."""
+    return loads.count_cleaning_losses(
+        read_table(spark, data_dir, "shop_logs"),
+        read_rules(spark, data_dir),
+        read_table(spark, data_dir, "item_categories"),
+    )
+
+
+def double_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops and days of the activity table that were appended more than once."""
+    return loads.find_double_loads(read_table(spark, data_dir, "activity_history"))
+
+
 def activity_count_and_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the activity table."""
     return loads.control_totals(read_table(spark, data_dir, "activity_history"))

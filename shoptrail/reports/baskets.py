@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import fingerprint
+from shoptrail.functions.nulls import not_null
 from shoptrail.operators.history import is_type
-from shoptrail.operators.joins import join_shop_summary, spread_join
+from shoptrail.operators.joins import join_shop_summary, lookup_join, spread_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import EVENT_COLUMNS, ITEM_KEY, PURCHASE
 from shoptrail.sources.workspace import materialize
@@ -25,7 +26,7 @@ MIN_BASKETS = 2
 BULK_SIZE = 64
 
 _BASKET_KEY = ("shopping_id", "basket")
-_PAIR_KEY = (*ITEM_KEY, "other_code")
+_PAIR_COLUMNS = (*ITEM_KEY, "other_code", "item_baskets", "other_baskets")
 _AS_OTHER = {"item_code": "other_code", "item_baskets": "other_baskets", "largest": "other_largest"}
 
 
@@ -36,34 +37,23 @@ def bought_together(activity: DataFrame, count: int = 5, bulk_size: int = BULK_S
     So only the first few of such a group, by code, are paired inside them. The others can only win
     through an ordinary basket, and the pairs found there get their bulk orders added by lookup.
     """
-    lines = _repeat_lines(activity)
-    bulk = lines.where(F.col("basket_size") > bulk_size)
+    all_lines = _basket_lines(activity)
+    lines = _repeat_lines(all_lines)
+    ordinary, bulk = lines.where(F.col("basket_size") <= bulk_size), lines.where(F.col("basket_size") > bulk_size)
     leaders = _tie_leaders(bulk, count + 1)
-    partners = lines.where(F.col("basket_size") <= bulk_size).unionByName(
-        spread_join(bulk, leaders, ITEM_KEY, "left_semi")
-    )
-    pairs = (
-        _pair_lines(lines, partners, bulk_size)
-        .groupBy(*_PAIR_KEY, "item_baskets", "other_baskets")
-        .agg(F.count("*").alias("baskets_together"))
-    )
-    skipped = spread_join(bulk, leaders, ITEM_KEY, "left_anti").select(*_BASKET_KEY, F.col("item_code").alias("other_code"))
-    probes = spread_join(pairs, skipped, ["shopping_id", "other_code"])
-    in_bulk = spread_join(probes, bulk.select(*_BASKET_KEY, "item_code"), [*_BASKET_KEY, "item_code"], "left_semi")
+    partners = ordinary.unionByName(spread_join(bulk, leaders, ITEM_KEY, "left_semi"))
+    pairs = _pair_lines(lines, partners, bulk_size).groupBy(*_PAIR_COLUMNS).count()
+
+    skipped = spread_join(bulk, leaders, ITEM_KEY, "left_anti").withColumnsRenamed(_AS_OTHER)
+    probes = spread_join(pairs, skipped.select(*_BASKET_KEY, "other_code"), ["shopping_id", "other_code"])
+    looked_up = spread_join(probes, bulk, [*_BASKET_KEY, "item_code"], "left_semi").select(*_PAIR_COLUMNS, F.lit(1))
 
     together = F.col("baskets_together")
-    frequent = (
-        pairs.withColumn("is_extra", F.lit(False))
-        .unionByName(in_bulk.drop("basket").withColumn("is_extra", F.lit(True)))
-        .groupBy(*pairs.columns)
-        .agg(F.count_if("is_extra").alias("extra"))
-        .withColumn("baskets_together", together + F.col("extra"))
-        .where(together >= MIN_BASKETS)
-    )
-    best = top_per_group(frequent, ITEM_KEY, [together.desc(), "other_code"], count)
+    totals = pairs.union(looked_up).groupBy(*_PAIR_COLUMNS).agg(F.sum("count").alias("baskets_together"))
+    best = top_per_group(totals.where(together >= MIN_BASKETS), ITEM_KEY, [together.desc(), "other_code"], count)
     confidence = together / F.col("item_baskets")
     lift = confidence / (F.col("other_baskets") / F.col("shop_baskets"))
-    return join_shop_summary(best, _shop_baskets(activity)).select(
+    return join_shop_summary(best, _shop_baskets(all_lines)).select(
         *ITEM_KEY, "place", "other_code", together, confidence.alias("confidence"), lift.alias("lift")
     )
 
@@ -74,7 +64,8 @@ def frequent_sets(activity: DataFrame, max_size: int = 4, bulk_size: int = BULK_
     Sets grow level by level: two frequent sets in the same basket that differ only in their last
     item give one candidate. Items are ordered rarest first, so best sellers are hardly ever extended.
     """
-    occurrences = _pair_occurrences(_repeat_lines(activity), bulk_size)
+    all_lines = _basket_lines(activity)
+    occurrences = _pair_occurrences(_repeat_lines(all_lines), bulk_size)
     levels = []
     for size in range(2, max_size + 1):
         if size < max_size:
@@ -88,7 +79,7 @@ def frequent_sets(activity: DataFrame, max_size: int = 4, bulk_size: int = BULK_
 
     codes = F.array_sort(F.array_append("head", F.col("last.code")))
     found = reduce(DataFrame.unionByName, levels).select("shopping_id", codes.alias("codes"), "baskets")
-    return join_shop_summary(found, _shop_baskets(activity)).select(
+    return join_shop_summary(found, _shop_baskets(all_lines)).select(
         "shopping_id",
         *(F.get("codes", index).alias(f"item_{index + 1}") for index in range(max_size)),
         F.size("codes").alias("set_size"),
@@ -97,20 +88,21 @@ def frequent_sets(activity: DataFrame, max_size: int = 4, bulk_size: int = BULK_
     )
 
 
-def _basket_rows(activity: DataFrame) -> DataFrame:
+def _basket_lines(activity: DataFrame) -> DataFrame:
+    """One stored row per basket and item. Purchases are a small part of the table, which is scanned once."""
     basket = fingerprint("user_id", "transaction_date", "transaction_time").alias("basket")
-    return activity.where(is_type(PURCHASE)).dropna(subset=EVENT_COLUMNS).select(*ITEM_KEY, basket)
+    purchases = activity.where(is_type(PURCHASE) & not_null(*EVENT_COLUMNS))
+    return materialize(purchases.select(*ITEM_KEY, basket).distinct(), "baskets")
 
 
-def _shop_baskets(activity: DataFrame) -> DataFrame:
-    return _basket_rows(activity).groupBy("shopping_id").agg(F.count_distinct("basket").alias("shop_baskets"))
+def _shop_baskets(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("shopping_id").agg(F.count_distinct("basket").alias("shop_baskets"))
 
 
-def _repeat_lines(activity: DataFrame) -> DataFrame:
-    """The basket lines of items that were bought often enough, with ``item_baskets`` and ``basket_size``."""
-    lines = _basket_rows(activity).distinct()
+def _repeat_lines(lines: DataFrame) -> DataFrame:
+    """The lines of items that were bought often enough, with ``item_baskets`` and ``basket_size``."""
     items = lines.groupBy(*ITEM_KEY).agg(F.count("*").alias("item_baskets"))
-    repeated = spread_join(lines, items.where(F.col("item_baskets") >= MIN_BASKETS), ITEM_KEY)
+    repeated = lookup_join(lines, items.where(F.col("item_baskets") >= MIN_BASKETS), ITEM_KEY)
     sizes = repeated.groupBy(*_BASKET_KEY).agg(F.count("*").alias("basket_size"))
     return materialize(spread_join(repeated, sizes.where(F.col("basket_size") > 1), _BASKET_KEY), "lines")
 

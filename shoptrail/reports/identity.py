@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import HOUR, WEEK, as_timestamp
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.extract import annotate_logs
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import lookup_join, spread_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import overlapping_slices
 from shoptrail.schemas import DEVICE_KEY
@@ -55,7 +55,7 @@ def cluster_accounts(logs: DataFrame, max_accounts_per_device: int = 20) -> Data
     links = materialize(_account_links(logs, max_accounts_per_device), "links")
     accounts = links.groupBy(*_ACCOUNT_KEY).agg(F.min("maid").alias("anchor"))
     # Tying each device to its account's smallest one keeps the graph connected with linear edges.
-    anchored = spread_join(links, accounts, _ACCOUNT_KEY)
+    anchored = lookup_join(links, accounts, _ACCOUNT_KEY)
     components = connected_components(anchored.select(F.col("maid").alias("a"), F.col("anchor").alias("b")))
     members = materialize(
         spread_join(anchored, components.toDF("maid", "component"), ["maid"], "left").select(
@@ -72,7 +72,7 @@ def cluster_accounts(logs: DataFrame, max_accounts_per_device: int = 20) -> Data
         F.count_if("counts_account").alias("accounts"),
         F.count_if("counts_device").alias("devices"),
     )
-    clustered = spread_join(members.where("counts_account"), clusters, ["component"])
+    clustered = lookup_join(members.where("counts_account"), clusters, ["component"])
     return clustered.select(*_ACCOUNT_KEY, "cluster_id", "accounts", "devices")
 
 

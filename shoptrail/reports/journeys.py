@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR, WEEK, as_timestamp
 from shoptrail.operators.history import is_type, timed_rows
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.timeline import SESSION_GAP, overlapping_slices, with_next_mark
 from shoptrail.schemas import CART, ITEM_EVENT_TYPES, JOURNEY_KEY, PURCHASE, USER_KEY, VIEW
 
@@ -38,8 +38,9 @@ def funnel(activity: DataFrame) -> DataFrame:
     )
     # Only when the item was carted again after its last purchase do the earlier carts matter.
     carted_again = journeys.where((first_view <= last_purchase) & (last_purchase < last_cart))
+    carts = events.where(is_type(CART)).select(*JOURNEY_KEY, "second").distinct()
     by_earlier_cart = (
-        spread_join(events.where(is_type(CART)).select(*JOURNEY_KEY, "second"), carted_again, JOURNEY_KEY)
+        lookup_join(carts, carted_again, JOURNEY_KEY)
         .where(second.between(first_view, last_purchase))
         .select(*JOURNEY_KEY)
         .distinct()

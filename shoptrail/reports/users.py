@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.times import as_date, as_timestamp
 from shoptrail.operators.history import count_type, is_type, latest_date, timed_rows
 from shoptrail.operators.joins import join_shop_summary
@@ -40,7 +41,7 @@ def category_affinity(activity: DataFrame, count: int = 3) -> DataFrame:
     """Each user's strongest common top categories, with their share of all the user's events."""
     interests = (
         activity.where(is_type(*ITEM_EVENT_TYPES))
-        .dropna(subset=["user_id", "intg_cat1"])
+        .where(not_null("user_id", "intg_cat1"))
         .select(*EVENT_COLUMNS, "intg_cat1")
         .distinct()
         .groupBy(*USER_KEY, "intg_cat1")
@@ -64,7 +65,8 @@ def recency_frequency_scores(activity: DataFrame) -> DataFrame:
     measures = {"frequency_score": F.col("purchases"), "recency_score": F.unix_date("last_day").cast("long")}
     scores = (_score(measure, F.col(f"{name}_bounds")).alias(name) for name, measure in measures.items())
     recency_days = F.datediff(latest_date(activity), "last_day").alias("recency_days")
-    return join_shop_summary(buyers, _score_bounds(buyers, measures)).select(*USER_KEY, "purchases", recency_days, *scores)
+    with_bounds = join_shop_summary(buyers, _score_bounds(buyers, measures))
+    return with_bounds.select(*USER_KEY, "purchases", recency_days, *scores)
 
 
 def _score_bounds(buyers: DataFrame, measures: dict[str, Column]) -> DataFrame:

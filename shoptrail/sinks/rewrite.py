@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.schemas import require_same_columns
-from shoptrail.sinks.files import append_parquet, overwrite_parquet
+from shoptrail.sinks.files import overwrite_parquet
 from shoptrail.sources import filesystem
-from shoptrail.sources.files import read_parquet
-from shoptrail.sources.workspace import folder_kept_on_failure
+from shoptrail.sources.workspace import folder_kept_on_failure, store
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +39,7 @@ def rewrite_parquet(rows: DataFrame, path: str, columns: Sequence[str], files: i
     """Make ``columns`` of ``rows`` the content of ``path``, and return the staged ``rows``."""
     spark = rows.sparkSession
     with folder_kept_on_failure(spark, "rewrite") as folder:
-        append_parquet(rows, folder)
-        staged = read_parquet(spark, folder, rows.schema)
+        staged = store(rows, folder)
         note = {"staged": folder, "columns": list(columns), "files": files}
         filesystem.write_text(spark, _note_path(path), json.dumps(note))
         _publish(staged.select(*columns), path, files)

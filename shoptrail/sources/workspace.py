@@ -42,24 +42,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a working table and read them from there.
+    """Compute ``rows`` once into a working table that lasts until the application ends.
 
     Unlike a cache this cuts the lineage, outlives lost executors and tells the planner the real size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return store(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the actions inside the block. Blocks may be nested."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of the block, so that long-running jobs leave nothing behind."""
+    folder = new_folder(rows.sparkSession, label)
     try:
-        yield rows
+        yield store(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, location = filesystem.locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def store(rows: DataFrame, empty_folder: str) -> DataFrame:
+    """Write ``rows`` into an empty folder and read them from there."""
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

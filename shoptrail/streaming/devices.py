@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import HOUR, as_timestamp, period_of
+from shoptrail.functions.nulls import not_null
+from shoptrail.functions.times import DAY, HOUR, as_timestamp, period_of
 from shoptrail.operators.extract import annotate_logs
-from shoptrail.operators.pruning import near_spans_filter
+from shoptrail.operators.pruning import Days
 from shoptrail.operators.timeline import SESSION_GAP, activity_spans, number_sessions
 from shoptrail.schemas import DEVICE_KEY, PURCHASE
-from shoptrail.sources.workspace import cached
+from shoptrail.sources.workspace import temporary_table
 from shoptrail.streaming.keyed_table import DELETED, KeyedTable
 from shoptrail.streaming.runner import start_batches
 
@@ -68,9 +69,9 @@ def start_device_profiles(logs: DataFrame, folder: str, interval: str | None = N
 
 def read_device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that ``start_device_sessions`` has stored so far."""
-    started_at, ended_at = as_timestamp(F.col("first_second")), as_timestamp(F.col("last_second"))
-    sessions = _sessions_table(spark, folder).read()
-    return sessions.select(*DEVICE_KEY, started_at.alias("started_at"), ended_at.alias("ended_at"), "log_rows", "has_purchase")
+    started_at = as_timestamp(F.col("first_second")).alias("started_at")
+    ended_at = as_timestamp(F.col("last_second")).alias("ended_at")
+    return _sessions_table(spark, folder).read().select(*DEVICE_KEY, started_at, ended_at, "log_rows", "has_purchase")
 
 
 def start_device_sessions(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -82,8 +83,11 @@ def start_device_sessions(logs: DataFrame, folder: str, interval: str | None = N
 
     def merge_batch(events: DataFrame, batch_id: int) -> None:
         measures = F.count("*").alias("log_rows"), F.bool_or("is_purchase").alias("has_purchase")
-        with cached(activity_spans(events, DEVICE_KEY, *measures)) as spans:
-            nearby = table.read(before_batch=batch_id).where(near_spans_filter(spans, SESSION_GAP))
+        with temporary_table(activity_spans(events, DEVICE_KEY, *measures), "spans") as spans:
+            first, last = F.col("first_second"), F.col("last_second")
+            # A span is shorter than the gap, so it reaches at most two gaps beyond its start.
+            days = Days.of(spans, period_of(first, DAY)).widened(before=SESSION_GAP, after=2 * SESSION_GAP)
+            nearby = table.read(before_batch=batch_id).where(days.may_overlap(first, last))
             table.upsert(_session_changes(nearby.join(spans, list(DEVICE_KEY), "left_semi"), spans), batch_id)
 
     events = _device_events(logs).select(*DEVICE_KEY, "second", "is_purchase")
@@ -107,7 +111,7 @@ def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
     )
     own = F.struct("first_second", "last_second", "log_rows", "has_purchase")
     is_new = F.col("is_new")
-    has_grown = (F.col("merged.first_second") < F.col("first_second")) | (F.col("merged.last_second") > F.col("last_second"))
+    has_grown = F.expr("merged.first_second < first_second OR merged.last_second > last_second")
     # One new span of a session stands for the merged session; a stored session that grew is deleted.
     return (
         number_sessions(parts, DEVICE_KEY)
@@ -120,5 +124,5 @@ def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _device_events(logs: DataFrame) -> DataFrame:
-    events = annotate_logs(logs).dropna(subset=[*DEVICE_KEY, "second"])
+    events = annotate_logs(logs).where(not_null(*DEVICE_KEY, "second"))
     return events.withColumn("is_purchase", F.col("logtype").eqNullSafe(PURCHASE))

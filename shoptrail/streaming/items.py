@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import DAY, HOUR, as_timestamp, period_of
 from shoptrail.operators.history import is_type, timed_rows
-from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
-from shoptrail.operators.pruning import same_days_filter
+from shoptrail.operators.joins import spread_join
+from shoptrail.operators.pruning import Days
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import overlapping_slices
-from shoptrail.schemas import CART, JOURNEY_KEY, PURCHASE, VIEW
+from shoptrail.schemas import CART, ITEM_KEY, JOURNEY_KEY, PURCHASE, VIEW
 from shoptrail.sinks.merge import append_missing
 from shoptrail.sources.files import read_parquet
-from shoptrail.sources.workspace import cached
+from shoptrail.sources.workspace import temporary_table
 from shoptrail.streaming.keyed_table import KeyedTable
 from shoptrail.streaming.runner import start_batches
 
@@ -40,13 +40,16 @@ def start_cart_conversions(activity: DataFrame, folder: str, interval: str | Non
     """
 
     def match_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as events:
-            nearby = _remember(events, f"{folder}/events", reach=CONVERSION_WINDOW)
-            touched = spread_join(nearby, events.select(*JOURNEY_KEY).distinct(), JOURNEY_KEY, "left_semi")
-            append_missing(_conversions(touched), f"{folder}/conversions", "day")
+        with temporary_table(batch.distinct(), "events") as events:
+            days, stored = _remember(events, f"{folder}/events")
+            days = days.widened(before=CONVERSION_WINDOW, after=CONVERSION_WINDOW)
+            journeys = events.select(*JOURNEY_KEY).distinct()
+            touched = spread_join(stored.where(days.hold(F.col("day"))), journeys, JOURNEY_KEY, "left_semi")
+            append_missing(_conversions(touched), f"{folder}/conversions", "day", days)
 
     events = timed_rows(activity.where(is_type(CART, PURCHASE)), *JOURNEY_KEY)
-    return start_batches(events.select(*JOURNEY_KEY, "log_type", "second", _day()), match_batch, f"{folder}/checkpoint", interval)
+    events = events.select(*JOURNEY_KEY, "log_type", "second", _day())
+    return start_batches(events, match_batch, f"{folder}/checkpoint", interval)
 
 
 def trending_items_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -58,17 +61,16 @@ def trending_items_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_trending_items(activity: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each shop's three most viewed items for 24-hour windows that start every six hours.
 
-    A batch ranks anew only the windows in which its views fall.
+    A batch ranks anew only the windows that overlap the days of its views.
     """
     table = trending_items_table(activity.sparkSession, folder)
-    window_key = ["shopping_id", "window_start"]
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as views:
-            nearby = _remember(views, f"{folder}/views", reach=TREND_WINDOW)
-            counts = _per_window(nearby, "shopping_id", "item_code")
-            touched = spread_join(counts, _per_window(views, "shopping_id"), window_key, "left_semi", SUMMARY_WAYS)
-            table.upsert(top_per_group(touched, window_key, [F.desc("views"), "item_code"], TRENDING_ITEMS), batch_id)
+        with temporary_table(batch.distinct(), "views") as views:
+            days, stored = _remember(views, f"{folder}/views")
+        start_days = days.widened(before=TREND_WINDOW, after=0)
+        covered_days = start_days.widened(before=0, after=TREND_WINDOW)
+        table.upsert(_rankings(stored.where(covered_days.hold(F.col("day"))), start_days), batch_id)
 
     views = timed_rows(activity.where(is_type(VIEW)), "item_code").select(*JOURNEY_KEY, "second", _day())
     return start_batches(views, rank_batch, f"{folder}/checkpoint", interval)
@@ -78,12 +80,11 @@ def _day() -> Column:
     return period_of(F.col("second"), DAY).alias("day")
 
 
-def _remember(events: DataFrame, path: str, reach: int) -> DataFrame:
-    """Add ``events`` to the table at ``path``; return its rows of the days within ``reach`` seconds of them."""
-    append_missing(events, path, "day")
-    days = F.sequence(period_of(F.col("second") - reach, DAY), period_of(F.col("second") + reach, DAY))
-    near = same_days_filter(events.select(F.explode(days).alias("day")), "day")
-    return read_parquet(events.sparkSession, path, events.schema).where(near)
+def _remember(events: DataFrame, path: str) -> tuple[Days, DataFrame]:
+    """Add ``events`` to the table at ``path``. Returns their days and the whole table."""
+    days = Days.of(events, "day")
+    append_missing(events, path, "day", days)
+    return days, read_parquet(events.sparkSession, path, events.schema)
 
 
 def _conversions(events: DataFrame) -> DataFrame:
@@ -104,13 +105,18 @@ def _conversions(events: DataFrame) -> DataFrame:
     )
 
 
-def _per_window(views: DataFrame, *keys: str) -> DataFrame:
-    """Count ``views`` per key and sliding window. They are counted per step before being copied to windows."""
-    step = F.col("step")
-    return (
-        views.groupBy(*keys, period_of(F.col("second"), TREND_STEP).alias("step"))
+def _rankings(views: DataFrame, start_days: Days) -> DataFrame:
+    """The top items of the windows that start on ``start_days``.
+
+    Views are counted per six-hour step first, and only the counts are copied to their four windows.
+    """
+    step, start = F.col("step"), F.col("first_step") * TREND_STEP
+    counts = (
+        views.groupBy(*ITEM_KEY, period_of(F.col("second"), TREND_STEP).alias("step"))
         .count()
         .withColumn("first_step", F.explode(F.sequence(step - (TREND_WINDOW // TREND_STEP - 1), step)))
-        .groupBy(*keys, as_timestamp(F.col("first_step") * TREND_STEP).alias("window_start"))
+        .where(start_days.hold(period_of(start, DAY)))
+        .groupBy(*ITEM_KEY, as_timestamp(start).alias("window_start"))
         .agg(F.sum("count").alias("views"))
     )
+    return top_per_group(counts, ["shopping_id", "window_start"], [F.desc("views"), "item_code"], TRENDING_ITEMS)

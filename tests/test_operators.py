@@ -15,7 +15,7 @@ from shoptrail.functions.times import DAY
 from shoptrail.operators import pruning, timeline
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.differences import row_differences
-from shoptrail.operators.joins import broadcast_if_small, spread_join
+from shoptrail.operators.joins import broadcast_if_small, lookup_join, spread_join
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.similarity import similar_sets
@@ -44,7 +44,7 @@ def hot_rows(spark, hot_key):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("ways", [1, 5])
+@pytest.mark.parametrize("ways", [None, 1, 5])
 def test_spread_join_equals_a_plain_join(spark, how, ways):
     rows = frame(spark, "key string, id int", [(key, n) for n, key in enumerate(["a", "a", "b", "", None] * 4)])
     lookup = frame(spark, "key string, value int", [("a", 1), ("a", 2), ("", 3), (None, 4), ("z", 5)])
@@ -66,6 +66,19 @@ def test_salt_splits_a_hot_key_without_adaptive_execution(spark):
         assert largest_task_share(spread_join(rows, rows.groupBy("key").count(), ["key"], ways=64)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_salts_a_hot_key_when_it_cannot_broadcast(spark, how):
+    rows = hot_rows(spark, -1 if how == "left_anti" else 0)
+    lookup = spark.range(1200).select((F.col("id") % 900).alias("key"), F.col("id").alias("value"))
+    assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, lookup, ["key"], how))
+    with session_settings(spark, {**MINIATURE, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, lookup, ["key"], how)
+        assert "Broadcast" not in physical_plan(joined)
+        assert largest_task_share(joined) < 0.1
+        assert row_differences(joined, rows.join(lookup, "key", how)).isEmpty()
+        assert joined.count() == rows.join(lookup, "key", how).count()
+
+
 def test_only_a_small_table_is_broadcast(spark):
     with session_settings(spark, MINIATURE):
         for size, is_broadcast in ((5, True), (6, False)):
@@ -138,9 +151,9 @@ def test_covering_ranges_leave_out_the_widest_gaps():
 
 
 def test_day_filter_passes_everything_when_there_are_too_many_days(spark, monkeypatch):
-    assert spark.range(10).where(pruning.same_days_filter(spark.range(3), "id")).count() == 3
+    assert spark.range(10).where(pruning.Days.of(spark.range(3), "id").hold(F.col("id"))).count() == 3
     monkeypatch.setattr(pruning, "MAX_LISTED_DAYS", 2)
-    assert spark.range(10).where(pruning.same_days_filter(spark.range(3), "id")).count() == 10
+    assert spark.range(10).where(pruning.Days.of(spark.range(3), "id").hold(F.col("id"))).count() == 10
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

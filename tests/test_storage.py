@@ -18,10 +18,11 @@ from shoptrail.sinks import rewrite
 from shoptrail.sinks.files import overwrite_months, overwrite_parquet
 from shoptrail.sinks.jdbc import append_jdbc
 from shoptrail.sinks.merge import append_missing
+from shoptrail.sources import filesystem
 from shoptrail.sources.files import read_csv
 from shoptrail.sources.jdbc import embedded_table, read_activity_table
 from shoptrail.sources.tables import read_table
-from shoptrail.sources.workspace import cached, materialize, shared_folder
+from shoptrail.sources.workspace import materialize, shared_folder, temporary_table
 from tests.records import event, filing, log
 from tests.support import assert_same_rows, data_files, frame, table
 
@@ -142,9 +143,8 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-def test_nested_cache_lasts_for_the_outer_block(spark):
-    with cached(spark.range(3)) as rows:
-        with cached(rows):
-            assert rows.is_cached
-        assert rows.is_cached
-    assert not rows.is_cached
+def test_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3
+        files = numbers.inputFiles()
+    assert not any(filesystem.exists(spark, path) for path in files)
