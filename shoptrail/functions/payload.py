@@ -18,6 +18,11 @@ _SURROGATE_ESCAPE = r"\uD"
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_payload(text: Column) -> Column:
     """The top-level entries of a JSON object, or null unless the whole text is one such object.
 
@@ -26,7 +31,7 @@ def parse_payload(text: Column) -> Column:
     """
     # Spark's parser ignores whatever follows the first value. Inside an array it has to read on.
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return _evaluate_once(
+    return evaluate_once(
         F.from_json(framed, "array<map<string,string>>", _STRICT_JSON),
         lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
     )
@@ -60,7 +65,7 @@ def payload_values(text: Column, *keys: Column) -> Column:
         values = F.transform(F.array(*keys), lambda key: value_of(payload, key))
         return F.zip_with(values, F.array(*keys), value_text)
 
-    return _evaluate_once(parse_payload(text), look_up)
+    return evaluate_once(parse_payload(text), look_up)
 
 
 def outline_if_needed(text: Column, payload: Column) -> Column:
@@ -100,8 +105,3 @@ def _unescape_surrogates(json_text: Column) -> Column:
     protected = F.replace(json_text, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
     protected = F.regexp_replace(protected, r'\\(?!u005c|uD[89A-F])|"', r"\\$0")
     return F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]")
-
-
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)

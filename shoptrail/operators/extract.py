@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import site_id
-from shoptrail.functions.payload import payload_values, value_of
+from shoptrail.functions.payload import evaluate_once, parse_payload, payload_values, value_of
 from shoptrail.functions.product_lists import last_path_segment, split_product_list
-from shoptrail.functions.times import log_second
+from shoptrail.functions.times import date_text, log_second, time_text
 
 
 def annotate_logs(logs: DataFrame) -> DataFrame:
@@ -26,6 +26,12 @@ def annotate_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def with_date_and_time(rows: DataFrame) -> DataFrame:
+    """Add ``transaction_date`` and ``transaction_time``, the text form of ``second``."""
+    second = F.col("second")
+    return rows.withColumns({"transaction_date": date_text(second), "transaction_time": time_text(second)})
+
+
 def apply_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per log row and rule for its site and event type. Rows without a rule vanish."""
     return annotate_logs(logs).join(rules, ["site_id", "logtype"])
@@ -58,6 +64,10 @@ def code_by_rule(value: Column) -> Column:
     return F.when(F.col("code_in_url"), last_path_segment(value)).otherwise(value)
 
 
-def fits_keys(payload: Column, code_key: Column, name_key: Column) -> Column:
-    """Whether a payload has a non-null value under both keys, which is what a product needs."""
-    return value_of(payload, code_key).isNotNull() & value_of(payload, name_key).isNotNull()
+def fitting_rules(custom: Column, rules: Column) -> Column:
+    """Those of an array of rules under both of whose keys the payload has a non-null value."""
+
+    def fits(payload: Column, rule: Column) -> Column:
+        return value_of(payload, rule["code_key"]).isNotNull() & value_of(payload, rule["name_key"]).isNotNull()
+
+    return evaluate_once(parse_payload(custom), lambda payload: F.filter(rules, lambda rule: fits(payload, rule)))

@@ -72,6 +72,9 @@ def spread_join(
     * with ``ways``, a key is salted over that many tasks, for as many copies of its ``lookup`` rows;
     * the join shares its partitioning with no aggregate before or after it. Adaptive execution
       splits a skewed partition only then.
+
+    The salt is a hash of the row, not a random number, so a task that is repeated after an executor
+    was lost sends every row the same way as before.
     """
     key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*rows.columns)
     if ways is None:

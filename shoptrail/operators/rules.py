@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def extraction_rules(site_formats: DataFrame, payload_keys: DataFrame) -> DataFr
     )
 
 
+def rules_as_lists(rules: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per ``keys`` with its rules, at most one per format, in the array ``name``."""
+    rule = F.struct("log_format", "code_key", "name_key", "code_in_url")
+    return rules.groupBy(*keys).agg(F.collect_list(rule).alias(name))
+
+
 def listed_sites(site_formats: DataFrame) -> DataFrame:
     """The distinct ``site_id`` values of all lists."""
     return _format_sites(site_formats).select("site_id").distinct()

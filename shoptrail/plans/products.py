@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.payload import outline_if_needed, parse_payload, value_elements
-from shoptrail.functions.times import date_text, time_text, with_milliseconds
-from shoptrail.operators.extract import annotate_logs, apply_rules, code_by_rule, explode_products, select_products
+from shoptrail.functions.times import with_milliseconds
+from shoptrail.operators.extract import (
+    annotate_logs,
+    apply_rules,
+    code_by_rule,
+    explode_products,
+    select_products,
+    with_date_and_time,
+)
 
 _RULED_LOG_COLUMNS = ("log_format", "maid", "siteseq", "userid", "timestamp", "logtype")
 
@@ -25,13 +32,14 @@ def unify_formats(logs: DataFrame, rules: DataFrame, log_format: str | None = No
 def localize_times(logs: DataFrame) -> DataFrame:
     """Every log row's timestamp in one form, with its date and time at UTC+9 (null if unreadable)."""
     normalized = with_milliseconds(F.col("timestamp")).alias("normalized")
-    return annotate_logs(logs).select("maid", "siteseq", "timestamp", normalized, *_date_and_time())
+    localized = with_date_and_time(annotate_logs(logs))
+    return localized.select("maid", "siteseq", "timestamp", normalized, "transaction_date", "transaction_time")
 
 
 def build_product_events(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per product mention, with lists cleaned and split as the load does it. Repeats stay."""
-    events = select_products(logs, rules).select(
-        "maid", "siteseq", "userid", *_date_and_time(), "logtype", "productCode", "productName"
+    events = with_date_and_time(select_products(logs, rules)).select(
+        "maid", "siteseq", "userid", "transaction_date", "transaction_time", "logtype", "productCode", "productName"
     )
     return explode_products(events)
 
@@ -58,8 +66,3 @@ def build_strict_product_events(logs: DataFrame, rules: DataFrame) -> DataFrame:
             F.col("product.name").alias("productName"),
         )
     )
-
-
-def _date_and_time() -> tuple[Column, Column]:
-    second = F.col("second")
-    return date_text(second).alias("transaction_date"), time_text(second).alias("transaction_time")

@@ -26,6 +26,11 @@ def product_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.build_strict_product_events(logs, read_rules(spark, data_dir))
 
 
+def user_item_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct events under the load's user ids, before any is dropped for an unknown item."""
+    return activity.uncategorised_events(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir))
+
+
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins at listed sites, under the user id that the load gives them."""
     return activity.count_logins(read_table(spark, data_dir, "shop_logs"), read_listed_sites(spark, data_dir))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.payload import parse_outline, parse_payload, value_of
-from shoptrail.functions.product_lists import drop_inner_commas, has_inner_commas
+from shoptrail.functions.product_lists import drop_inner_commas, has_inner_commas, split_product_list
 from shoptrail.functions.times import as_date
-from shoptrail.operators.extract import annotate_logs, fits_keys, select_products
+from shoptrail.operators.extract import annotate_logs, fitting_rules, select_products
 from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.operators.rules import rules_as_lists
 from shoptrail.schemas import ITEM_EVENT_TYPES
 
 # Fewer rows on a day say too little about a site's format.
@@ -36,6 +37,23 @@ def measure_cleaning_damage(logs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def list_altered_values(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The evidence behind ``measure_cleaning_damage``: each code or name that loses a comma, and what is left.
+
+    ``cleaned`` shows the values that the load goes on with, separated by commas.
+    """
+    sent = F.col("sent")
+    fields = F.stack(F.lit(2), F.lit("code"), "productCode", F.lit("name"), "productName").alias("field", "sent")
+    cleaned = F.array_join(split_product_list(sent), ",").alias("cleaned")
+    return (
+        select_products(logs, rules)
+        .select("siteseq", fields)
+        .where(has_inner_commas(sent))
+        .groupBy("siteseq", "field", sent)
+        .agg(cleaned, F.count("*").alias("selected_rows"))
+    )
+
+
 def profile_payload_keys(logs: DataFrame) -> DataFrame:
     """The top-level keys that each site sends for each event type, with their values' JSON types."""
     custom, outline = F.col("custom"), F.col("outline")
@@ -100,13 +118,9 @@ def _item_events(logs: DataFrame) -> DataFrame:
 
 def _with_fitting_formats(events: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``fitting_formats``: the formats of those rules with the row's ``keys`` that its payload fits."""
-    choices = rules.groupBy(*keys).agg(F.collect_list(F.struct("log_format", "code_key", "name_key")).alias("rules"))
-    fitting = F.filter("rules", lambda rule: fits_keys(F.col("payload"), rule["code_key"], rule["name_key"]))
-    return (
-        events.join(broadcast_if_small(choices), keys, "left")
-        .withColumn("payload", parse_payload(F.col("custom")))
-        .withColumn("fitting_formats", F.coalesce(fitting["log_format"], F.array()))
-    )
+    choices = broadcast_if_small(rules_as_lists(rules, keys, "rules"))
+    formats = fitting_rules(F.col("custom"), F.col("rules"))["log_format"]
+    return events.join(choices, keys, "left").withColumn("fitting_formats", F.coalesce(formats, F.array()))
 
 
 def _separators(text: Column) -> Column:

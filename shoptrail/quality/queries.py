@@ -45,6 +45,11 @@ def list_cleaning_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.measure_cleaning_damage(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir))
 
 
+def altered_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes and names that list cleaning alters, as sent and as cleaned."""
+    return payloads.list_altered_values(read_table(spark, data_dir, "shop_logs"), read_rules(spark, data_dir))
+
+
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that each site sends for each event type."""
     return payloads.profile_payload_keys(read_table(spark, data_dir, "shop_logs"))

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.payload import STRING_BODY, parse_array, parse_payload, value_of
 from shoptrail.functions.product_lists import last_path_segment
-from shoptrail.operators.extract import apply_rules, fits_keys
+from shoptrail.operators.extract import apply_rules, fitting_rules
 from shoptrail.operators.joins import broadcast_if_small, spread_join
-from shoptrail.schemas import ITEM_KEY, MONTH
+from shoptrail.operators.rules import rules_as_lists
+from shoptrail.schemas import MONTH
 
 # A value counts only if its end is in the text: half a code may well be another item's code.
 _SCALAR = rf'(?:"{STRING_BODY}"|null|-?\d++(?:\.\d++)?(?=\s*+[,\]}}]))'
-_SCALARS = rf"\[\s*+{_SCALAR}(?:\s*+,\s*+{_SCALAR})*+"
+_ARRAY_START = rf"\[\s*+{_SCALAR}(?:\s*+,\s*+{_SCALAR})*+"
 
-_LOG_COLUMNS = ("log_format", "maid", "siteseq", "userid", "timestamp", "logtype", MONTH)
+_LOG_COLUMNS = ("maid", "siteseq", "userid", "timestamp", "logtype", MONTH)
 
 
 def salvage_products(logs: DataFrame, rules: DataFrame, payload_keys: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per product that can be read from a log row for which its rule yields none.
+    """One row per product that can be read from a log row for which no rule of its site yields any.
 
-    Keys are searched in the payload's text, at any depth and in any letter case: first the rule's
-    own, then those of the other formats. Rows that another rule of their site serves are left out.
-    ``damage`` says what was wrong:
+    Keys are searched in the payload's text, at any depth and in any letter case: first those of
+    the site's own rules, then those of the other formats. ``log_format`` is the format whose keys
+    were found, and ``damage`` says what was wrong:
 
     * 'cut_off': the JSON is incomplete or malformed;
     * 'wrapped': the object sits in an array, under another key or in a JSON string;
@@ -34,12 +35,14 @@ def salvage_products(logs: DataFrame, rules: DataFrame, payload_keys: DataFrame,
     ``in_catalog`` confirms the code against the category table, which also fills in lost names;
     ``name_source`` is 'payload', 'catalog' or null.
     """
-    found = _recover(_dropped_rows(logs, rules), payload_keys)
-    catalog = categories.groupBy(*ITEM_KEY).agg(F.min(F.nullif("item_name", F.lit(""))))
-    catalog = catalog.toDF("siteseq", "productCode", "item_name").withColumn("in_catalog", F.lit(True))
+    products = _products(_with_best_attempt(_dropped_rows(logs, rules, payload_keys)))
+    catalog = categories.groupBy(F.col("shopping_id").alias("siteseq"), F.col("item_code").alias("productCode")).agg(
+        F.min(F.nullif("item_name", F.lit(""))).alias("item_name"), F.lit(True).alias("in_catalog")
+    )
     name_source = F.when(F.col("name").isNotNull(), "payload").when(F.col("item_name").isNotNull(), "catalog")
-    return spread_join(found, catalog, ["siteseq", "productCode"], "left").select(
+    return spread_join(products, catalog, ["siteseq", "productCode"], "left").select(
         *_LOG_COLUMNS,
+        "log_format",
         "damage",
         "item_position",
         "productCode",
@@ -49,81 +52,77 @@ def salvage_products(logs: DataFrame, rules: DataFrame, payload_keys: DataFrame,
     )
 
 
-def _dropped_rows(logs: DataFrame, rules: DataFrame) -> DataFrame:
-    """The log rows with a payload that fits no rule of their site, each once, under the first rule."""
-    rule = F.struct("log_format", "code_key", "name_key", "code_in_url")
-    site_rules = rules.groupBy("site_id", "logtype").agg(F.array_sort(F.collect_list(rule)).alias("own_rules"))
-    is_served = F.exists("own_rules", lambda own: fits_keys(F.col("payload"), own["code_key"], own["name_key"]))
-    return (
-        apply_rules(logs.where(F.col("custom").contains(":")), broadcast_if_small(site_rules))
-        .withColumn("payload", parse_payload(F.col("custom")))
-        .select("*", F.explode(F.when(~is_served, F.slice(F.col("own_rules.log_format"), 1, 1))).alias("log_format"))
+def _dropped_rows(logs: DataFrame, rules: DataFrame, payload_keys: DataFrame) -> DataFrame:
+    """The log rows that fit none of their ``own_rules``, with the ``known_rules`` of their event type."""
+    choices = rules_as_lists(rules, ["site_id", "logtype"], "own_rules").join(
+        rules_as_lists(payload_keys, ["logtype"], "known_rules"), "logtype"
     )
+    is_dropped = F.size(fitting_rules(F.col("custom"), F.col("own_rules"))) == 0
+    return apply_rules(logs, broadcast_if_small(choices)).where(is_dropped)
 
 
-def _recover(dropped: DataFrame, payload_keys: DataFrame) -> DataFrame:
-    """Search each payload with the known keys and explode what the best-fitting ones give."""
-    rule = F.struct("log_format", "code_key", "name_key", "code_in_url")
-    known = payload_keys.groupBy("logtype").agg(F.array_sort(F.collect_list(rule)).alias("known_rules"))
-    custom, text, best = F.col("custom"), F.col("text"), F.col("best")
-    unquoted = F.when(custom.startswith('"'), F.get(parse_array(F.concat(F.lit("["), custom, F.lit("]"))), 0))
-    attempts = F.transform(F.array_union("own_rules", "known_rules"), lambda keys, order: _attempt(text, keys, order))
-    code = F.col("product.codes")
-    return (
-        dropped.join(broadcast_if_small(known), "logtype")
-        .withColumn("text", F.coalesce(unquoted, custom))
-        .withColumn("best", F.array_min(F.filter(attempts, lambda attempt: F.size(attempt["codes"]) > 0)))
-        .select(
-            *_LOG_COLUMNS,
-            _damage(F.col("payload"), best).alias("damage"),
-            best["rule"]["code_in_url"].alias("code_in_url"),
-            F.posexplode(F.arrays_zip(best["codes"].alias("codes"), best["names"].alias("names"))).alias(
-                "offset", "product"
-            ),
-        )
-        .select(
-            *_LOG_COLUMNS,
-            "damage",
-            (F.col("offset") + 1).alias("item_position"),
-            F.when(F.col("code_in_url"), _code_in_url(code)).otherwise(code).alias("productCode"),
-            F.col("product.names").alias("name"),
-        )
-        .where(F.col("productCode") != "")
+def _with_best_attempt(dropped: DataFrame) -> DataFrame:
+    """Add ``best``: what the best-fitting keys find in the payload, or null if none finds a code."""
+    custom = F.col("custom")
+    unquoted = F.when(custom.startswith('"'), F.get(parse_array(_in_brackets(custom)), 0))
+    # An attempt compiles its patterns anew for each row, so a plain search for the key goes first.
+    promising = F.filter(
+        F.array_union("own_rules", "known_rules"), lambda rule: F.col("lowered").contains(F.lower(rule["code_key"]))
     )
+    found = F.filter(F.transform(promising, _attempt), lambda attempt: F.size(attempt["codes"]) > 0)
+    texts = {"text": F.coalesce(unquoted, custom), "lowered": F.lower(custom)}
+    return dropped.withColumns(texts).withColumn("best", F.array_min(found))
 
 
-def _attempt(text: Column, rule: Column, order: Column) -> Column:
+def _attempt(rule: Column) -> Column:
     """What one rule's keys find. Attempts sort best first: own rules, then those that find names too."""
-    names = _values_under(text, rule["name_key"])
+    names = _values_under(F.col("text"), rule["name_key"])
     return F.struct(
-        (order >= F.size("own_rules")).alias("is_foreign"),
+        (~F.array_contains("own_rules", rule)).alias("is_foreign"),
         (F.size(names) == 0).alias("lacks_names"),
-        order.alias("order"),
         rule.alias("rule"),
-        _values_under(text, rule["code_key"]).alias("codes"),
+        _values_under(F.col("text"), rule["code_key"]).alias("codes"),
         names.alias("names"),
     )
 
 
 def _values_under(text: Column, key: Column) -> Column:
     """The complete values after the first ``"key":`` that has any, in broken JSON as well."""
-    pattern = F.concat(F.lit(r'(?i:"\Q'), key, F.lit(rf'\E")\s*+:\s*+(?!null)({_SCALARS}|{_SCALAR})'))
+    pattern = F.concat(F.lit(r'(?i:"\Q'), key, F.lit(rf'\E")\s*+:\s*+(?!null)({_ARRAY_START}|{_SCALAR})'))
     values = F.ltrim(F.get(F.regexp_extract_all(text, pattern), 0), F.lit("["))
-    return F.coalesce(parse_array(F.concat(F.lit("["), values, F.lit("]"))), F.array())
+    return F.coalesce(parse_array(_in_brackets(values)), F.array())
 
 
-def _code_in_url(url: Column) -> Column:
-    """The last path segment, ignoring a query, a fragment and final slashes."""
-    return last_path_segment(F.regexp_replace(url, r"(?s)/*(?:[?#].*)?\z", ""))
+def _products(attempted: DataFrame) -> DataFrame:
+    """One row per code of the ``best`` attempt, with the ``name`` at the same position."""
+    code = F.col("product.code")
+    pairs = F.arrays_zip(F.col("best.codes").alias("code"), F.col("best.names").alias("name"))
+    url_end = last_path_segment(F.regexp_replace(code, r"(?s)/*(?:[?#].*)?\z", ""))
+    return (
+        attempted.select("*", F.posexplode(pairs).alias("offset", "product"))
+        .select(
+            *_LOG_COLUMNS,
+            "best.rule.log_format",
+            _damage(F.col("custom"), F.col("best")).alias("damage"),
+            (F.col("offset") + 1).alias("item_position"),
+            F.when(F.col("best.rule.code_in_url"), url_end).otherwise(code).alias("productCode"),
+            "product.name",
+        )
+        .where(F.col("productCode") != "")
+    )
 
 
-def _damage(payload: Column, best: Column) -> Column:
-    code_key = best["rule"]["code_key"]
-    has_key_in_any_case = F.exists(F.map_keys(payload), lambda key: F.lower(key) == F.lower(code_key))
+def _damage(custom: Column, best: Column) -> Column:
+    payload, code_key = parse_payload(custom), best["rule"]["code_key"]
+    is_top_level = F.exists(F.map_keys(payload), lambda key: F.lower(key) == F.lower(code_key))
     return (
-        F.when(payload.isNull() & F.try_parse_json(F.concat(F.lit("["), "custom", F.lit("]"))).isNull(), "cut_off")
-        .when(~F.coalesce(has_key_in_any_case, F.lit(False)), "wrapped")
+        F.when(payload.isNull() & F.try_parse_json(_in_brackets(custom)).isNull(), "cut_off")
+        .when(payload.isNull() | ~is_top_level, "wrapped")
         .when(best["is_foreign"], "other_format")
-        .when(value_of(payload, code_key).isNotNull() & best["lacks_names"], "no_name")
+        .when(best["lacks_names"] & value_of(payload, code_key).isNotNull(), "no_name")
         .otherwise("wrong_case")
     )
+
+
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))

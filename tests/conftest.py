@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.ui.enabled": "false",

@@ -10,7 +10,7 @@ from shoptrail.definitions import sql_definition
 from shoptrail.reports.baskets import bought_together, frequent_sets
 from shoptrail.sources.tables import read_table
 from tests.records import event
-from tests.support import assert_matches_sql, assert_same_rows, table, write_data_folder
+from tests.support import assert_matches_sql, assert_same_rows, write_data_folder
 
 BULK_ORDER = [f"item{number:05d}" for number in range(30_000)]
 REPORTS = {"items_bought_together": bought_together, "frequent_item_sets": frequent_sets}
@@ -24,6 +24,10 @@ def purchases(*baskets):
     ]
 
 
+def stored_purchases(spark, folder, *baskets):
+    return read_table(spark, write_data_folder(folder, activity_history=purchases(*baskets)), "activity_history")
+
+
 @pytest.fixture(scope="module")
 def mixed_dir(tmp_path_factory):
     """Small baskets among larger ones that overlap in many items."""
@@ -39,16 +43,16 @@ def test_result_does_not_depend_on_what_counts_as_bulk(spark, mixed_dir, name, b
     assert_matches_sql(result, sql_definition(name), mixed_dir)
 
 
-def test_huge_order_placed_twice_is_not_expanded_into_all_pairs(spark):
+def test_huge_order_placed_twice_is_not_expanded_into_all_pairs(spark, tmp_path):
     *_, last_but_one, last = BULK_ORDER
-    activity = table(spark, "activity_history", purchases(BULK_ORDER, BULK_ORDER, [last_but_one, last]))
+    activity = stored_purchases(spark, tmp_path, BULK_ORDER, BULK_ORDER, [last_but_one, last])
     result = bought_together(activity).select("item_code", "place", "other_code", "baskets_together").collect()
     assert len(result) == 5 * len(BULK_ORDER)
     expected = [(last, 1, last_but_one, 3), *((last, 2 + n, BULK_ORDER[n], 2) for n in range(4))]
     assert_same_rows([row for row in result if row.item_code == last], expected)
 
 
-def test_huge_order_confirms_the_sets_of_small_baskets(spark):
+def test_huge_order_confirms_the_sets_of_small_baskets(spark, tmp_path):
     triples = [BULK_ORDER[start : start + 3] for start in range(0, len(BULK_ORDER), 3)]
-    found = frequent_sets(table(spark, "activity_history", purchases(BULK_ORDER, *triples)))
+    found = frequent_sets(stored_purchases(spark, tmp_path, BULK_ORDER, *triples))
     assert_same_rows(found.groupBy("set_size", "baskets").count(), [(2, 2, 3 * len(triples)), (3, 2, len(triples))])

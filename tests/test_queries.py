@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoptrail.definitions import definition_names, sql_definition
@@ -13,11 +15,16 @@ UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & definition_names()))
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [node for node in UNWANTED_NODES if node in plan]
-    assert_matches_sql(result, sql_definition(name), data_dir)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        plan = physical_plan(result)
+        assert not [node for node in UNWANTED_NODES if node in plan]
+        assert_matches_sql(result, sql_definition(name), data_dir)
+
+    # Such small jobs mostly wait for planning, so the three folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, (sample_dir, awkward_dir, empty_dir)))
 
 
 def test_every_query_says_what_it_returns():
