@@ -9,10 +9,11 @@ from dataclasses import replace
 from pathlib import Path
 
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.config import ConfigError, LoadConfig, read_config
 from shoptrail.jobs import exports, load, maintenance, monthly
+from shoptrail.operators.differences import row_differences
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.rules import listed_sites
 from shoptrail.quality.logs import quarantine_logs
@@ -92,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("compact", _compact, "source", "target", "--files")
     add("upsert-categories", _upsert_categories, "table", "edits")
     add("refile", _refile, "table", "--config")
+    add("compare", _compare, "expected", "actual", "--output")
     add("query", _query, "query", "data_dir", "--output")
     return parser
 
@@ -123,7 +125,7 @@ def _stream_load(spark: SparkSession, arguments: Arguments) -> None:
     activity.start_activity_load(
         stream_parquet(spark, config.log_path, LOG_RECORD_SCHEMA, arguments.files_per_batch),
         load.configured_rules(spark, config),
-        load.configured_categories(spark, config),
+        lambda: load.configured_categories(spark, config),
         config.folder_only_target(),
         arguments.checkpoint,
         arguments.interval,
@@ -177,11 +179,20 @@ def _refile(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.refile_stored_activity(arguments.table, load.configured_categories(spark, _config(spark, arguments)))
 
 
+def _compare(spark: SparkSession, arguments: Arguments) -> None:
+    """List the rows that only one of two stored tables has."""
+    differences = row_differences(spark.read.parquet(arguments.expected), spark.read.parquet(arguments.actual))
+    _deliver(differences, arguments.output)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a check, report, model or trial job on a data folder."""
-    result = QUERIES[arguments.query](spark, arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(QUERIES[arguments.query](spark, arguments.data_dir), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 

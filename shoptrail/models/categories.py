@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import not_null
 from shoptrail.functions.words import name_words
-from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
+from shoptrail.operators.joins import SUMMARY_WAYS, lookup_join, spread_join
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.schemas import ITEM_KEY, SHOP_PATH
 from shoptrail.sources.workspace import materialize
@@ -41,15 +41,14 @@ def predict_top_categories(categories: DataFrame) -> DataFrame:
 def fit_naive_bayes(examples: DataFrame) -> DataFrame:
     """From ``(label, tokens)``: what each ``token`` adds to the log score of a ``label``, and its ``log_prior``."""
     counts = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
-    counts = materialize(counts, "tokens")
     labels = examples.groupBy("label").agg(
         F.log(F.count("*")).alias("log_prior"), F.sum(F.size("tokens")).alias("label_tokens")
     )
     in_label = F.col("count") / F.col("label_tokens")
-    overall = F.sum("count").over(Window.partitionBy("token")) / counts.select(F.sum("count")).scalar()
+    overall = F.sum("count").over(Window.partitionBy("token")) / labels.select(F.sum("label_tokens")).scalar()
     gain = F.log1p((1 - SMOOTHING) * in_label / (SMOOTHING * overall))
     weights = spread_join(counts, labels, ["label"], ways=SUMMARY_WAYS)
-    return weights.select("token", "label", "log_prior", gain.alias("gain"))
+    return materialize(weights.select("token", "label", "log_prior", gain.alias("gain")), "model")
 
 
 def most_likely_labels(items: DataFrame, model: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def most_likely_labels(items: DataFrame, model: DataFrame) -> DataFrame:
     # Rounded, so that the order in which gains are added cannot break a tie.
     score = F.round(F.col("log_prior") + F.sum("gain"), 9)
     scores = (
-        spread_join(items.select("id", F.explode("tokens").alias("token")), model, ["token"])
+        lookup_join(items.select("id", F.explode("tokens").alias("token")), model, ["token"])
         .groupBy("id", "label", "log_prior")
         .agg(score.alias("score"))
     )

@@ -30,6 +30,8 @@ MIN_PRIOR, MAX_PRIOR = 2.0, 50.0
 # A shelf is a list of items by popularity: the whole shop's, or that of one category.
 _WHOLE_SHOP = "shop"
 _SHELF_KEY = ("shopping_id", "shelf")
+# Users are joined with pages of a shelf, not with single items. Most need only the first page.
+_PAGE_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -85,14 +87,21 @@ def best_unseen_items(model: TasteModel, count: int) -> DataFrame:
     popularity. So it is enough to walk down each of the user's shelves, past as many items as they
     have seen there, and ``count`` more.
     """
-    walked = model.tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen_here") + count)))
+    depth = F.col("seen_here") + count
+    pages = model.shelves.groupBy(*_SHELF_KEY, "prior", F.ceil(F.col("place") / _PAGE_SIZE).alias("page")).agg(
+        F.collect_list(F.struct("place", "item_code", "shelf_share", "shop_share")).alias("items")
+    )
+    walks = model.tastes.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))))
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("seen_here") * F.col("shelf_share"))
     score = (taste + F.col("prior") * F.col("shop_share")) / (F.col("seen_overall") + F.col("prior"))
     candidates = (
-        spread_join(walked, model.shelves, [*_SHELF_KEY, "place"])
-        .groupBy(*JOURNEY_KEY)
-        .agg(F.max(score).alias("score"))
+        lookup_join(walks, materialize(pages, "pages"), [*_SHELF_KEY, "page"])
+        .select("*", F.inline("items"))
+        .where(F.col("place") <= depth)
+        .select(*JOURNEY_KEY, score.alias("score"))
         .join(model.seen, list(JOURNEY_KEY), "left_anti")
+        .groupBy(*JOURNEY_KEY)
+        .agg(F.max("score").alias("score"))
     )
     best = top_per_group(candidates, USER_KEY, [F.desc("score"), "item_code"], count)
     return best.select(*USER_KEY, "place", "item_code", "score")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import site_id
+from shoptrail.functions.nulls import not_null
 from shoptrail.functions.payload import evaluate_once, parse_payload, payload_values, value_of
 from shoptrail.functions.product_lists import last_path_segment, split_product_list
 from shoptrail.functions.times import date_text, log_second, time_text
@@ -59,6 +60,12 @@ def explode_products(selected: DataFrame) -> DataFrame:
     return selected.select(*others, F.inline_outer(F.arrays_zip(codes, names)))
 
 
+def loaded_codes() -> Column:
+    """The non-null codes that ``explode_products`` gives for a row, without the cost of cleaning its names."""
+    code = F.col("productCode")
+    return F.when(not_null("productCode", "productName"), split_product_list(code)).otherwise(F.array())
+
+
 def code_by_rule(value: Column) -> Column:
     """The product code in a value found under the rule's code key."""
     return F.when(F.col("code_in_url"), last_path_segment(value)).otherwise(value)

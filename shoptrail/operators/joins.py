@@ -43,7 +43,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     of ``rows`` are counted and only these are salted, so ``lookup`` hardly grows. That reads the
     keys of ``rows`` a second time, which is cheap if they come from files or from a shuffle.
     """
-    if _is_under_broadcast_threshold(lookup):
+    is_small = _is_under_broadcast_threshold(lookup)
+    if how == "inner":
+        # Left to itself Spark might broadcast the events, whose size it underestimates after an explode.
+        lookup = lookup.hint("broadcast" if is_small else "merge")
+    if is_small:
         return rows.join(lookup, list(keys), how)
     key_hash = F.xxhash64(*keys)
     # Exact counts in a total order: both sides of the join must get the same list.

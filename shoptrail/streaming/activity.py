@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,7 @@ from shoptrail.streaming.runner import start_batches
 def start_activity_load(
     logs: DataFrame,
     rules: DataFrame,
-    categories: DataFrame,
+    read_categories: Callable[[], DataFrame],
     target: str,
     checkpoint: str,
     interval: str | None = None,
@@ -22,9 +24,10 @@ def start_activity_load(
 
     A batch adds only what the target lacks. That one rule covers logs that are redelivered weeks
     later, a batch repeated after a failure, and rows that a batch load has already stored.
+    Categories are read anew for each batch, so edits take effect without a restart.
     """
 
     def load_batch(mentions: DataFrame, _: int) -> None:
-        append_missing(categorise(mentions.distinct(), categories), target, "TRANSACTION_DATE")
+        append_missing(categorise(mentions.distinct(), read_categories()), target, "TRANSACTION_DATE")
 
     return start_batches(item_mentions(logs, rules), load_batch, checkpoint, interval)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from shoptrail.sources.tables import table_from_rows
 
 DELETED = "is_deleted"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _SNAPSHOT, _MARKERS = "{:012d}-changes", "{:012d}-snapshot", "_committed"
 
 
 @dataclass(frozen=True)
@@ -37,29 +37,33 @@ class KeyedTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those from before a batch. Filters on key columns reach the files."""
+        if before_batch is None:
+            markers = filesystem.list_names(self.spark, f"{self.path}/{_MARKERS}")
+            before_batch = int(markers[-1].partition("-")[0]) + 1 if markers else 0
         return self._resolve(self._stored_rows(before_batch)).drop(DELETED, "batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. A row whose optional ``is_deleted`` is true removes its key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        rows, kind = changes.withColumn("batch_id", F.lit(batch_id).cast("long")), _CHANGES
+        rows, name = changes.withColumn("batch_id", F.lit(batch_id).cast("long")), _CHANGES.format(batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
-            rows, kind = self._resolve(self._stored_rows(batch_id).unionByName(rows)), _SNAPSHOT
-        name = f"{batch_id:012d}-{kind}"
+            rows, name = self._resolve(self._stored_rows(batch_id).unionByName(rows)), _SNAPSHOT.format(batch_id)
         overwrite_parquet(rows, f"{self.path}/{name}")
-        filesystem.write_text(self.spark, f"{self.path}/_committed/{name}")
+        filesystem.write_text(self.spark, f"{self.path}/{_MARKERS}/{name}")
 
-    def _stored_rows(self, before_batch: int | None) -> DataFrame:
-        folders: list[str] = []
-        for name in reversed(filesystem.list_names(self.spark, f"{self.path}/_committed")):
-            batch_id, kind = name.split("-")
-            if before_batch is None or int(batch_id) < before_batch:
-                folders.append(f"{self.path}/{name}")
-                if kind == _SNAPSHOT:
-                    break
+    def _stored_rows(self, before_batch: int) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {DELETED} boolean, batch_id long")
+        folders = [f"{self.path}/{name}" for name in self._back_to_snapshot(before_batch)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else table_from_rows(self.spark, [], schema)
 
+    def _back_to_snapshot(self, before_batch: int) -> Iterator[str]:
+        """Spark numbers batches without gaps, so no folder has to be listed."""
+        for batch_id in reversed(range(before_batch)):
+            if filesystem.exists(self.spark, f"{self.path}/{_MARKERS}/{_SNAPSHOT.format(batch_id)}"):
+                yield _SNAPSHOT.format(batch_id)
+                return
+            yield _CHANGES.format(batch_id)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc("batch_id")]).where(~F.col(DELETED))

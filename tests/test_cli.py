@@ -97,6 +97,13 @@ def test_query_is_printed_or_stored(command, data, rows_in, tmp_path, capsys):
     assert rows_in("report").count() == 2
 
 
+def test_compare_names_the_rows_that_differ(spark, command, rows_in, tmp_path):
+    spark.range(0, 3).write.parquet(f"{tmp_path}/old")
+    spark.range(1, 4).write.parquet(f"{tmp_path}/new")
+    command("compare", tmp_path / "old", tmp_path / "new", "--output", tmp_path / "differences")
+    assert_same_rows(rows_in("differences"), [("removed", 0), ("added", 3)])
+
+
 def test_load_without_any_config_is_refused(command):
     with pytest.raises(ConfigError, match="--config"):
         command("load")

@@ -133,6 +133,12 @@ def test_payload_values_follow_strict_json(spark):
     assert_maps(spark, lambda text: payload.payload_values(text, F.lit("k"))[0], expected)
 
 
+def test_very_long_payload_is_read_whole(spark):
+    names = ['가 "x" 🎁' * 100_000, "last"]
+    text = json.dumps({"filler": "\\" * 500_000, "k": names})
+    assert_maps(spark, lambda text: payload.payload_values(text, F.lit("k"))[0], {text: python_text(names)})
+
+
 def python_object(text):
     try:
         value = json.loads(text)

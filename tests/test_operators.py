@@ -79,6 +79,12 @@ def test_lookup_join_salts_a_hot_key_when_it_cannot_broadcast(spark, how):
         assert joined.count() == rows.join(lookup, "key", how).count()
 
 
+def test_lookup_join_never_broadcasts_exploded_events(spark):
+    events = spark.range(10).withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(100_000))))
+    for size in (1_000, 100_000_000):
+        assert "BuildLeft" not in physical_plan(lookup_join(events, spark.range(size).toDF("key"), ["key"]))
+
+
 def test_only_a_small_table_is_broadcast(spark):
     with session_settings(spark, MINIATURE):
         for size, is_broadcast in ((5, True), (6, False)):

@@ -31,7 +31,7 @@ TRICKY_TEXTS = [None, "", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "
 
 @pytest.fixture
 def tricky_activity(spark):
-    texts = [*TRICKY_TEXTS, "long" * 10_000]
+    texts = [*TRICKY_TEXTS, '\0"', "long" * 10_000]
     rows = [{"user_id": first, "transaction_time": first, "intg_cat4": last} for first, last in product(texts, texts)]
     return table(spark, "activity_history", rows).toDF(*TARGET_COLUMNS)
 
