@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -75,8 +74,14 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> st
 
 def physical_plan(result: DataFrame) -> str:
     """The physical plan as text: the adaptive one if the query has run, else the initial one."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
+    kept, initial_from = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if initial_from is None or depth < initial_from:
+            initial_from = depth if "== Initial Plan ==" in line else None
+        if initial_from is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @contextmanager
