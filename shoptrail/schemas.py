@@ -77,7 +77,7 @@ PAYLOAD_KEY_SCHEMA = StructType(
 
 
 class SchemaError(ValueError):
-    """A table lacks a column that a job needs, or holds it with another type."""
+    """A table does not have the columns, types or folders that a job needs."""
 
 
 def require_schema(actual: StructType, expected: StructType, table: str) -> None:

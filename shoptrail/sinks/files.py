@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schemas import MONTH
+from shoptrail.schemas import MONTH, SchemaError
+from shoptrail.sources import filesystem
 from shoptrail.sources.files import CSV_OPTIONS
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:
     """Add the rows to a folder, leaving its files untouched."""
+    require_layout(rows.sparkSession, path, None)
     rows.write.mode("append").parquet(path)
 
 
@@ -25,14 +27,34 @@ def overwrite_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
 
 def overwrite_months(rows: DataFrame, path: str) -> None:
     """File the rows into ``yyyymm=`` folders, replacing only the months that they hold."""
+    require_layout(rows.sparkSession, path, MONTH)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
 
 
 def overwrite_month(rows: DataFrame, path: str, month: int) -> None:
-    """Replace one ``yyyymm=`` folder. Unlike ``overwrite_months``, no rows empty that month."""
+    """Replace one ``yyyymm=`` folder. Unlike ``overwrite_months``, this can also empty a month."""
+    require_layout(rows.sparkSession, path, MONTH)
     overwrite_parquet(rows, f"{path}/{MONTH}={month}")
 
 
+def has_loose_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table keeps data files directly in its own folder."""
+    return filesystem.count_matches(spark, f"{path}/*.parquet") > 0
+
+
+def require_layout(spark: SparkSession, path: str, partition_column: str | None) -> None:
+    """Raise ``SchemaError`` if the table at ``path`` is filed in another way than by ``partition_column``.
+
+    Spark would write to it all the same, and readers of the mixed table would then miss rows.
+    """
+    folders = filesystem.count_matches(spark, f"{path}/[^.]*=*")
+    if partition_column is None:
+        if folders:
+            raise SchemaError(f"{path} is filed in folders, so rows cannot be appended beside them")
+    elif has_loose_files(spark, path) or folders > filesystem.count_matches(spark, f"{path}/{partition_column}=*"):
+        raise SchemaError(f"{path} holds rows that are not filed by {partition_column}")
+
+
 def _in_files(rows: DataFrame, files: int | None) -> DataFrame:
     # A shuffle, not coalesce: coalesce would also shrink the stage that computes the rows.
     return rows if files is None else rows.repartition(files)

@@ -52,4 +52,6 @@ def _publish(staged: DataFrame, path: str, files: int | None) -> None:
 
 
 def _note_path(path: str) -> str:
-    return f"{path.rstrip('/')}.pending"
+    # The leading dot hides the note from readers when ``path`` is one month folder of a table.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.pending"

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob matches."""
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     file_system, location = locate(spark, folder)

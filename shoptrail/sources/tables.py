@@ -37,3 +37,8 @@ def table_from_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema:
     """A few rows of settings as a table. Going through Arrow keeps Python off the executors."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders; an empty table if there are none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else table_from_rows(spark, [], schema)

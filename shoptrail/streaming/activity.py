@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.activity import categorise, item_mentions
-from shoptrail.sinks.merge import append_missing
+from shoptrail.schemas import TARGET_SCHEMA
+from shoptrail.sinks.merge import DatedTable
 from shoptrail.streaming.runner import start_batches
 
 
@@ -26,8 +27,9 @@ def start_activity_load(
     later, a batch repeated after a failure, and rows that a batch load has already stored.
     Categories are read anew for each batch, so edits take effect without a restart.
     """
+    table = DatedTable(logs.sparkSession, target, TARGET_SCHEMA, "TRANSACTION_DATE")
 
     def load_batch(mentions: DataFrame, _: int) -> None:
-        append_missing(categorise(mentions.distinct(), read_categories()), target, "TRANSACTION_DATE")
+        table.append_missing(categorise(mentions.distinct(), read_categories()))
 
     return start_batches(item_mentions(logs, rules), load_batch, checkpoint, interval)

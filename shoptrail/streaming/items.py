@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import DAY, HOUR, as_timestamp, period_of
 from shoptrail.operators.history import is_type, timed_rows
@@ -17,8 +18,7 @@ from shoptrail.operators.pruning import Days
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import overlapping_slices
 from shoptrail.schemas import CART, ITEM_KEY, JOURNEY_KEY, PURCHASE, VIEW
-from shoptrail.sinks.merge import append_missing
-from shoptrail.sources.files import read_parquet
+from shoptrail.sinks.merge import DatedTable
 from shoptrail.sources.workspace import temporary_table
 from shoptrail.streaming.keyed_table import KeyedTable
 from shoptrail.streaming.runner import start_batches
@@ -30,7 +30,7 @@ TRENDING_ITEMS = 3
 
 def read_cart_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that ``start_cart_conversions`` has stored so far."""
-    return spark.read.parquet(f"{folder}/conversions").drop("day")
+    return _conversions_table(spark, folder).read().drop("day")
 
 
 def start_cart_conversions(activity: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -38,14 +38,15 @@ def start_cart_conversions(activity: DataFrame, folder: str, interval: str | Non
 
     The cart may arrive after its purchase, and by any delay.
     """
+    conversions = _conversions_table(activity.sparkSession, folder)
 
     def match_batch(batch: DataFrame, _: int) -> None:
         with temporary_table(batch.distinct(), "events") as events:
-            days, stored = _remember(events, f"{folder}/events")
+            days, history = _remember(events, f"{folder}/events")
             days = days.widened(before=CONVERSION_WINDOW, after=CONVERSION_WINDOW)
             journeys = events.select(*JOURNEY_KEY).distinct()
-            touched = spread_join(stored.where(days.hold(F.col("day"))), journeys, JOURNEY_KEY, "left_semi")
-            append_missing(_conversions(touched), f"{folder}/conversions", "day", days)
+            touched = spread_join(history.read(days), journeys, JOURNEY_KEY, "left_semi")
+            conversions.append_missing(_conversions(touched), days)
 
     events = timed_rows(activity.where(is_type(CART, PURCHASE)), *JOURNEY_KEY)
     events = events.select(*JOURNEY_KEY, "log_type", "second", _day())
@@ -67,10 +68,10 @@ def start_trending_items(activity: DataFrame, folder: str, interval: str | None
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_table(batch.distinct(), "views") as views:
-            days, stored = _remember(views, f"{folder}/views")
+            days, history = _remember(views, f"{folder}/views")
         start_days = days.widened(before=TREND_WINDOW, after=0)
         covered_days = start_days.widened(before=0, after=TREND_WINDOW)
-        table.upsert(_rankings(stored.where(covered_days.hold(F.col("day"))), start_days), batch_id)
+        table.upsert(_rankings(history.read(covered_days), start_days), batch_id)
 
     views = timed_rows(activity.where(is_type(VIEW)), "item_code").select(*JOURNEY_KEY, "second", _day())
     return start_batches(views, rank_batch, f"{folder}/checkpoint", interval)
@@ -80,11 +81,19 @@ def _day() -> Column:
     return period_of(F.col("second"), DAY).alias("day")
 
 
-def _remember(events: DataFrame, path: str) -> tuple[Days, DataFrame]:
-    """Add ``events`` to the table at ``path``. Returns their days and the whole table."""
-    days = Days.of(events, "day")
-    append_missing(events, path, "day", days)
-    return days, read_parquet(events.sparkSession, path, events.schema)
+def _remember(events: DataFrame, path: str) -> tuple[Days, DatedTable]:
+    """Add ``events`` to the history at ``path``. Returns their days and the history."""
+    days, history = Days.of(events, "day"), DatedTable(events.sparkSession, path, events.schema, "day")
+    history.append_missing(events, days)
+    return days, history
+
+
+def _conversions_table(spark: SparkSession, folder: str) -> DatedTable:
+    schema = (
+        "shopping_id string, user_id string, item_code string, "
+        "carted_at timestamp_ntz, bought_at timestamp_ntz, seconds_to_buy long, day long"
+    )
+    return DatedTable(spark, f"{folder}/conversions", StructType.fromDDL(schema), "day")
 
 
 def _conversions(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sinks.files import overwrite_parquet
 from shoptrail.sources import filesystem
-from shoptrail.sources.tables import table_from_rows
+from shoptrail.sources.tables import read_folders
 
 DELETED = "is_deleted"
 
@@ -55,7 +55,7 @@ class KeyedTable:
     def _stored_rows(self, before_batch: int) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {DELETED} boolean, batch_id long")
         folders = [f"{self.path}/{name}" for name in self._back_to_snapshot(before_batch)]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else table_from_rows(self.spark, [], schema)
+        return read_folders(self.spark, folders, schema)
 
     def _back_to_snapshot(self, before_batch: int) -> Iterator[str]:
         """Spark numbers batches without gaps, so no folder has to be listed."""

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import exports, maintenance
+from shoptrail.operators.pruning import Days
 from shoptrail.operators.rules import read_listed_sites, read_rules
 from shoptrail.quality.logs import quarantine_logs
 from shoptrail.schemas import TARGET_COLUMNS, TARGET_SCHEMA, SchemaError
 from shoptrail.sinks import rewrite
-from shoptrail.sinks.files import overwrite_months, overwrite_parquet
+from shoptrail.sinks.files import append_parquet, overwrite_month, overwrite_months, overwrite_parquet
 from shoptrail.sinks.jdbc import append_jdbc
-from shoptrail.sinks.merge import append_missing
+from shoptrail.sinks.merge import DatedTable
 from shoptrail.sources import filesystem
 from shoptrail.sources.files import read_csv
 from shoptrail.sources.jdbc import embedded_table, read_activity_table
@@ -90,10 +91,46 @@ def test_append_missing_keeps_stored_repeats_and_tells_null_from_empty(spark, tm
     path, schema = f"{tmp_path}/table", "day string, value string"
     stored = [("monday", None), ("monday", None), (None, "x"), ("friday", "y")]
     overwrite_parquet(frame(spark, schema, stored), path)
-    append_missing(frame(spark, schema, [("monday", None), ("monday", ""), (None, "x")]), path, "day")
+    new = frame(spark, schema, [("monday", None), ("monday", ""), (None, "x")])
+    DatedTable(spark, path, new.schema, "day").append_missing(new)
     assert_same_rows(spark.read.parquet(path), [*stored, ("monday", "")])
 
 
+@pytest.mark.parametrize(
+    ("kind", "days"), [("string", ["2019-06-10", "2019-06-19", "2019-06-20", None]), ("long", [10, 19, 5, -5, None])]
+)
+def test_new_dated_table_opens_only_the_folder_of_the_wanted_day(spark, tmp_path, kind, days):
+    rows = frame(spark, f"day {kind}, value int", [(day, value) for day in days for value in (1, 2)])
+    stored = DatedTable(spark, f"{tmp_path}/table", rows.schema, "day")
+    assert stored.read().isEmpty()
+    for batch in (rows.where("value = 1"), rows, rows):
+        stored.append_missing(batch)
+    assert_same_rows(stored.read(), rows)
+    first_day = stored.read(Days(frozenset(days[:1])))
+    assert_same_rows(first_day, [(days[0], 1), (days[0], 2)])
+    assert len({path.rpartition("/")[0] for path in first_day.inputFiles()}) == 1
+
+
+def test_tables_that_are_filed_differently_are_not_mixed(spark, tmp_path):
+    rows, flat, monthly = frame(spark, "day long", [(1,)]), f"{tmp_path}/flat", f"{tmp_path}/monthly"
+    append_parquet(rows, flat)
+    overwrite_month(rows, monthly, 201906)
+    with pytest.raises(SchemaError, match="not filed by yyyymm"):
+        overwrite_month(rows, flat, 201906)
+    with pytest.raises(SchemaError, match="filed in folders"):
+        append_parquet(rows, monthly)
+    with pytest.raises(SchemaError, match="not filed by days"):
+        DatedTable(spark, monthly, rows.schema, "day").append_missing(rows)
+
+
+def test_one_month_folder_can_be_compacted_without_disturbing_its_table(spark, tmp_path):
+    rows = table(spark, "activity_history", [event("ann", "view", "a", "2019-06-01 10:00:00")] * 2)
+    overwrite_month(rows, str(tmp_path), 201906)
+    maintenance.compact_activity(spark, f"{tmp_path}/yyyymm=201906", f"{tmp_path}/yyyymm=201906")
+    overwrite_month(rows, str(tmp_path), 201907)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("yyyymm"), [(201906,), (201907,), (201907,)])
+
+
 def test_compaction_in_place_is_idempotent_and_keeps_the_column_case(spark, tmp_path):
     path = f"{tmp_path}/activity"
     rows = [event(f"user{number}", "view", "a", "2019-02-01 10:00:00") for number in range(20)]
