@@ -84,6 +84,7 @@ def value_elements(payload: Column, outline: Column, key: Column) -> Column:
             .otherwise(F.array(_element_text(value, shape)))
         )
 
+    # As in ``evaluate_once``, the one-element arrays make each lookup happen once.
     return F.zip_with(F.array(value_of(payload, key)), F.array(value_of(outline, key)), elements)[0]
 
 

@@ -1,7 +1,8 @@
 WITH items AS (
     SELECT shopping_id, item_code, min(intg_id) AS intg_id,
         list_distinct(regexp_extract_all(
-            translate(min(item_name), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t\r\n]+')) AS words
+            translate(min(item_name), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^ \t\r\n]+')) AS words
     FROM item_categories
     WHERE shopping_id IS NOT NULL AND item_code IS NOT NULL
     GROUP BY shopping_id, item_code

@@ -1,5 +1,6 @@
 SELECT shopping_id, intg_cat1,
-    row_number() OVER (PARTITION BY shopping_id, intg_cat1 ORDER BY purchases DESC, buyers DESC, item_code)::INT AS place,
+    row_number() OVER (
+        PARTITION BY shopping_id, intg_cat1 ORDER BY purchases DESC, buyers DESC, item_code)::INT AS place,
     item_code, purchases, buyers
 FROM (
     SELECT shopping_id, intg_cat1, item_code,

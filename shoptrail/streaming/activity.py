@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.activity import categorise, item_mentions
-from shoptrail.schemas import TARGET_SCHEMA
-from shoptrail.sinks.merge import DatedTable
+from shoptrail.sinks.merge import activity_folder
 from shoptrail.streaming.runner import start_batches
 
 
@@ -27,7 +26,7 @@ def start_activity_load(
     later, a batch repeated after a failure, and rows that a batch load has already stored.
     Categories are read anew for each batch, so edits take effect without a restart.
     """
-    table = DatedTable(logs.sparkSession, target, TARGET_SCHEMA, "TRANSACTION_DATE")
+    table = activity_folder(logs.sparkSession, target)
 
     def load_batch(mentions: DataFrame, _: int) -> None:
         table.append_missing(categorise(mentions.distinct(), read_categories()))

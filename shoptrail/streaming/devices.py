@@ -20,10 +20,9 @@ from shoptrail.streaming.keyed_table import DELETED, KeyedTable
 from shoptrail.streaming.runner import start_batches
 
 
-def hourly_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``start_hourly_counts`` keeps."""
-    schema = "siteseq string, logtype string, hour_start timestamp_ntz, log_rows long, anonymous_rows long"
-    return KeyedTable(spark, f"{folder}/counts", schema, ("siteseq", "logtype", "hour_start"))
+def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that ``start_hourly_counts`` has stored so far."""
+    return _counts_table(spark, folder).read()
 
 
 def start_hourly_counts(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -33,17 +32,13 @@ def start_hourly_counts(logs: DataFrame, folder: str, interval: str | None = Non
         .groupBy("siteseq", "logtype", as_timestamp(period_of(F.col("second"), HOUR) * HOUR).alias("hour_start"))
         .agg(F.count("*").alias("log_rows"), F.count_if(F.col("userid").isNull()).alias("anonymous_rows"))
     )
-    table = hourly_counts_table(logs.sparkSession, folder)
+    table = _counts_table(logs.sparkSession, folder)
     return start_batches(counts, table.upsert, f"{folder}/checkpoint", interval)
 
 
-def device_profiles_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``start_device_profiles`` keeps."""
-    schema = (
-        "siteseq string, maid string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-        "log_rows long, purchase_rows long, last_userid string"
-    )
-    return KeyedTable(spark, f"{folder}/profiles", schema, DEVICE_KEY)
+def read_device_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles that ``start_device_profiles`` has stored so far."""
+    return _profiles_table(spark, folder).read()
 
 
 def start_device_profiles(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -63,7 +58,7 @@ def start_device_profiles(logs: DataFrame, folder: str, interval: str | None = N
             F.max(signed_in)["userid"].alias("last_userid"),
         )
     )
-    table = device_profiles_table(logs.sparkSession, folder)
+    table = _profiles_table(logs.sparkSession, folder)
     return start_batches(profiles, table.upsert, f"{folder}/checkpoint", interval)
 
 
@@ -94,6 +89,19 @@ def start_device_sessions(logs: DataFrame, folder: str, interval: str | None = N
     return start_batches(events, merge_batch, f"{folder}/checkpoint", interval)
 
 
+def _counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "siteseq string, logtype string, hour_start timestamp_ntz, log_rows long, anonymous_rows long"
+    return KeyedTable(spark, f"{folder}/counts", schema, ("siteseq", "logtype", "hour_start"))
+
+
+def _profiles_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = (
+        "siteseq string, maid string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
+        "log_rows long, purchase_rows long, last_userid string"
+    )
+    return KeyedTable(spark, f"{folder}/profiles", schema, DEVICE_KEY)
+
+
 def _sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "siteseq string, maid string, first_second long, last_second long, log_rows long, has_purchase boolean"
     return KeyedTable(spark, f"{folder}/sessions", schema, (*DEVICE_KEY, "first_second", "last_second"))

@@ -53,10 +53,9 @@ def start_cart_conversions(activity: DataFrame, folder: str, interval: str | Non
     return start_batches(events, match_batch, f"{folder}/checkpoint", interval)
 
 
-def trending_items_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``start_trending_items`` keeps."""
-    schema = "shopping_id string, window_start timestamp_ntz, place int, item_code string, views long"
-    return KeyedTable(spark, f"{folder}/ranking", schema, ("shopping_id", "window_start", "place"))
+def read_trending_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The rankings that ``start_trending_items`` has stored so far."""
+    return _ranking_table(spark, folder).read()
 
 
 def start_trending_items(activity: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -64,7 +63,7 @@ def start_trending_items(activity: DataFrame, folder: str, interval: str | None
 
     A batch ranks anew only the windows that overlap the days of its views.
     """
-    table = trending_items_table(activity.sparkSession, folder)
+    table = _ranking_table(activity.sparkSession, folder)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_table(batch.distinct(), "views") as views:
@@ -114,6 +113,11 @@ def _conversions(events: DataFrame) -> DataFrame:
     )
 
 
+def _ranking_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "shopping_id string, window_start timestamp_ntz, place int, item_code string, views long"
+    return KeyedTable(spark, f"{folder}/ranking", schema, ("shopping_id", "window_start", "place"))
+
+
 def _rankings(views: DataFrame, start_days: Days) -> DataFrame:
     """The top items of the windows that start on ``start_days``.
 

@@ -13,7 +13,7 @@ import pytest
 from shoptrail.cli import build_parser
 from shoptrail.config import ConfigError, LoadConfig
 from shoptrail.sources.tables import table_path
-from shoptrail.streaming.devices import hourly_counts_table
+from shoptrail.streaming.devices import read_hourly_counts
 from tests.records import SITE_LISTS, filing, log, view_log
 from tests.support import assert_same_rows, data_files, write_data_folder
 
@@ -80,7 +80,7 @@ def test_streams(spark, command, config, rows_in, tmp_path):
     command("stream-load", tmp_path / "checkpoint", "--files-per-batch", 1, *config)
     assert rows_in("target").count() == 1
     command("stream", "hourly-counts", tmp_path / "logs", tmp_path / "live")
-    counts = hourly_counts_table(spark, f"{tmp_path}/live").read()
+    counts = read_hourly_counts(spark, f"{tmp_path}/live")
     assert_same_rows(counts.select("siteseq", "log_rows"), [("1", 2), ("9", 1)])
 
 

@@ -152,7 +152,7 @@ def python_text(value):
     return value if is_plain else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def test_corrupted_payloads_are_judged_as_python_judges_them(spark):
+def test_corrupted_payloads_are_accepted_only_if_python_accepts_them(spark):
     # Deliberately corrupted copies of one made-up payload.
     random, original = Random(3), '{"k": ["a", 1, {"x": null}], "n": "b\\"c", "t": true}'
     texts = set()
