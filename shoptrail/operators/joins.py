@@ -100,6 +100,19 @@ def join_shop_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return spread_join(rows, summary, ["shopping_id"], ways=SUMMARY_WAYS)
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose ``keys`` occur in ``wanted``, nulls being equal.
+
+    If the hashes of ``wanted`` are small enough to broadcast, nearly all other rows are dropped
+    before any shuffle. If not, all rows stay.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    if not _is_under_broadcast_threshold(hashes):
+        return rows
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
 def _is_under_broadcast_threshold(table: DataFrame) -> bool:
     """Whether Spark will broadcast ``table`` of its own accord. A database table has no known size."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

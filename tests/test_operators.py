@@ -15,7 +15,7 @@ from shoptrail.functions.times import DAY
 from shoptrail.operators import pruning, timeline
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.differences import row_differences
-from shoptrail.operators.joins import broadcast_if_small, lookup_join, spread_join
+from shoptrail.operators.joins import broadcast_if_small, lookup_join, spread_join, thin_out
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.similarity import similar_sets
@@ -85,6 +85,13 @@ def test_lookup_join_never_broadcasts_exploded_events(spark):
         assert "BuildLeft" not in physical_plan(lookup_join(events, spark.range(size).toDF("key"), ["key"]))
 
 
+def test_thinning_out_keeps_all_rows_when_it_cannot_broadcast(spark):
+    rows, wanted = frame(spark, "key string", [("a",), ("b",), (None,)]), frame(spark, "key string", [("a",), (None,)])
+    assert_same_rows(thin_out(rows, wanted, ["key"]), wanted)
+    with session_settings(spark, MINIATURE):
+        assert_same_rows(thin_out(rows, wanted, ["key"]), rows)
+
+
 def test_only_a_small_table_is_broadcast(spark):
     with session_settings(spark, MINIATURE):
         for size, is_broadcast in ((5, True), (6, False)):
