@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.nulls import not_null
 from shoptrail.functions.times import WEEK, period_of, stored_second
 from shoptrail.operators.history import is_type
-from shoptrail.operators.joins import join_shop_summary, lookup_join, spread_join
+from shoptrail.operators.joins import join_shop_summary, lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import ITEM_EVENT_TYPES, ITEM_KEY, JOURNEY_KEY, USER_KEY
 from shoptrail.sources.workspace import materialize
@@ -27,8 +27,7 @@ def similar_items(activity: DataFrame, count: int = 5, min_users: int = 3) -> Da
     Items that never share a context have similarity 0; ties go to the smaller code.
     """
     discoveries = (
-        activity.where(is_type(*ITEM_EVENT_TYPES))
-        .where(not_null(*JOURNEY_KEY))
+        activity.where(is_type(*ITEM_EVENT_TYPES) & not_null(*JOURNEY_KEY))
         .groupBy(*JOURNEY_KEY)
         .agg(F.min(stored_second(F.col("transaction_date"), F.col("transaction_time"))).alias("second"))
     )
@@ -39,7 +38,7 @@ def similar_items(activity: DataFrame, count: int = 5, min_users: int = 3) -> Da
     totals = weights.groupBy(*ITEM_KEY).agg(F.sum("weight").cast("double").alias("total"))
     other_totals = totals.toDF("shopping_id", "other_code", "other_total")
     similarity = F.col("weight") / F.sqrt(F.col("total") * F.col("other_total"))
-    learned = spread_join(spread_join(weights, totals, ITEM_KEY), other_totals, ["shopping_id", "other_code"])
+    learned = lookup_join(lookup_join(weights, totals, ITEM_KEY), other_totals, ["shopping_id", "other_code"])
 
     first_codes = top_per_group(items, ["shopping_id"], ["item_code"], count + 1)
     unrelated = join_shop_summary(items, first_codes.select("shopping_id", F.col("item_code").alias("other_code")))

@@ -49,7 +49,7 @@ class TasteModel:
 
 def recommend_unseen(activity: DataFrame, count: int = 10, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """Each user's best ``count`` unseen items, learned from all but the last ``held_out_days``."""
-    events = activity.where(is_type(*ITEM_EVENT_TYPES)).where(not_null(*JOURNEY_KEY))
+    events = activity.where(is_type(*ITEM_EVENT_TYPES) & not_null(*JOURNEY_KEY))
     return best_unseen_items(fit_tastes(with_age(events, held_out_days).where(F.col("age") > 0)), count)
 
 
@@ -114,20 +114,15 @@ def _shelf_totals(tastes: DataFrame) -> DataFrame:
     ``c`` is that chance for two items of different users. Both chances are measured.
     """
     here, overall, pairs = F.col("seen_here"), F.col("seen_overall"), F.col("shelf_pairs")
+    # The chance that two of a user's items are both on this shelf; decimal, so that its sum is reproducible.
+    agreement = (here / overall * F.try_divide(here - 1, overall - 1)).cast("decimal(18,12)")
+    totals = tastes.groupBy(*_SHELF_KEY).agg(F.sum(here).alias("shelf_pairs"), F.sum(agreement).alias("agreement"))
+
+    # The whole shop's shelf holds every item, so its figures are the shop's largest.
     shop, is_category = Window.partitionBy("shopping_id"), F.col("shelf") != _WHOLE_SHOP
-    same_user = F.try_divide(F.sum(F.when(is_category, F.col("agreement"))).over(shop), F.max("agreement").over(shop))
-    any_users = F.sum(F.when(is_category, F.pow(pairs, 2))).over(shop) / F.pow(F.max(pairs).over(shop), 2)
-    prior = F.when(same_user > any_users, (1 - same_user) / (same_user - any_users))
-    return (
-        tastes.groupBy(*_SHELF_KEY)
-        .agg(
-            F.sum(here).alias("shelf_pairs"),
-            F.sum((here / overall * F.try_divide(here - 1, overall - 1)).cast("decimal(18,12)")).alias("agreement"),
-        )
-        .select(
-            *_SHELF_KEY,
-            pairs,
-            F.max(pairs).over(shop).alias("shop_pairs"),
-            F.greatest(F.least(prior, F.lit(MAX_PRIOR)), F.lit(MIN_PRIOR)).alias("prior"),
-        )
-    )
+    shop_pairs, users_with_two_items = F.max(pairs).over(shop), F.max("agreement").over(shop)
+    same_user = F.try_divide(F.sum(F.when(is_category, F.col("agreement"))).over(shop), users_with_two_items)
+    any_users = F.sum(F.when(is_category, F.pow(pairs, 2))).over(shop) / F.pow(shop_pairs, 2)
+    fitted = F.when(same_user > any_users, (1 - same_user) / (same_user - any_users)).otherwise(MAX_PRIOR)
+    prior = F.greatest(F.least(fitted, F.lit(MAX_PRIOR)), F.lit(MIN_PRIOR))
+    return totals.select(*_SHELF_KEY, pairs, shop_pairs.alias("shop_pairs"), prior.alias("prior"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import not_null
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, lookup_join_with_copies
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.schemas import ACTIVITY_COLUMNS, CATEGORY_COLUMNS, EVENT_COLUMNS, FILING_COLUMNS, ITEM_KEY
 
@@ -35,7 +35,7 @@ def apply_edits(categories: DataFrame, edits: DataFrame) -> DataFrame:
     latest = first_per_group(
         edits.where(not_null(*ITEM_KEY)), ITEM_KEY, [F.desc("updated_at"), F.desc("update_id")]
     )
-    untouched = lookup_join(categories, latest.select(*ITEM_KEY), ITEM_KEY, "left_anti")
+    untouched = lookup_join_with_copies(categories, latest.select(*ITEM_KEY), ITEM_KEY, "left_anti")
     return untouched.unionByName(latest.where(~F.col("is_deleted")).select(*CATEGORY_COLUMNS))
 
 
@@ -47,7 +47,7 @@ def refile_activity(activity: DataFrame, categories: DataFrame) -> DataFrame:
     """
     known = catalog_items(categories).withColumn("is_known", F.lit(True))
     kept = [F.when(F.col("is_known").isNull(), F.col(name)).alias(f"kept_{name}") for name in FILING_COLUMNS]
-    events = lookup_join(activity, known, ITEM_KEY, "left").select(*EVENT_COLUMNS, *kept).distinct()
+    events = lookup_join_with_copies(activity, known, ITEM_KEY, "left").select(*EVENT_COLUMNS, *kept).distinct()
     return (
         lookup_join(events, distinct_filings(categories), ITEM_KEY, "left")
         .withColumns({name: F.coalesce(name, f"kept_{name}") for name in FILING_COLUMNS})

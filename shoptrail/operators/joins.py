@@ -64,6 +64,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread_join(rows, lookup, keys, how, ways)
 
 
+def lookup_join_with_copies(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``lookup_join`` for stored rows of which many may be exact copies, and so would get the same salt.
+
+    The number of the input split tells copies apart, and is the same whenever a task is repeated.
+    """
+    return lookup_join(rows.withColumn("_split", F.spark_partition_id()), lookup, keys, how).drop("_split")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", ways: int | Column | None = None
 ) -> DataFrame:

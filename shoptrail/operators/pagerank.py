@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import SUMMARY_WAYS, spread_join
+from shoptrail.operators.joins import SUMMARY_WAYS, lookup_join, spread_join
 from shoptrail.sources.workspace import materialize
 
 # Walks are stored after this many steps, which bounds both the plan and what a lost executor costs.
@@ -53,7 +53,7 @@ def _links(edges: DataFrame, nodes: DataFrame, graph: str, damping: float) -> Da
     """The ``share`` that ``id`` passes to ``target_id``, plus one link per node that ``keeps`` its earlier walks."""
     sources = nodes.withColumnRenamed("node", "source")
     targets = nodes.select(graph, "node", "id").toDF(graph, "target", "target_id")
-    numbered = spread_join(spread_join(edges, sources, [graph, "source"]), targets, [graph, "target"])
+    numbered = lookup_join(lookup_join(edges, sources, [graph, "source"]), targets, [graph, "target"])
     share = damping * F.col("weight") / F.col("outflow")
     moves = numbered.select("id", "target_id", share.alias("share"), F.lit(False).alias("keeps"))
     return materialize(moves.union(nodes.select("id", "id", F.lit(0.0), F.lit(True))), "links")

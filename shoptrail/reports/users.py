@@ -40,8 +40,7 @@ def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def category_affinity(activity: DataFrame, count: int = 3) -> DataFrame:
     """Each user's strongest common top categories, with their share of all the user's events."""
     interests = (
-        activity.where(is_type(*ITEM_EVENT_TYPES))
-        .where(not_null("user_id", "intg_cat1"))
+        activity.where(is_type(*ITEM_EVENT_TYPES) & not_null("user_id", "intg_cat1"))
         .select(*EVENT_COLUMNS, "intg_cat1")
         .distinct()
         .groupBy(*USER_KEY, "intg_cat1")

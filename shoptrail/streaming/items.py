@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import DAY, HOUR, as_timestamp, period_of
 from shoptrail.operators.history import is_type, timed_rows
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.pruning import Days
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import overlapping_slices
@@ -45,7 +45,7 @@ def start_cart_conversions(activity: DataFrame, folder: str, interval: str | Non
             days, history = _remember(events, f"{folder}/events")
             days = days.widened(before=CONVERSION_WINDOW, after=CONVERSION_WINDOW)
             journeys = events.select(*JOURNEY_KEY).distinct()
-            touched = spread_join(history.read(days), journeys, JOURNEY_KEY, "left_semi")
+            touched = lookup_join(history.read(days), journeys, JOURNEY_KEY, "left_semi")
             conversions.append_missing(_conversions(touched), days)
 
     events = timed_rows(activity.where(is_type(CART, PURCHASE)), *JOURNEY_KEY)

@@ -15,7 +15,7 @@ from shoptrail.functions.times import DAY
 from shoptrail.operators import pruning, timeline
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.differences import row_differences
-from shoptrail.operators.joins import broadcast_if_small, lookup_join, spread_join, thin_out
+from shoptrail.operators.joins import broadcast_if_small, lookup_join, lookup_join_with_copies, spread_join, thin_out
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.similarity import similar_sets
@@ -79,6 +79,14 @@ def test_lookup_join_salts_a_hot_key_when_it_cannot_broadcast(spark, how):
         assert joined.count() == rows.join(lookup, "key", how).count()
 
 
+def test_exact_copies_are_salted_too(spark):
+    copies = hot_rows(spark, 0).drop("id")
+    with session_settings(spark, {**MINIATURE, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join_with_copies(copies, spark.range(10).toDF("key"), ["key"], "left")
+        assert joined.columns == ["key"]
+        assert largest_task_share(joined) < 0.2
+
+
 def test_lookup_join_never_broadcasts_exploded_events(spark):
     events = spark.range(10).withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(100_000))))
     for size in (1_000, 100_000_000):
