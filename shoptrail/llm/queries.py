@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import is_held_out, read_corpus_table
+from shoptrail.llm.corpus import is_held_out, read_corpus_table, utf8
+from shoptrail.llm.decontamination import find_benchmark_items
 from shoptrail.llm.language import fit_language_model, identify_language
-from shoptrail.llm.quality import ACCEPT_SCORE, QualityModel, fit_quality_model, score_quality
+from shoptrail.llm.near_duplicates import near_duplicate_groups
+from shoptrail.llm.pii import replace_personal_data
+from shoptrail.llm.quality import ACCEPT_SCORE, score_quality
+from shoptrail.llm.repeats import remove_repeats
+from shoptrail.llm.resources import piece_model_path, quality_model, surrogate_key
 from shoptrail.llm.search import quantize, top_inner_products
 from shoptrail.llm.secret_scan import SHAPE_RULES, scan_secrets
 from shoptrail.llm.tokenizer import encode_texts
@@ -18,17 +20,6 @@ from shoptrail.llm.warc import read_archive, write_archive
 from shoptrail.sources.workspace import new_folder
 
 
-def piece_model_path() -> Path:
-    """The SentencePiece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality classifier that the folder's labels give, without those of held-out documents."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_quality_model(_texts(spark, data_dir), labels)
-
-
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets of each shape it holds, a digest of their spans, and all spans."""
     shapes = [rule.kind for rule in SHAPE_RULES]
@@ -66,6 +57,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def anonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates in place of personal data, and where they stand."""
+    replaced = replace_personal_data(_texts(spark, data_dir), surrogate_key(spark))
+    return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it reads back from a web archive that is written to a working folder."""
     folder = new_folder(spark, "archive")
@@ -73,6 +70,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(_texts(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
@@ -89,5 +91,29 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which ones, and how many with other slot values."""
+    matches = F.col("benchmark_matches")
+    return find_benchmark_items(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size(matches) > 0).alias("contaminated"),
+        F.size(matches).cast("long").alias("n_items"),
+        F.size(F.filter(matches, lambda match: match["reparameterised"])).cast("long").alias("n_reparameterised"),
+        F.array_join(matches["item_id"].cast("array<string>"), ",").alias("items"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes lie in repeated passages of 200 bytes or more, and a digest of the rest."""
+    n_bytes = F.length(utf8()).cast("long")
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
