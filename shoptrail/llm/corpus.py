@@ -40,7 +40,10 @@ def packed(documents: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns that ``packed`` put away, with ``results`` added or put in place of their namesakes."""
-    pending = {name.lower(): value.alias(name) for name, value in (results or {}).items()}
+    results = results or {}
+    # Computed apart: in one select, a name in ``results`` could resolve to an unpacked column.
+    computed = rows.select("document", *(value.alias(name) for name, value in results.items()))
+    pending = {name.lower(): computed[name] for name in results}
     names = rows.schema["document"].dataType.names
-    own = [pending.pop(name.lower(), F.col("document")[name].alias(name)) for name in names]
-    return rows.select(*own, *pending.values())
+    own = [pending.pop(name.lower(), computed["document"][name].alias(name)) for name in names]
+    return computed.select(*own, *pending.values())
