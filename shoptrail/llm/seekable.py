@@ -49,7 +49,8 @@ class SeekableWriter:
         if self._open_frame:
             frame = self._compressor.compress(self._open_frame)
             self._file.write(frame)
-            self._entries.append(struct.pack(_TABLE_ENTRY, len(frame), len(self._open_frame), _checksum(self._open_frame)))
+            entry = len(frame), len(self._open_frame), _checksum(self._open_frame)
+            self._entries.append(struct.pack(_TABLE_ENTRY, *entry))
             self._open_frame.clear()
 
 

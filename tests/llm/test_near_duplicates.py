@@ -67,7 +67,8 @@ def test_threshold_chains_crowded_buckets_and_odd_rows(spark, monkeypatch):
     # Each long pair is linked, but its buckets are led by excerpts that are too short to link with either.
     hidden = [numbered(base + s, base + s + 204) for base in (3000, 4000) for s in (0, 27)]
     hidden += [numbered(base + s, base + s + 150) for base in (3000, 4000) for s in range(27, 55, 3)]
-    hidden += [f"{numbered(b + 27, b + s)} {numbered(b + s + 30, b + 204)}" for b in (3000, 4000) for s in range(35, 170, 5)]
+    gaps = [(base, base + start) for base in (3000, 4000) for start in range(35, 170, 5)]
+    hidden += [f"{numbered(base + 27, gap)} {numbered(gap + 30, base + 204)}" for base, gap in gaps]
     rows = [*enumerate([*on_and_below_threshold, *chain, *boilerplate, *hidden, "Two words", "two\nWORDS"]), *ODD_ROWS]
     found = near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=1000))
     assert_same_rows(found, by_all_pairs(rows))

@@ -94,7 +94,7 @@ def test_entities_stay_distinct_in_a_crowded_format(spark, monkeypatch):
     monkeypatch.setattr("shoptrail.llm.working_tables.MAX_BROADCAST_ROWS", -1)
     addresses = [f"{a}.{b}.{c}.1" for a in range(1, 5) for b in range(1, 10) for c in range(1, 10)]
     assert len({draw_surrogate(KEY, "ipv4", address, 0) for address in addresses}) < len(addresses)
-    result = replace_personal_data(documents(spark, [*enumerate(addresses)] * 2), KEY).select("doc_id", "text").collect()
+    result = replace_personal_data(documents(spark, [*enumerate(addresses)] * 2), KEY).collect()
     surrogates = {row.text for row in result}
     assert len(result) == 2 * len(addresses)
     assert len(set(result)) == len(surrogates - set(addresses)) == len(addresses)
@@ -113,5 +113,6 @@ def test_query_replaces_contact_details_and_nothing_else(spark, sample_dir):
     after = dict(queries.anonymised_documents(spark, sample_dir).select("doc_id", "text").collect())
     assert after.keys() == before.keys() and after != before
     for doc_id, text in before.items():
-        assert not [found for found in re.findall(r"\w+@\S+|\d{3}-\d{4}|(?:\d+\.){3}\d+", text) if found in after[doc_id]]
+        details = re.findall(r"\w+@\S+|\d{3}-\d{4}|(?:\d+\.){3}\d+", text)
+        assert not [detail for detail in details if detail in after[doc_id]]
         assert after[doc_id] == text or re.search(r"\d", text)

@@ -47,7 +47,8 @@ def test_every_stage_takes_effect(spark, tmp_path, stage_results):
     columns = write_corpus(spark, tmp_path, labelled + planted + ODD_ROWS, labels, [(1, prose(7000, 20))])
     encoded = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
 
-    left = [sorted(row.doc_id for row in rows.where("doc_id BETWEEN 100 AND 103").collect()) for rows in stage_results.values()]
+    survivors = [rows.where("doc_id BETWEEN 100 AND 103").collect() for rows in stage_results.values()]
+    left = [sorted(row.doc_id for row in rows) for rows in survivors]
     assert left == [[101, 102, 103], [102, 103], [103], [103], [103]]
     assert [rows.dtypes for rows in stage_results.values()][:-1] == [columns] * 4
     assert {i for i, label in labels if label} | {None, 9003, -9005} <= encoded.keys()

@@ -66,6 +66,6 @@ def test_query_digests_what_the_library_gives(spark, library, sample_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    encoded = [(i, library.encode(text)) for i, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
     expected = [(i, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for i, ids in encoded]
     assert_same_rows(queries.token_digests(spark, sample_dir), expected)

@@ -53,4 +53,5 @@ def assert_keeps_extra_columns(rows: Sequence) -> None:
 
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pylist()]
+    rows = pq.read_table(table_path(data_dir, table), columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
