@@ -24,7 +24,8 @@ _WHOLE_SECOND_UTC = r"(\d+-\d+-\d+T\d+:\d+:\d+)Z"
 # Spark's casts accept many more spellings than these, so text is checked before it is cast.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_INSTANT = rf"\A{_DATE}T{_TIME}(?:Z|\.\d{{3}}(?:Z|[+-]\d\d:\d\d))\z"
+_DEVICE_INSTANT = rf"\A{_DATE}T{_TIME}(?:Z|\.\d{{3}}(?:Z|[+-]\d\d:\d\d))\z"
+_STORED_INSTANT = rf"\A{_DATE}T{_TIME}Z\z"
 
 
 def with_milliseconds(timestamp: Column) -> Column:
@@ -34,12 +35,12 @@ def with_milliseconds(timestamp: Column) -> Column:
 
 def log_second(timestamp: Column) -> Column:
     """The second of a device timestamp that ends in ``Z``, ``.SSSZ`` or ``.SSS±hh:mm``, else null."""
-    return _unix_seconds(timestamp) + LOCAL_OFFSET
+    return _unix_seconds(timestamp, _DEVICE_INSTANT) + LOCAL_OFFSET
 
 
 def stored_second(date: Column, time: Column) -> Column:
     """The second of a stored ``yyyy-MM-dd`` and ``HH:mm:ss``; null unless both are valid."""
-    return _unix_seconds(F.concat(date, F.lit("T"), time, F.lit("Z")))
+    return _unix_seconds(F.concat(date, F.lit("T"), time, F.lit("Z")), _STORED_INSTANT)
 
 
 def timestamp_second(timestamp: Column) -> Column:
@@ -81,5 +82,5 @@ def _clock_text(second: Column) -> Column:
     return as_timestamp(second).cast("string")
 
 
-def _unix_seconds(text: Column) -> Column:
-    return F.when(text.rlike(_INSTANT), F.unix_seconds(text.try_cast("timestamp")))
+def _unix_seconds(text: Column, spelling: str) -> Column:
+    return F.when(text.rlike(spelling), F.unix_seconds(text.try_cast("timestamp")))

@@ -43,7 +43,7 @@ BAD_TIMESTAMPS = [
     "1552185000000",
 ]
 BAD_DATES = [None, "", "2019-02-30", "2019-3-10", " 2019-03-10", "2019-03-10T00", "2020"]
-BAD_TIMES = [None, "", "24:00:00", "2:30:00", "02:30", "02:30:00.0"]
+BAD_TIMES = [None, "", "24:00:00", "2:30:00", "02:30", "02:30:00.0", "10:00:00.123"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[Record]]:
