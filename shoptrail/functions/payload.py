@@ -1,19 +1,24 @@
 """Reading the JSON payload of a log row.
 
-A payload is parsed once into a map of its top-level keys, so the keys to look up can be columns
-that differ from row to row.
+A payload is parsed once: into a struct if the keys of interest are known, as in the load, or else into
+a map of all its top-level keys. Either way the key to look up may differ from row to row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SURROGATE_ESCAPE = r"\uD"
 
+# The key that opens and ends the frame around a payload. It is drawn for each run, so no payload knows it.
+_FRAME_KEY = f"end_{secrets.token_hex(8)}"
+
 # What stands between the quotes of a JSON string. Possessive, so long strings need no backtracking.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
@@ -29,11 +34,9 @@ def parse_payload(text: Column) -> Column:
     Strings are unescaped; other values are compact JSON text. A repeated key keeps all its
     entries, so read values with ``value_of``.
     """
-    # Spark's parser ignores whatever follows the first value. Inside an array it has to read on.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
     return evaluate_once(
-        F.from_json(framed, "array<map<string,string>>", _STRICT_JSON),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
+        _parse_framed(text, MapType(StringType(), StringType())),
+        lambda frame: F.when(_is_intact(frame), frame[_FRAME_KEY][0]),
     )
 
 
@@ -52,20 +55,36 @@ def value_of(payload: Column, key: Column) -> Column:
     return F.try_element_at(F.map_values(F.map_filter(payload, lambda name, _: name == key)), F.lit(-1))
 
 
-def payload_values(text: Column, *keys: Column) -> Column:
-    """An array of the values under ``keys``, with emoji inside arrays and objects left unescaped."""
+def with_payload_values(rows: DataFrame, text: Column, possible_keys: Iterable[str], **keys: Column) -> DataFrame:
+    """Add a column for each of ``keys``, with what ``value_of`` gives for it. Each is one of ``possible_keys``.
 
-    def value_text(value: Column, key: Column) -> Column:
-        is_string = value_of(parse_outline(text), key) == ""
+    The parser skips all other keys. Emoji inside arrays and objects stay unescaped. Integers keep their
+    digits; other numbers are written as doubles, so ``1.50`` becomes ``1.5``.
+    """
+    names = sorted(set(possible_keys))
+    fields = StructType([StructField(name, StringType()) for name in (*names, _FRAME_KEY)])
+    # Fields are renamed by position, as Spark cannot tell apart names that differ only in case.
+    numbered = ", ".join([*(f"value_{index}: string" for index in range(len(names))), f"{_FRAME_KEY}: string"])
+    parsed = _parse_framed(text, fields).cast(f"struct<{_FRAME_KEY}: array<struct<{numbered}>>, damaged: string>")
+
+    def pick(frame: Column, key: Column) -> Column:
+        value = F.when(key.isNull(), F.lit(None).cast("string"))
+        for index, name in enumerate(names):
+            value = value.when(key == name, frame[_FRAME_KEY][0][f"value_{index}"])
+        return value
+
+    def unescaped(value: Column, key: Column) -> Column:
         # Nested, so that only the rare values with an escape pay for the second parse.
-        restored = F.when(is_string, value).otherwise(_unescape_surrogates(value))
+        restored = F.when(value_of(parse_outline(text), key) == "", value).otherwise(_unescape_surrogates(value))
         return F.when(value.contains(_SURROGATE_ESCAPE), restored).otherwise(value)
 
-    def look_up(payload: Column) -> Column:
-        values = F.transform(F.array(*keys), lambda key: value_of(payload, key))
-        return F.zip_with(values, F.array(*keys), value_text)
-
-    return evaluate_once(parse_payload(text), look_up)
+    frame = F.col("_frame")
+    return (
+        rows.withColumn("_frame", parsed)
+        .withColumns({name: F.when(_is_intact(frame), pick(frame, key)) for name, key in keys.items()})
+        .withColumns({name: unescaped(F.col(name), key) for name, key in keys.items()})
+        .drop("_frame")
+    )
 
 
 def outline_if_needed(text: Column, payload: Column) -> Column:
@@ -93,6 +112,19 @@ def parse_array(text: Column) -> Column:
     return F.from_json(text, "array<string>", _STRICT_JSON)
 
 
+def _parse_framed(text: Column, object_type: DataType) -> Column:
+    """Spark's parser ignores whatever follows the first value. Inside this frame it has to read on."""
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(f',{{"{_FRAME_KEY}":""}}]}}'))
+    schema = StructType([StructField(_FRAME_KEY, ArrayType(object_type)), StructField("damaged", StringType())])
+    return F.from_json(framed, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "damaged"})
+
+
+def _is_intact(frame: Column) -> Column:
+    """Whether the frame was read without error and holds just one value before its end."""
+    objects = frame[_FRAME_KEY]
+    return frame["damaged"].isNull() & F.when(F.size(objects) == 2, objects[1][_FRAME_KEY].isNotNull())
+
+
 def _element_text(element: Column, shape: Column) -> Column:
     is_escaped = (shape != "") & element.contains(_SURROGATE_ESCAPE)
     return F.when(is_escaped, _unescape_surrogates(element)).otherwise(element)

@@ -6,12 +6,12 @@ looked up in the payload, which is parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import site_id
 from shoptrail.functions.nulls import not_null
-from shoptrail.functions.payload import evaluate_once, parse_payload, payload_values, value_of
+from shoptrail.functions.payload import evaluate_once, parse_payload, value_of, with_payload_values
 from shoptrail.functions.product_lists import last_path_segment, split_product_list
 from shoptrail.functions.times import date_text, log_second, time_text
 
@@ -35,18 +35,19 @@ def with_date_and_time(rows: DataFrame) -> DataFrame:
 
 def apply_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per log row and rule for its site and event type. Rows without a rule vanish."""
-    return annotate_logs(logs).join(rules, ["site_id", "logtype"])
+    return _join_rules(logs, rules, _distinct_settings(rules, "logtype"))
 
 
 def select_products(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """``apply_rules`` plus ``productCode`` and ``productName`` as sent: one value or a JSON list."""
-    sent = F.col("sent")
-    return (
-        apply_rules(logs, rules)
-        .withColumn("sent", payload_values(F.col("custom"), F.col("code_key"), F.col("name_key")))
-        .withColumns({"productCode": code_by_rule(sent[0]), "productName": sent[1]})
-        .drop("sent")
-    )
+    settings = _distinct_settings(rules, "logtype", "code_key", "name_key")
+    return with_payload_values(
+        _join_rules(logs, rules, settings),
+        F.col("custom"),
+        {key for row in settings for key in (row.code_key, row.name_key) if key is not None},
+        productCode=F.col("code_key"),
+        productName=F.col("name_key"),
+    ).withColumn("productCode", code_by_rule(F.col("productCode")))
 
 
 def explode_products(selected: DataFrame) -> DataFrame:
@@ -78,3 +79,14 @@ def fitting_rules(custom: Column, rules: Column) -> Column:
         return value_of(payload, rule["code_key"]).isNotNull() & value_of(payload, rule["name_key"]).isNotNull()
 
     return evaluate_once(parse_payload(custom), lambda payload: F.filter(rules, lambda rule: fits(payload, rule)))
+
+
+def _distinct_settings(rules: DataFrame, *columns: str) -> list[Row]:
+    """At most one row for each format and event type, however many sites there are."""
+    return rules.select(*columns).coalesce(1).distinct().collect()
+
+
+def _join_rules(logs: DataFrame, rules: DataFrame, settings: list[Row]) -> DataFrame:
+    # The join implies this filter, but only constants are pushed into the scan.
+    ruled_types = logs.where(F.col("logtype").isin(sorted({row.logtype for row in settings} - {None})))
+    return annotate_logs(ruled_types).join(rules, ["site_id", "logtype"])

@@ -52,6 +52,15 @@ def test_event_time_is_local_in_any_session(spark, zone, ansi):
         assert_maps(spark, local_text, expected)
 
 
+def test_stored_date_and_time_have_just_one_valid_form(spark):
+    def second(text):
+        return times.stored_second(F.substring_index(text, "|", 1), F.substring_index(text, "|", -1))
+
+    bad_times = ["10:00:00.123", "10:00:00Z", "10:00:00.000+09:00", "10:00", "24:00:00", "10:00:00\n", ""]
+    refused = [*(f"1970-01-02|{time}" for time in bad_times), "1970-02-30|10:00:00", "1970-1-2|10:00:00", None]
+    assert_maps(spark, second, {"1970-01-02|10:00:00": 122_400} | dict.fromkeys(refused))
+
+
 def test_only_whole_second_utc_times_get_milliseconds(spark):
     expected = {
         "2019-06-01T01:43:09Z": "2019-06-01T01:43:09.000Z",
@@ -108,6 +117,24 @@ def test_name_words_lower_only_ascii(spark):
     assert_maps(spark, name_words, {" Red\tMUG\r\nred É": ["mug", "red", "É"], " ": [], None: None})
 
 
+def values_under_k(spark, texts):
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(payload.with_payload_values(rows, F.col("text"), ["K", "k", "other"], value=F.lit("k")).collect())
+
+
+def test_payload_cannot_close_the_frame_around_it(spark):
+    # Made up for this test, each to pass for a whole payload.
+    endings = [",null] junk", ",{}]} junk", '],"x":[{}', '],"objects":[{"k": 2}', ', {"k": 2}]}']
+    texts = [*(f'{{"k": 1}}{ending}' for ending in endings), '{"other": "a\\q, "k": 1}']
+    assert values_under_k(spark, texts) == evaluate(spark, payload.parse_payload, texts) == dict.fromkeys(texts)
+
+
+def test_integers_keep_their_digits_and_other_numbers_become_doubles(spark):
+    numbers = {"9" * 30: "9" * 30, "-7": "-7", "1.50": "1.5", "12345678.5": "1.23456785E7", "1e400": '"Infinity"'}
+    expected = {f'{{"k": {sent}}}': read for sent, read in numbers.items()}
+    assert values_under_k(spark, expected) == expected
+
+
 def test_payload_values_follow_strict_json(spark):
     # The malformed payloads are made up for this test.
     expected = {
@@ -130,13 +157,13 @@ def test_payload_values_follow_strict_json(spark):
         "": None,
         None: None,
     }
-    assert_maps(spark, lambda text: payload.payload_values(text, F.lit("k"))[0], expected)
+    assert values_under_k(spark, expected) == expected
 
 
 def test_very_long_payload_is_read_whole(spark):
     names = ['가 "x" 🎁' * 100_000, "last"]
     text = json.dumps({"filler": "\\" * 500_000, "k": names})
-    assert_maps(spark, lambda text: payload.payload_values(text, F.lit("k"))[0], {text: python_text(names)})
+    assert values_under_k(spark, [text]) == {text: python_text(names)}
 
 
 def python_object(text):
@@ -164,6 +191,7 @@ def test_corrupted_payloads_are_accepted_only_if_python_accepts_them(spark):
         texts.add(text)
     expected = {text: python_object(text) is not None for text in texts}
     assert_maps(spark, lambda text: payload.parse_payload(text).isNotNull(), expected)
+    assert values_under_k(spark, texts) == {text: python_text((python_object(text) or {}).get("k")) for text in texts}
 
 
 TEXTS = st.text('ab ,:"\\[]{}/\nuD8é가🎁', max_size=6)
@@ -179,12 +207,12 @@ JSON_VALUES = st.recursive(
 def test_values_and_elements_agree_with_python(spark, values, escaped):
     def read(text):
         parsed, key = payload.parse_payload(text), F.lit("k")
-        elements = payload.value_elements(parsed, payload.outline_if_needed(text, parsed), key)
-        return F.struct(payload.payload_values(text, key)[0], elements)
+        return payload.value_elements(parsed, payload.outline_if_needed(text, parsed), key)
 
     def elements_of(value):
         listed = value if isinstance(value, list) else [] if value is None else [value]
         return [python_text(element) for element in listed]
 
-    expected = {json.dumps({"k": v}, ensure_ascii=escaped): (python_text(v), elements_of(v)) for v in values}
-    assert_maps(spark, read, expected)
+    sent = {json.dumps({"k": value}, ensure_ascii=escaped): value for value in values}
+    assert values_under_k(spark, sent) == {text: python_text(value) for text, value in sent.items()}
+    assert_maps(spark, read, {text: elements_of(value) for text, value in sent.items()})
