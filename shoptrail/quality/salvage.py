@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.payload import STRING_BODY, parse_array, parse_payload, value_of
+from shoptrail.functions.payload import STRING_BODY, evaluate_once, parse_array, parse_payload, value_of
 from shoptrail.functions.product_lists import last_path_segment
 from shoptrail.operators.extract import apply_rules, fitting_rules
 from shoptrail.operators.joins import broadcast_if_small, spread_join
@@ -15,7 +15,11 @@ from shoptrail.schemas import MONTH
 # A value counts only if its end is in the text: half a code may well be another item's code.
 _SCALAR = rf'(?:"{STRING_BODY}"|null|-?\d++(?:\.\d++)?(?=\s*+[,\]}}]))'
 _ARRAY_START = rf"\[\s*+{_SCALAR}(?:\s*+,\s*+{_SCALAR})*+"
+# Any other string, whole or cut off, is stepped over so that braces in it do not count.
+_OTHER_STRING = rf'(?<!\\)"{STRING_BODY}(?:"(?=\s*+(?:[,:\]}}]|\z))|\\?\z)'
 
+_OBJECT = "struct<codes: array<string>, names: array<string>>"
+_PRODUCTS = "array<struct<code: string, name: string>>"
 _LOG_COLUMNS = ("maid", "siteseq", "userid", "timestamp", "logtype", MONTH)
 
 
@@ -23,8 +27,8 @@ def salvage_products(logs: DataFrame, rules: DataFrame, payload_keys: DataFrame,
     """One row per product that can be read from a log row for which no rule of its site yields any.
 
     Keys are searched in the payload's text, at any depth and in any letter case: first those of
-    the site's own rules, then those of the other formats. ``log_format`` is the format whose keys
-    were found, and ``damage`` says what was wrong:
+    the site's own rules, then those of the other formats. Every code counts, and takes its name only from
+    its own object. ``log_format`` is the format whose keys were found, and ``damage`` says what was wrong:
 
     * 'cut_off': the JSON is incomplete or malformed;
     * 'wrapped': the object sits in an array, under another key or in a JSON string;
@@ -69,37 +73,74 @@ def _with_best_attempt(dropped: DataFrame) -> DataFrame:
     promising = F.filter(
         F.array_union("own_rules", "known_rules"), lambda rule: F.col("lowered").contains(F.lower(rule["code_key"]))
     )
-    found = F.filter(F.transform(promising, _attempt), lambda attempt: F.size(attempt["codes"]) > 0)
+    found = F.filter(F.transform(promising, _attempt), lambda attempt: F.size(attempt["products"]) > 0)
     texts = {"text": F.coalesce(unquoted, custom), "lowered": F.lower(custom)}
     return dropped.withColumns(texts).withColumn("best", F.array_min(found))
 
 
 def _attempt(rule: Column) -> Column:
     """What one rule's keys find. Attempts sort best first: own rules, then those that find names too."""
-    names = _values_under(F.col("text"), rule["name_key"])
-    return F.struct(
-        (~F.array_contains("own_rules", rule)).alias("is_foreign"),
-        (F.size(names) == 0).alias("lacks_names"),
-        rule.alias("rule"),
-        _values_under(F.col("text"), rule["code_key"]).alias("codes"),
-        names.alias("names"),
+    return evaluate_once(
+        _products_under(F.col("text"), rule["code_key"], rule["name_key"]),
+        lambda products: F.struct(
+            (~F.array_contains("own_rules", rule)).alias("is_foreign"),
+            (F.size(F.array_compact(products["name"])) == 0).alias("lacks_names"),
+            rule.alias("rule"),
+            products.alias("products"),
+        ),
     )
 
 
-def _values_under(text: Column, key: Column) -> Column:
-    """The complete values after the first ``"key":`` that has any, in broken JSON as well."""
-    pattern = F.concat(F.lit(r'(?i:"\Q'), key, F.lit(rf'\E")\s*+:\s*+(?!null)({_ARRAY_START}|{_SCALAR})'))
-    values = F.ltrim(F.get(F.regexp_extract_all(text, pattern), 0), F.lit("["))
-    return F.coalesce(parse_array(_in_brackets(values)), F.array())
+def _products_under(text: Column, code_key: Column, name_key: Column) -> Column:
+    """``(code, name)`` for all complete values under the two keys, in broken JSON as well.
+
+    The text is walked with a stack of its open objects. Each gathers its own codes and names, which are
+    paired by position when it closes or the text ends.
+    """
+    entry = F.concat(F.lit(r'(?i:"(?:\Q'), code_key, F.lit(r"\E|\Q"), name_key, F.lit(r'\E)")\s*+:\s*+(?!null)'))
+    pattern = F.concat(F.lit("("), entry, F.lit(f"(?:{_ARRAY_START}|{_SCALAR})|[{{}}])|{_OTHER_STRING}"))
+    no_values = F.struct(F.array(), F.array()).cast(_OBJECT)
+
+    def paired(values: Column) -> Column:
+        return F.slice(F.arrays_zip(values["codes"], values["names"]).cast(_PRODUCTS), 1, F.size(values["codes"]))
+
+    def step(state: Column, token: Column) -> Column:
+        own, outer, done = state["own"], state["outer"], state["done"]
+        gathered = F.struct(
+            F.concat(own["codes"], _values_of(token, code_key)), F.concat(own["names"], _values_of(token, name_key))
+        )
+        parent = F.when(F.size(outer) > 0, outer[0]).otherwise(no_values)
+        return (
+            F.when(token == "{", _walk_state(no_values, F.array_prepend(outer, own), done))
+            .when(token == "}", _walk_state(parent, F.slice(outer, 2, F.size(outer)), F.concat(done, paired(own))))
+            .otherwise(_walk_state(gathered, outer, done))
+        )
+
+    return F.aggregate(
+        F.array_remove(F.regexp_extract_all(text, pattern), ""),
+        _walk_state(no_values, F.array(), F.array()),
+        step,
+        lambda end: F.concat(end["done"], F.flatten(F.transform(F.array_prepend(end["outer"], end["own"]), paired))),
+    )
+
+
+def _walk_state(own: Column, outer: Column, done: Column) -> Column:
+    return F.struct(own, outer, done).cast(f"struct<own: {_OBJECT}, outer: array<{_OBJECT}>, done: {_PRODUCTS}>")
+
+
+def _values_of(entry: Column, key: Column) -> Column:
+    """The values of a ``"key": ...`` entry; none if it has another key."""
+    values = parse_array(_in_brackets(F.ltrim(F.substr(entry, F.length(key) + 3), F.lit(":[ \t\r\n"))))
+    has_key = F.lower(entry).startswith(F.concat(F.lit('"'), F.lower(key), F.lit('"')))
+    return F.coalesce(F.when(has_key, values), F.array())
 
 
 def _products(attempted: DataFrame) -> DataFrame:
-    """One row per code of the ``best`` attempt, with the ``name`` at the same position."""
+    """One row per product of the ``best`` attempt."""
     code = F.col("product.code")
-    pairs = F.arrays_zip(F.col("best.codes").alias("code"), F.col("best.names").alias("name"))
     url_end = last_path_segment(F.regexp_replace(code, r"(?s)/*(?:[?#].*)?\z", ""))
     return (
-        attempted.select("*", F.posexplode(pairs).alias("offset", "product"))
+        attempted.select("*", F.posexplode("best.products").alias("offset", "product"))
         .select(
             *_LOG_COLUMNS,
             "best.rule.log_format",

@@ -36,6 +36,20 @@ def test_each_kind_of_damage_is_recovered_and_named(spark):
     )
 
 
+def test_every_code_is_recovered_with_the_name_of_its_own_object(spark):
+    x, y = ({"productCode": code, "productName": code.upper()} for code in "xy")
+    cases = [
+        ({"items": [x, y]}, [("x", "X"), ("y", "Y")]),
+        ([{"productCode": "x"}, y], [("x", None), ("y", "Y")]),
+        ([{"productName": "X"}, {"productCode": "y"}], [("y", None)]),
+        ([{"productName": "X", "note": "} {", "size": {"cm": 1}, "productCode": "x"}], [("x", "X")]),
+        (json.dumps([x, y])[:-4], [("x", "X"), ("y", None)]),
+    ]
+    found = salvage(spark, [log("1", "cart", payload, maid=str(number)) for number, (payload, _) in enumerate(cases)])
+    expected = [(str(number), *product) for number, (_, products) in enumerate(cases) for product in products]
+    assert_same_rows(found.select("maid", "productCode", "productName"), expected)
+
+
 def test_rows_that_load_or_hold_nothing_are_left_out(spark):
     payloads = [{"rb:itemId": "a", "rb:itemName": "x"}, {"rb:itemId": None, "rb:itemName": "x"}, {}, "", None, "a=b:c"]
     logs = [log("1", "view", payload) for payload in payloads] + [log("9", "view", '{"rb:itemId": "a", "rb')]
