@@ -6,7 +6,7 @@ so neither the vocabulary nor the number of labels has to fit into one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import not_null
@@ -30,59 +30,53 @@ def predict_top_categories(categories: DataFrame) -> DataFrame:
     labelled items back as 'test'; the model learns from the 'train' items only. An item that shares
     no token with them gets their commonest label.
     """
-    items = materialize(_items(categories), "items")
-    training = items.where(F.col("item_role") == "train").select(F.col("known_cat1").alias("label"), "tokens")
+    filings = categories.where(not_null(*ITEM_KEY))
+    items, tokens = materialize(_items(filings), "items"), materialize(_tokens(filings), "tokens")
+    training = items.where(F.col("item_role") == "train").select(*ITEM_KEY, F.col("known_cat1").alias("label"))
     commonest = training.select(F.mode("label", deterministic=True)).scalar()
     predicted = F.coalesce("label", commonest).alias("predicted_cat1")
-    labelled = items.join(most_likely_labels(items, fit_naive_bayes(training)), "id", "left")
+    labelled = items.join(most_likely_labels(tokens, fit_naive_bayes(training, tokens)), list(ITEM_KEY), "left")
     return labelled.select(*ITEM_KEY, "known_cat1", "item_role", predicted)
 
 
-def fit_naive_bayes(examples: DataFrame) -> DataFrame:
-    """From ``(label, tokens)``: what each ``token`` adds to the log score of a ``label``, and its ``log_prior``."""
-    counts = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
-    labels = examples.groupBy("label").agg(
-        F.log(F.count("*")).alias("log_prior"), F.sum(F.size("tokens")).alias("label_tokens")
-    )
+def fit_naive_bayes(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """From labelled items: what each ``token`` adds to the log score of a ``label``, and its ``log_prior``."""
+    counts = materialize(spread_join(tokens, examples, ITEM_KEY).groupBy("token", "label").count(), "counts")
+    priors = examples.groupBy("label").agg(F.log(F.count("*")).alias("log_prior"))
+    labels = counts.groupBy("label").agg(F.sum("count").alias("label_tokens")).join(priors, "label")
     in_label = F.col("count") / F.col("label_tokens")
-    overall = F.sum("count").over(Window.partitionBy("token")) / labels.select(F.sum("label_tokens")).scalar()
+    overall = F.sum("count").over(Window.partitionBy("token")) / counts.select(F.sum("count")).scalar()
     gain = F.log1p((1 - SMOOTHING) * in_label / (SMOOTHING * overall))
     weights = spread_join(counts, labels, ["label"], ways=SUMMARY_WAYS)
     return materialize(weights.select("token", "label", "log_prior", gain.alias("gain")), "model")
 
 
-def most_likely_labels(items: DataFrame, model: DataFrame) -> DataFrame:
-    """The best ``label`` for each ``id``, among the labels that were seen with any of its ``tokens``."""
+def most_likely_labels(tokens: DataFrame, model: DataFrame) -> DataFrame:
+    """The best ``label`` for each item, among the labels that were seen with any of its ``tokens``."""
     # Rounded, so that the order in which gains are added cannot break a tie.
     score = F.round(F.col("log_prior") + F.sum("gain"), 9)
     scores = (
-        lookup_join(items.select("id", F.explode("tokens").alias("token")), model, ["token"])
-        .groupBy("id", "label", "log_prior")
+        lookup_join(tokens, model, ["token"])
+        .groupBy(*ITEM_KEY, "label", "log_prior")
         .agg(score.alias("score"))
     )
-    return first_per_group(scores, ["id"], [F.desc("score"), "label"]).select("id", "label")
+    return first_per_group(scores, ITEM_KEY, [F.desc("score"), "label"]).select(*ITEM_KEY, "label")
 
 
-def _items(categories: DataFrame) -> DataFrame:
-    """One row per item. Its tokens come from one filing, a named one if there is any."""
+def _items(filings: DataFrame) -> DataFrame:
+    """One row per item, with its label and its role."""
     known = F.when(F.min("intg_cat1") == F.max("intg_cat1"), F.min("intg_cat1"))
     role = (
         F.when(F.col("known_cat1").isNull(), "unlabelled")
         .when(F.pmod(F.xxhash64(*ITEM_KEY), F.lit(100)) < TEST_PERCENT, "test")
         .otherwise("train")
     )
-    return (
-        categories.where(not_null(*ITEM_KEY))
-        .groupBy(*ITEM_KEY)
-        .agg(known.alias("known_cat1"), F.max(F.struct("item_name", *SHOP_PATH)).alias("filing"))
-        .withColumns({"item_role": role, "tokens": _tokens(F.col("filing")), "id": F.monotonically_increasing_id()})
-        .drop("filing")
-    )
+    return filings.groupBy(*ITEM_KEY).agg(known.alias("known_cat1")).withColumn("item_role", role)
 
 
-def _tokens(filing: Column) -> Column:
-    """Hashes of the words of the name, of the shop, and of each step down the shop's own path."""
-    path = [filing[level] for level in SHOP_PATH]
-    steps = (F.xxhash64("shopping_id", *path[:depth]) for depth in range(len(path) + 1))
-    words = F.transform(name_words(filing["item_name"]), lambda word: F.xxhash64(F.lit("word"), word))
-    return F.array_union(F.array(*steps), F.coalesce(words, F.array()))
+def _tokens(filings: DataFrame) -> DataFrame:
+    """An item's distinct tokens from all its filings: words of its names, its shop and each step down its paths."""
+    steps = (F.xxhash64("shopping_id", *SHOP_PATH[:depth]) for depth in range(len(SHOP_PATH) + 1))
+    words = F.transform(name_words(F.col("item_name")), lambda word: F.xxhash64(F.lit("word"), word))
+    token = F.explode(F.concat(F.array(*steps), F.coalesce(words, F.array())))
+    return filings.select(*ITEM_KEY, token.alias("token")).distinct()

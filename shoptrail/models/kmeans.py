@@ -7,6 +7,8 @@ tries on a small summary, and Lloyd's iterations then run on Spark over all poin
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ TOLERANCE = 1e-3
 
 _TRIES = 32
 
+log = logging.getLogger(__name__)
+
 
 def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int = 0) -> np.ndarray:
     """The best of several k-means++ runs on a small weighted summary; fewer than ``k`` if it has fewer points."""
@@ -44,9 +48,10 @@ def refine_centres(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray
         if len(moved) < k and furthest["distance"] > 1e-24:
             centres = np.vstack([moved, furthest["point"]])
         elif moved.shape == centres.shape and np.abs(moved - centres).max() <= TOLERANCE:
-            break
+            return centres
         else:
             centres = moved
+    log.warning("k-means has not converged after %d iterations; its last centres are used", MAX_ITERATIONS)
     return centres
 
 

@@ -1,76 +1,100 @@
 """Item similarity learned from behaviour alone.
 
-Like words in a sentence, items are alike if users meet them close to each other. The model is the
-matrix of such co-occurrences, normalised so that best sellers are not similar to everything.
+Every user starts with a random direction. Items then take the direction of their users, and users that of
+their items, a few times over (iterated random projection; Chen et al., CIKM 2019). Items with the same
+audience, or with audiences of the same taste, end up pointing the same way. Every pair of a user and an
+item takes part, the work is linear in these pairs, and item codes play no role.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import not_null
-from shoptrail.functions.times import WEEK, period_of, stored_second
 from shoptrail.operators.history import is_type
-from shoptrail.operators.joins import join_shop_summary, lookup_join
-from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.schemas import ITEM_EVENT_TYPES, ITEM_KEY, JOURNEY_KEY, USER_KEY
 from shoptrail.sources.workspace import materialize
 
-# An item's context is this many items before and after it among those that a user discovered in one week.
-CONTEXT_ITEMS = 8
+DIMENSIONS = 32
+STEPS = 3
+
+# Directions are whole numbers of this length, so that sums do not depend on the order of the rows.
+_LENGTH = 1_000_000
 
 
-def similar_items(activity: DataFrame, count: int = 5, min_users: int = 3) -> DataFrame:
+def similar_items(
+    activity: DataFrame, count: int = 5, min_users: int = 3, orders: int = 8, reach: int = 16
+) -> DataFrame:
     """For each item with at least ``min_users`` users, the ``count`` most similar such items of its shop.
 
-    Items that never share a context have similarity 0; ties go to the smaller code.
+    ``similarity`` is the cosine of two directions; ties go to the smaller code. The search is approximate:
+    a shop's items are put into several ``orders`` in which similar directions lie close together, and
+    each is compared with at least ``reach`` items on either side.
     """
-    discoveries = (
-        activity.where(is_type(*ITEM_EVENT_TYPES) & not_null(*JOURNEY_KEY))
-        .groupBy(*JOURNEY_KEY)
-        .agg(F.min(stored_second(F.col("transaction_date"), F.col("transaction_time"))).alias("second"))
-    )
-    discoveries = materialize(discoveries, "discoveries")
-    items = discoveries.groupBy(*ITEM_KEY).count().where(F.col("count") >= min_users).drop("count")
-    weights = materialize(_context_weights(lookup_join(discoveries, items, ITEM_KEY, "left_semi")), "contexts")
-
-    totals = weights.groupBy(*ITEM_KEY).agg(F.sum("weight").cast("double").alias("total"))
-    other_totals = totals.toDF("shopping_id", "other_code", "other_total")
-    similarity = F.col("weight") / F.sqrt(F.col("total") * F.col("other_total"))
-    learned = lookup_join(lookup_join(weights, totals, ITEM_KEY), other_totals, ["shopping_id", "other_code"])
-
-    first_codes = top_per_group(items, ["shopping_id"], ["item_code"], count + 1)
-    unrelated = join_shop_summary(items, first_codes.select("shopping_id", F.col("item_code").alias("other_code")))
-    scored = (
-        learned.select(*ITEM_KEY, "other_code", similarity.alias("similarity"))
-        .unionByName(unrelated.withColumn("similarity", F.lit(0.0)))
+    items = item_directions(activity).where(F.col("links") >= min_users)
+    lined_up = rank_all(_with_sign_codes(items, orders), ["shopping_id", "order"], ["signs", "direction", "item_code"])
+    block = F.floor(F.col("place") / max(reach, count)).alias("block")
+    blocks = materialize(lined_up.select(*ITEM_KEY, "order", block, "direction"), "blocks")
+    others = blocks.withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
+    others = others.withColumnsRenamed({"item_code": "other_code", "direction": "other"})
+    cosine = F.round(F.expr(_sum_of(lambda axis: f"direction[{axis}] * other[{axis}]")) / _LENGTH**2, 4)
+    compared = (
+        blocks.join(others, ["shopping_id", "order", "block"])
         .where(F.col("item_code") != F.col("other_code"))
-        .groupBy(*ITEM_KEY, "other_code")
-        .agg(F.max("similarity").alias("similarity"))
+        .select(*ITEM_KEY, "order", "other_code", cosine.alias("similarity"))
     )
-    best = top_per_group(scored, ITEM_KEY, [F.desc("similarity"), "other_code"], count)
-    return best.select(*ITEM_KEY, "place", "other_code", "similarity")
+    best_first = [F.desc("similarity"), "other_code"]
+    shortlist = top_per_group(compared, [*ITEM_KEY, "order"], best_first, count).drop("order", "place").distinct()
+    return top_per_group(shortlist, ITEM_KEY, best_first, count).select(*ITEM_KEY, "place", "other_code", "similarity")
 
 
-def _context_weights(discoveries: DataFrame) -> DataFrame:
-    """The symmetric co-occurrence ``weight`` of item pairs. The work is linear in the discoveries.
+def item_directions(activity: DataFrame) -> DataFrame:
+    """The learned ``direction`` of every item, and its number of users as ``links``."""
+    pairs = activity.where(is_type(*ITEM_EVENT_TYPES) & not_null(*JOURNEY_KEY)).select(*JOURNEY_KEY).distinct()
+    pairs = materialize(pairs, "pairs")
+    random = _array_of(lambda axis: f"xxhash64({axis}, user_id) % {_LENGTH}")
+    users = pairs.groupBy(*USER_KEY).agg(F.count("*").alias("links")).withColumn("direction", random)
+    items = _pass_on(users, USER_KEY, pairs, ITEM_KEY)
+    for _ in range(STEPS - 1):
+        items = _pass_on(_pass_on(items, ITEM_KEY, pairs, USER_KEY), USER_KEY, pairs, ITEM_KEY)
+    return items
 
-    A week in which a user looked at very many items says little about any two, and weighs less.
-    """
-    week = Window.partitionBy(*USER_KEY, period_of(F.col("second"), WEEK))
-    in_order = week.orderBy("second", "item_code")
-    following = F.array(*(F.lead("item_code", step).over(in_order) for step in range(1, CONTEXT_ITEMS + 1)))
-    # Whole numbers, so that sums, and with them ties, do not depend on the order of the rows.
-    weight = F.ceil(1_000_000 / F.sqrt(F.count("*").over(week)))
-    both_ways = F.array(
-        F.struct("item_code", "other_code"),
-        F.struct(F.col("other_code").alias("item_code"), F.col("item_code").alias("other_code")),
-    )
-    return (
-        discoveries.select(*ITEM_KEY, following.alias("following"), weight.alias("weight"))
-        .withColumn("other_code", F.explode(F.array_compact("following")))
-        .select("shopping_id", F.inline(both_ways), "weight")
-        .groupBy(*ITEM_KEY, "other_code")
-        .agg(F.sum("weight").alias("weight"))
+
+def _pass_on(givers: DataFrame, giver_key: Sequence[str], pairs: DataFrame, taker_key: Sequence[str]) -> DataFrame:
+    """The mean direction of each taker's givers. A robot or a best seller says little, and weighs less."""
+    sums = _array_of(lambda axis: f"sum(bigint(direction[{axis}] / sqrt(links)))")
+    norm = F.expr(f"greatest(sqrt({_sum_of(lambda axis: f'pow(sums[{axis}], 2)')}), 1)")
+    direction = _array_of(lambda axis: f"bigint(sums[{axis}] / norm * {_LENGTH})")
+    takers = (
+        lookup_join(pairs, givers, giver_key)
+        .groupBy(*taker_key)
+        .agg(sums.alias("sums"), F.count("*").alias("givers"))
+        .withColumn("norm", norm)
+        .select(*taker_key, F.col("givers").alias("links"), direction.alias("direction"))
     )
+    return materialize(takers, "directions")
+
+
+def _with_sign_codes(items: DataFrame, orders: int) -> DataFrame:
+    """A copy of each item per ``order``, with the ``signs`` of its direction along that order's own axes."""
+
+    def sign(bit: int) -> str:
+        first, second = (f"direction[pmod(hash(`order`, {bit}, {side}), {DIMENSIONS})]" for side in (0, 1))
+        return f"if({first} > {second}, {1 << bit}L, 0)"
+
+    copies = items.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    return copies.withColumn("signs", F.expr(_sum_of(sign)))
+
+
+def _array_of(term: Callable[[int], str]) -> Column:
+    return F.expr(f"array({', '.join(map(term, range(DIMENSIONS)))})")
+
+
+def _sum_of(term: Callable[[int], str]) -> str:
+    """Written out rather than folded with a lambda, which would keep it out of generated code."""
+    return " + ".join(map(term, range(DIMENSIONS)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,7 @@ from shoptrail.sources.workspace import materialize
 # The features are strongly correlated; this keeps their weights sensible when buyers are few.
 REGULARISATION = 0.1
 
-# With nothing to learn from, the odds of buying are taken to be this times (1 + recent activity).
-_UNTRAINED_ODDS = 0.05
+log = logging.getLogger(__name__)
 
 
 def buying_propensity(activity: DataFrame, horizon: int = HELD_OUT_DAYS) -> DataFrame:
@@ -25,6 +27,8 @@ def buying_propensity(activity: DataFrame, horizon: int = HELD_OUT_DAYS) -> Data
 
     ``bought`` says what happened, for checking the model. The model itself sees none of these days:
     it learns from one horizon earlier, how behaviour up to then predicted the purchases after it.
+    A history of less than two horizons is split in half for that. Only if it does not hold both a buyer
+    and another user does everybody get the same probability, and a warning says so.
     """
     days = (
         with_age(activity.where(not_null("user_id")), horizon)
@@ -33,22 +37,29 @@ def buying_propensity(activity: DataFrame, horizon: int = HELD_OUT_DAYS) -> Data
         .groupBy(*USER_KEY, "age")
         .agg(*(count_type(log_type).alias(log_type) for log_type in EVENT_TYPES))
     )
-    age = F.col("age")
+    days, age = materialize(days, "days"), F.col("age")
+    lead = _training_horizon(days, horizon)
     users = days.groupBy(*USER_KEY).agg(
-        _snapshot(age - horizon, horizon).alias("earlier"), _snapshot(age, horizon).alias("current")
+        _snapshot(age - lead, horizon, lead).alias("earlier"), _snapshot(age, horizon, horizon).alias("current")
     )
     users = materialize(users.where("current.is_known"), "snapshots")
     log_odds = _fit_log_odds(users.where("earlier.is_known").select("earlier.*"), F.col("current.features"))
     return users.select(*USER_KEY, "current.bought", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def _snapshot(age: Column, horizon: int) -> Column:
+def _training_horizon(days: DataFrame, horizon: int) -> int:
+    """How many of the latest known days supply the training labels: at most half of those with activity."""
+    ages = days.where(F.col("age") > 0).select("age").distinct().orderBy("age").limit(2 * horizon).collect()
+    return ages[len(ages) // 2 - 1].age if ages else horizon
+
+
+def _snapshot(age: Column, half_life: int, horizon: int) -> Column:
     """Aggregate: a user's features from the days with positive ``age``, and whether they then bought."""
 
     def past_sum(value: Column) -> Column:
         return F.sum(F.when(age > 0, value).otherwise(0))
 
-    recent_activity = past_sum(F.pow(0.5, age / horizon))
+    recent_activity = past_sum(F.pow(0.5, age / half_life))
     days_since_last_visit = F.min(F.when(age > 0, age))
     features = (recent_activity, days_since_last_visit, past_sum(F.lit(1)), *map(past_sum, map(F.col, EVENT_TYPES)))
     return F.struct(
@@ -60,8 +71,10 @@ def _snapshot(age: Column, horizon: int) -> Column:
 
 def _fit_log_odds(examples: DataFrame, features: Column) -> Column:
     """Fit the regression to ``examples`` and return its linear term as an expression on ``features``."""
-    if examples.select("bought").distinct().count() < 2:
-        return F.log(F.lit(_UNTRAINED_ODDS)) + features[0]
+    buyers, others = examples.select(F.count_if("bought"), F.count_if(~F.col("bought"))).first()
+    if not buyers or not others:
+        log.warning("%d buyers and %d other users are nothing to learn from; all get one probability", buyers, others)
+        return F.lit(math.log((buyers + 1) / (others + 1)))
     label = F.col("bought").cast("double").alias("label")
     training = examples.select(array_to_vector("features").alias("features"), label)
     model = LogisticRegression(regParam=REGULARISATION).fit(training)

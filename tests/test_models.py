@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.definitions import sql_definition
 from shoptrail.models import queries
 from shoptrail.models.categories import predict_top_categories
-from shoptrail.models.neighbours import similar_items
+from shoptrail.models.neighbours import item_directions, similar_items
 from shoptrail.models.propensity import buying_propensity
 from shoptrail.models.recommend import best_unseen_items, fit_tastes, recommend_unseen
 from shoptrail.models.segments import segment_users
@@ -98,13 +98,21 @@ def test_buyers_outscore_other_users(spark, data_dir):
         assert np.mean([buyer > other for buyer, other in product(buyers, others)]) > 0.7
 
 
-def test_history_too_short_to_learn_from_ranks_by_recent_activity(spark):
+def test_history_of_25_days_trains_a_model(spark):
+    # The busier users never buy, so no fixed formula of activity would rank them lower.
+    rows = [event("buyer", "purchase", "a", f"2019-02-{day:02} 10:00:00") for day in (2, 5, 8, 11, 25)]
+    rows += [event(user, "view", "a", f"2019-02-{day:02} 10:00:00") for day in range(1, 12) for user in ("bo", "cy")]
+    result = buying_propensity(table(spark, "activity_history", rows))
+    chances = dict(result.select("user_id", "probability").collect())
+    assert chances["bo"] == chances["cy"] < 0.5 < chances["buyer"]
+
+
+def test_history_without_a_buyer_gives_one_probability_and_a_warning(spark, caplog):
     rows = [event("busy", "view", "a", f"2019-02-0{day} 10:00:00") for day in (1, 2, 3)]
     rows += [event("idle", "view", "a", "2019-02-01 10:00:00"), event("new", "view", "a", "2019-02-17 10:00:00")]
     result = buying_propensity(table(spark, "activity_history", rows))
-    chances = dict(result.select("user_id", "probability").collect())
-    assert chances.keys() == {"busy", "idle"}
-    assert 0 < chances["idle"] < chances["busy"] < 1
+    assert_same_rows(result.select("user_id", "probability"), [("busy", 0.25), ("idle", 0.25)])
+    assert "nothing to learn from" in caplog.text
 
 
 def squared_error(rows):
@@ -161,6 +169,36 @@ def test_neighbours_are_eligible_and_share_their_category(spark, data_dir):
     assert sum(map(len, shops.values())) < 200 or agreeing > 2 * by_chance
 
 
+def test_items_that_are_bought_together_score_alike(spark):
+    baskets = {"one": "abc", "other": "def"}
+    rows = [
+        event(user, "purchase", f"{number:02}-{basket}", "2019-02-01 10:00:00")
+        for basket, users in baskets.items()
+        for user, number in product(users, range(20))
+    ]
+    found = similar_items(table(spark, "activity_history", rows), count=19).collect()
+    assert len(found) == 40 * 19
+    assert all(row.similarity == 1 and row.item_code[2:] == row.other_code[2:] for row in found)
+
+
+def test_renaming_codes_changes_no_direction(spark, sample_dir):
+    activity = read_table(spark, sample_dir, "activity_history")
+    renamed = item_directions(activity.withColumn("item_code", F.reverse("item_code")))
+    assert_same_rows(renamed.withColumn("item_code", F.reverse("item_code")), item_directions(activity))
+
+
+def test_word_of_an_items_second_filing_decides_its_category(spark):
+    names = {"Home": ["mug"] * 20, "Pets": ["leash"] * 15}
+    known = [
+        filing("1", f"{name}{number}", item_name=name, intg_cat1=label)
+        for label in names
+        for number, name in enumerate(names[label])
+    ]
+    twice = [filing("2", "new", item_name=name) for name in ("zzz", "leash")]
+    result = predict_top_categories(table(spark, "item_categories", known + twice))
+    assert result.where("item_code = 'new'").first().predicted_cat1 == "Pets"
+
+
 def test_category_model_beats_the_commonest_label(spark, data_dir):
     result = queries.predict_integrated_category(spark, data_dir)
     assert_matches_sql(result.drop("item_role", "predicted_cat1"), sql_definition("known_top_categories"), data_dir)
