@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.extract import annotate_logs
 from shoptrail.operators.history import dated_rows, is_type
 from shoptrail.schemas import ITEM_KEY, VIEW
+from shoptrail.sources.workspace import materialize
 
 # 2**14 registers: at most 16 KB a sketch and a standard error of 0.8%.
 USER_SKETCH_BITS = 14
@@ -15,6 +16,8 @@ USER_SKETCH_BITS = 14
 # 64 sketches of 2**12 devices a site: a standard error of at most 0.2% of a pair's union.
 DEVICE_SHARDS = 64
 DEVICE_SKETCH_BITS = 12
+# The pairs of sites within a shard are spread over so many tasks.
+SITE_BLOCKS = 16
 
 
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
@@ -41,8 +44,8 @@ def audience_overlap(logs: DataFrame) -> DataFrame:
     """For each pair of sites, the estimated number of devices seen at either and at both.
 
     Devices are hashed into shards with a small theta sketch per site and shard. Shards are
-    disjoint, so their counts add up; they also spread a busy site over many tasks and give the
-    pairing of sites a join key.
+    disjoint, so their counts add up; they also spread a busy site over many tasks. Two sketches
+    meet only where both sites have devices, and each site's own total is estimated once.
     """
     sketches = (
         annotate_logs(logs)
@@ -50,23 +53,15 @@ def audience_overlap(logs: DataFrame) -> DataFrame:
         .groupBy("site_id", F.pmod(F.hash("maid"), F.lit(DEVICE_SHARDS)).alias("shard"))
         .agg(F.theta_sketch_agg("maid", DEVICE_SKETCH_BITS).alias("sketch"))
     )
-    # A site takes part in every shard, with a null sketch where it has no device.
-    shards = (
-        sketches.groupBy("site_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("shard", "sketch"))).alias("sketches"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(DEVICE_SHARDS - 1))))
-        .select("shard", "site_id", F.try_element_at("sketches", F.col("shard")))
-    )
-    in_a, in_b, in_both = (
-        F.coalesce(F.sum(F.theta_sketch_estimate(sketch)), F.lit(0))
-        for sketch in (F.col("a"), F.col("b"), F.theta_intersection("a", "b"))
-    )
+    sketches = materialize(sketches, "sketches")
+    totals = sketches.groupBy("site_id").agg(F.sum(F.theta_sketch_estimate("sketch")))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared")
+    apart = _site_pairs(totals).select("site_a", "site_b", (F.col("a") + F.col("b")).alias("apart"))
+    shared_devices = F.coalesce(F.sum("shared"), F.lit(0))
     return (
-        shards.toDF("shard", "site_a", "a")
-        .join(shards.toDF("shard", "site_b", "b"), "shard")
-        .where(F.col("site_a") < F.col("site_b"))
+        apart.unionByName(_site_pairs(sketches, "shard").select("site_a", "site_b", shared), allowMissingColumns=True)
         .groupBy("site_a", "site_b")
-        .agg((in_a + in_b - in_both).alias("either_devices"), in_both.alias("shared_devices"))
+        .agg((F.sum("apart") - shared_devices).alias("either_devices"), shared_devices.alias("shared_devices"))
     )
 
 
@@ -82,3 +77,10 @@ def popular_items(activity: DataFrame, one_in: int = 500) -> DataFrame:
         .withColumn("total_rows", views.select(F.count("*")).scalar())
         .where(F.col("view_rows") * one_in >= F.col("total_rows"))
     )
+
+
+def _site_pairs(values: DataFrame, *keys: str) -> DataFrame:
+    """From ``(site_id, *keys, value)``: the values ``a`` and ``b`` of each two sites with equal ``keys``."""
+    first = values.toDF("site_a", *keys, "a").withColumn("block", F.pmod(F.hash("site_a"), F.lit(SITE_BLOCKS)))
+    second = values.toDF("site_b", *keys, "b").withColumn("block", F.explode(F.lit(list(range(SITE_BLOCKS)))))
+    return first.join(second, [*keys, "block"]).where(F.col("site_a") < F.col("site_b"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identifiers import fingerprint
@@ -24,6 +24,8 @@ from shoptrail.sources.workspace import materialize
 MIN_BASKETS = 2
 # A basket with more items is a bulk order. Baskets are also paired in chunks of this many items.
 BULK_SIZE = 64
+# Rarely bought items are counted in lots that form about so many pairs each.
+PAIRS_PER_LOT = 200_000
 
 _BASKET_KEY = ("shopping_id", "basket")
 _PAIR_COLUMNS = (*ITEM_KEY, "other_code", "item_baskets", "other_baskets")
@@ -36,20 +38,25 @@ def bought_together(activity: DataFrame, count: int = 5, bulk_size: int = BULK_S
     Items that are in exactly the same bulk orders tie for any partner as far as these orders go.
     So only the first few of such a group, by code, are paired inside them. The others can only win
     through an ordinary basket, and the pairs found there get their bulk orders added by lookup.
+
+    The pairs of a best seller are summed up across many tasks. Those of any other item are formed,
+    counted and cut down to the best few within one task, so they are never shuffled.
     """
     all_lines = _basket_lines(activity)
-    lines = _repeat_lines(all_lines)
-    ordinary, bulk = lines.where(F.col("basket_size") <= bulk_size), lines.where(F.col("basket_size") > bulk_size)
-    leaders = _tie_leaders(bulk, count + 1)
-    partners = ordinary.unionByName(spread_join(bulk, leaders, ITEM_KEY, "left_semi"))
-    pairs = _pair_lines(lines, partners, bulk_size).groupBy(*_PAIR_COLUMNS).count()
-
-    skipped = spread_join(bulk, leaders, ITEM_KEY, "left_anti").withColumnsRenamed(_AS_OTHER)
-    probes = spread_join(pairs, skipped.select(*_BASKET_KEY, "other_code"), ["shopping_id", "other_code"])
-    looked_up = spread_join(probes, bulk, [*_BASKET_KEY, "item_code"], "left_semi").select(*_PAIR_COLUMNS, F.lit(1))
+    is_bulk, is_follower = F.col("basket_size") > bulk_size, F.col("is_follower")
+    lines = _mark_followers(_repeat_lines(all_lines), is_bulk, count + 1)
+    partners, is_best_seller = lines.where(~(is_bulk & is_follower)), F.col("item_baskets") > bulk_size
+    pairs = _pair_lines(lines.where(is_best_seller).drop("is_follower"), partners, bulk_size)
+    pairs = pairs.groupBy(*_PAIR_COLUMNS, "is_follower").count()
+    pairs = pairs.unionByName(_shortlisted_pairs(lines.where(~is_best_seller), partners, count, bulk_size))
+
+    skipped = lines.where(is_bulk & is_follower).select(*_BASKET_KEY, F.col("item_code").alias("other_code"))
+    probes = spread_join(pairs.where(is_follower), skipped, ["shopping_id", "other_code"])
+    looked_up = spread_join(probes, lines.where(is_bulk), [*_BASKET_KEY, "item_code"], "left_semi")
+    pairs = pairs.drop("is_follower").union(looked_up.select(*_PAIR_COLUMNS, F.lit(1)))
 
     together = F.col("baskets_together")
-    totals = pairs.union(looked_up).groupBy(*_PAIR_COLUMNS).agg(F.sum("count").alias("baskets_together"))
+    totals = pairs.groupBy(*_PAIR_COLUMNS).agg(F.sum("count").alias("baskets_together"))
     best = top_per_group(totals.where(together >= MIN_BASKETS), ITEM_KEY, [together.desc(), "other_code"], count)
     confidence = together / F.col("item_baskets")
     lift = confidence / (F.col("other_baskets") / F.col("shop_baskets"))
@@ -116,12 +123,49 @@ def _pair_lines(lines: DataFrame, partners: DataFrame, chunk_size: int) -> DataF
     return paired.where(F.col("item_code") != F.col("other_code"))
 
 
-def _tie_leaders(bulk: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` items of each group of items that are in exactly the same bulk orders."""
+def _shortlisted_pairs(lines: DataFrame, partners: DataFrame, count: int, chunk_size: int) -> DataFrame:
+    """Each item's pairs with its ``count`` best partners and with all followers, whose counts are not yet whole.
+
+    What is shuffled are lists: a basket's items of one lot, with a chunk of that basket's partners.
+    """
+    lots = partners.groupBy("shopping_id").agg(F.ceil(F.sum("basket_size") / PAIRS_PER_LOT).alias("lots"))
+    own = (
+        join_shop_summary(lines, lots)
+        .groupBy(*_BASKET_KEY, F.pmod(F.xxhash64("item_code"), "lots").alias("lot"))
+        .agg(F.collect_list(F.struct("item_code", "item_baskets")).alias("items"))
+    )
+    others = (
+        partners.withColumnsRenamed(_AS_OTHER)
+        .groupBy(*_BASKET_KEY, F.pmod(F.xxhash64("other_code"), F.ceil(F.col("basket_size") / chunk_size)))
+        .agg(F.collect_list(F.struct("other_code", "other_baskets", "is_follower")).alias("others"))
+    )
+    in_order = Window.partitionBy(*ITEM_KEY, "lot").orderBy(F.desc("count"), "other_code")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        spread_join(own, others.select(*_BASKET_KEY, "others"), _BASKET_KEY)
+        .repartition(tasks, "shopping_id", "lot")
+        .select("shopping_id", "lot", "others", F.inline("items"))
+        .select(*ITEM_KEY, "lot", "item_baskets", F.inline("others"))
+        .where(F.col("item_code") != F.col("other_code"))
+        .groupBy(*_PAIR_COLUMNS, "is_follower", "lot")
+        .count()
+        .withColumn("place", F.row_number().over(in_order))
+        .where((F.col("place") <= count) | F.col("is_follower"))
+        .drop("lot", "place")
+    )
+
+
+def _mark_followers(lines: DataFrame, is_bulk: Column, leaders: int) -> DataFrame:
+    """Add ``is_follower``: whether so many ``leaders`` with smaller codes are in exactly the item's bulk orders."""
+    bulk = lines.where(is_bulk)
+    if bulk.isEmpty():
+        return lines.withColumn("is_follower", F.lit(False))
     # A 128-bit signature of the set of orders, which does not depend on the order of the rows.
     halves = {f"orders_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)}
     signed = bulk.groupBy(*ITEM_KEY).agg(*(half.alias(name) for name, half in halves.items()))
-    return top_per_group(signed, ["shopping_id", *halves], ["item_code"], count).select(*ITEM_KEY)
+    leading = top_per_group(signed, ["shopping_id", *halves], ["item_code"], leaders)
+    followers = signed.join(leading, list(ITEM_KEY), "left_anti").select(*ITEM_KEY, F.lit(True).alias("is_follower"))
+    return materialize(spread_join(lines, followers, ITEM_KEY, "left").fillna(False, "is_follower"), "lines")
 
 
 def _pair_occurrences(lines: DataFrame, chunk_size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.tables import TABLE_SCHEMAS, table_from_rows, table_path
+from shoptrail.sources.tables import TABLE_SCHEMAS, read_folders, table_from_rows, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -97,6 +98,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_reads(module: str) -> Iterator[set[str]]:
+    """Gather the files that a module opens through ``read_folders`` during the block."""
+    files: set[str] = set()
+
+    def record(*arguments: Any) -> DataFrame:
+        rows = read_folders(*arguments)
+        files.update(rows.inputFiles())
+        return rows
+
+    with mock.patch(f"{module}.read_folders", record):
+        yield files
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> set[Path]:
     """The data files under a folder."""
     return set(Path(folder).rglob(f"part-*.{suffix}"))
