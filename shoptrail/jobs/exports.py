@@ -14,10 +14,10 @@ def snapshot_product_events(logs: DataFrame, rules: DataFrame, path: str, files:
     overwrite_parquet(build_product_events(logs, rules), path, files)
 
 
-def export_activity_csv(activity: DataFrame, path: str, files: int | None = 1) -> None:
+def export_activity_csv(activity: DataFrame, path: str, files: int | None = None) -> None:
     """Store the activity table as CSV with upper-case column names.
 
-    The default is the single file that spreadsheet and bulk-import tools expect. One task writes
-    it, so give a large table more ``files``, or ``None`` to write without a shuffle.
+    Each task writes a file of its own. ``files=1`` gives the single file that spreadsheet and
+    bulk-import tools expect.
     """
     overwrite_csv(activity.select(*ACTIVITY_COLUMNS).toDF(*TARGET_COLUMNS), path, files)

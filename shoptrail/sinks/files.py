@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.schemas import MONTH, SchemaError
 from shoptrail.sources import filesystem
 from shoptrail.sources.files import CSV_OPTIONS
+from shoptrail.sources.workspace import temporary_folder
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:
@@ -21,8 +22,20 @@ def overwrite_parquet(rows: DataFrame, path: str, files: int | None = None) -> N
 
 
 def overwrite_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace a folder's content by UTF-8 CSV with a header, in ``files`` files if given."""
-    _in_files(rows, files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Replace a folder's content by UTF-8 CSV with a header, in ``files`` files if given.
+
+    For a single file the rows are still encoded in parallel, without a shuffle. Only the copying of the
+    finished parts into that file is serial.
+    """
+    if files != 1:
+        _in_files(rows, files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return
+    spark = rows.sparkSession
+    with temporary_folder(spark, "csv-parts") as parts:
+        rows.write.mode("append").options(**{**CSV_OPTIONS, "header": "false"}).csv(parts)
+        overwrite_csv(rows.limit(0), path)
+        (export,) = _part_files(spark, path)
+        filesystem.concatenate(spark, _part_files(spark, parts), export, head=filesystem.read_text(spark, export))
 
 
 def overwrite_months(rows: DataFrame, path: str) -> None:
@@ -37,11 +50,6 @@ def overwrite_month(rows: DataFrame, path: str, month: int) -> None:
     overwrite_parquet(rows, f"{path}/{MONTH}={month}")
 
 
-def has_loose_files(spark: SparkSession, path: str) -> bool:
-    """Whether a table keeps data files directly in its own folder."""
-    return filesystem.count_matches(spark, f"{path}/*.parquet") > 0
-
-
 def require_layout(spark: SparkSession, path: str, partition_column: str | None) -> None:
     """Raise ``SchemaError`` if the table at ``path`` is filed in another way than by ``partition_column``.
 
@@ -51,10 +59,16 @@ def require_layout(spark: SparkSession, path: str, partition_column: str | None)
     if partition_column is None:
         if folders:
             raise SchemaError(f"{path} is filed in folders, so rows cannot be appended beside them")
-    elif has_loose_files(spark, path) or folders > filesystem.count_matches(spark, f"{path}/{partition_column}=*"):
+        return
+    own_folders = filesystem.count_matches(spark, f"{path}/{partition_column}=*")
+    if filesystem.has_data_files(spark, path) or folders > own_folders:
         raise SchemaError(f"{path} holds rows that are not filed by {partition_column}")
 
 
 def _in_files(rows: DataFrame, files: int | None) -> DataFrame:
     # A shuffle, not coalesce: coalesce would also shrink the stage that computes the rows.
     return rows if files is None else rows.repartition(files)
+
+
+def _part_files(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name.startswith("part-")]

@@ -1,11 +1,13 @@
 """Small file operations on whatever file system a path names (HDFS, object store or local).
 
-This is the only module that talks to Hadoop's ``FileSystem``. It handles configs, markers and
-folder listings; rows never pass through it.
+This is the only module that talks to Hadoop's ``FileSystem``. It handles configs, markers, folder
+listings and whole files; it never decodes a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder itself holds a file that Spark would read: one that starts with neither ``_`` nor ``.``."""
+    file_system, location = locate(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else ()
+    return any(status.isFile() and status.getPath().getName()[0] not in "_." for status in statuses)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     file_system, location = locate(spark, folder)
@@ -54,3 +63,20 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str, head: str = "") -> None:
+    """Write ``head`` and then the bytes of all ``sources`` to ``target``, through a buffer of fixed size."""
+    file_system, location = locate(spark, target)
+    output = file_system.create(location)
+    try:
+        output.write(head.encode("utf-8"))
+        for source in sources:
+            source_system, source_location = locate(spark, source)
+            stream = source_system.open(source_location)
+            try:
+                stream.transferTo(output)
+            finally:
+                stream.close()
+    finally:
+        output.close()

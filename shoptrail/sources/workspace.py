@@ -50,17 +50,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of the block, so that long-running jobs leave nothing behind."""
-    folder = new_folder(rows.sparkSession, label)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """``new_folder`` for the length of the block, so that long-running jobs leave nothing behind."""
+    folder = new_folder(spark, label)
     try:
-        yield store(rows, folder)
+        yield folder
     finally:
-        file_system, location = filesystem.locate(rows.sparkSession, folder)
+        file_system, location = filesystem.locate(spark, folder)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of the block."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield store(rows, folder)
+
+
 def store(rows: DataFrame, empty_folder: str) -> DataFrame:
     """Write ``rows`` into an empty folder and read them from there."""
     rows.write.mode("append").parquet(empty_folder)
