@@ -79,10 +79,9 @@ def start_device_sessions(logs: DataFrame, folder: str, interval: str | None = N
     def merge_batch(events: DataFrame, batch_id: int) -> None:
         measures = F.count("*").alias("log_rows"), F.bool_or("is_purchase").alias("has_purchase")
         with temporary_table(activity_spans(events, DEVICE_KEY, *measures), "spans") as spans:
-            first, last = F.col("first_second"), F.col("last_second")
+            first_days = Days.of(spans, period_of(F.col("first_second"), DAY))
             # A span is shorter than the gap, so it reaches at most two gaps beyond its start.
-            days = Days.of(spans, period_of(first, DAY)).widened(before=SESSION_GAP, after=2 * SESSION_GAP)
-            nearby = table.read(before_batch=batch_id).where(days.may_overlap(first, last))
+            nearby = table.read(batch_id, first_days.widened(before=SESSION_GAP, after=2 * SESSION_GAP))
             table.upsert(_session_changes(nearby.join(spans, list(DEVICE_KEY), "left_semi"), spans), batch_id)
 
     events = _device_events(logs).select(*DEVICE_KEY, "second", "is_purchase")
@@ -104,7 +103,8 @@ def _profiles_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "siteseq string, maid string, first_second long, last_second long, log_rows long, has_purchase boolean"
-    return KeyedTable(spark, f"{folder}/sessions", schema, (*DEVICE_KEY, "first_second", "last_second"))
+    span = ("first_second", "last_second")
+    return KeyedTable(spark, f"{folder}/sessions", schema, (*DEVICE_KEY, *span), span=span)
 
 
 def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:

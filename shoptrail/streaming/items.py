@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import DAY, HOUR, as_timestamp, period_of
 from shoptrail.operators.history import is_type, timed_rows
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, spread_join, thin_out
 from shoptrail.operators.pruning import Days
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import overlapping_slices
@@ -27,6 +27,8 @@ CONVERSION_WINDOW = HOUR
 TREND_WINDOW, TREND_STEP = DAY, 6 * HOUR
 TRENDING_ITEMS = 3
 
+_WINDOW_KEY = ("shopping_id", "window_start")
+
 
 def read_cart_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that ``start_cart_conversions`` has stored so far."""
@@ -61,16 +63,23 @@ def read_trending_items(spark: SparkSession, folder: str) -> DataFrame:
 def start_trending_items(activity: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each shop's three most viewed items for 24-hour windows that start every six hours.
 
-    A batch ranks anew only the windows that overlap the days of its views.
+    Views are kept as counts per item and six hours. A batch renews only the counts that its views
+    belong to, and ranks only those windows of those shops anew, from the counts.
     """
-    table = _ranking_table(activity.sparkSession, folder)
+    spark = activity.sparkSession
+    counts, ranking = _view_counts_table(spark, folder), _ranking_table(spark, folder)
+    step = (period_of(F.col("second"), TREND_STEP) * TREND_STEP).alias("step")
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_table(batch.distinct(), "views") as views:
             days, history = _remember(views, f"{folder}/views")
-        start_days = days.widened(before=TREND_WINDOW, after=0)
-        covered_days = start_days.widened(before=0, after=TREND_WINDOW)
-        table.upsert(_rankings(history.read(covered_days), start_days), batch_id)
+            touched = views.select(*ITEM_KEY, step)
+            stored = thin_out(history.read(days).select(*ITEM_KEY, step), touched, touched.columns)
+            counts.upsert(stored.groupBy(*touched.columns).agg(F.count("*").alias("views")), batch_id)
+
+            nearby = counts.read(batch_id + 1, days.widened(before=TREND_WINDOW, after=TREND_WINDOW))
+            windows = _in_windows(touched).select(*_WINDOW_KEY).distinct()
+            ranking.upsert(_rankings(spread_join(_in_windows(nearby), windows, _WINDOW_KEY, "left_semi")), batch_id)
 
     views = timed_rows(activity.where(is_type(VIEW)), "item_code").select(*JOURNEY_KEY, "second", _day())
     return start_batches(views, rank_batch, f"{folder}/checkpoint", interval)
@@ -115,21 +124,20 @@ def _conversions(events: DataFrame) -> DataFrame:
 
 def _ranking_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "shopping_id string, window_start timestamp_ntz, place int, item_code string, views long"
-    return KeyedTable(spark, f"{folder}/ranking", schema, ("shopping_id", "window_start", "place"))
+    return KeyedTable(spark, f"{folder}/ranking", schema, (*_WINDOW_KEY, "place"))
 
 
-def _rankings(views: DataFrame, start_days: Days) -> DataFrame:
-    """The top items of the windows that start on ``start_days``.
+def _view_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "shopping_id string, item_code string, step long, views long"
+    return KeyedTable(spark, f"{folder}/counts", schema, (*ITEM_KEY, "step"), span=("step", "step"))
 
-    Views are counted per six-hour step first, and only the counts are copied to their four windows.
-    """
-    step, start = F.col("step"), F.col("first_step") * TREND_STEP
-    counts = (
-        views.groupBy(*ITEM_KEY, period_of(F.col("second"), TREND_STEP).alias("step"))
-        .count()
-        .withColumn("first_step", F.explode(F.sequence(step - (TREND_WINDOW // TREND_STEP - 1), step)))
-        .where(start_days.hold(period_of(start, DAY)))
-        .groupBy(*ITEM_KEY, as_timestamp(start).alias("window_start"))
-        .agg(F.sum("count").alias("views"))
-    )
-    return top_per_group(counts, ["shopping_id", "window_start"], [F.desc("views"), "item_code"], TRENDING_ITEMS)
+
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every window that holds its ``step``, with that ``window_start``."""
+    starts = (as_timestamp(F.col("step") - earlier) for earlier in range(0, TREND_WINDOW, TREND_STEP))
+    return rows.withColumn("window_start", F.explode(F.array(*starts)))
+
+
+def _rankings(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*ITEM_KEY, "window_start").agg(F.sum("views").alias("views"))
+    return top_per_group(totals, _WINDOW_KEY, [F.desc("views"), "item_code"], TRENDING_ITEMS)

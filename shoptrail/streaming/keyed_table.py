@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.times import DAY, period_of
+from shoptrail.operators.pruning import ANY_DAY, Days
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sinks.files import overwrite_parquet
 from shoptrail.sources import filesystem
@@ -17,6 +19,7 @@ from shoptrail.sources.tables import read_folders
 DELETED = "is_deleted"
 
 _CHANGES, _SNAPSHOT, _MARKERS = "{:012d}-changes", "{:012d}-snapshot", "_committed"
+_PERIODS, _DAYS_PER_PERIOD = "periods", 10
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,9 @@ class KeyedTable:
     take each key's newest row from the marked folders. A repeated batch overwrites its own folder,
     which makes updates exactly-once. Every ``snapshot_every``-th batch writes the whole table
     instead; folders before a snapshot are no longer read and can be expired.
+
+    ``span`` names two key columns with the first and last second of a row. Snapshots are then filed
+    by the periods of ten days that these fall into, and a reader of some days opens no other folder.
     """
 
     spark: SparkSession
@@ -34,36 +40,58 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 50
+    span: tuple[str, str] | None = None
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or those from before a batch. Filters on key columns reach the files."""
+    def read(self, before_batch: int | None = None, days: Days = ANY_DAY) -> DataFrame:
+        """The current rows, or those from before a batch: at least all whose span touches ``days``."""
         if before_batch is None:
             markers = filesystem.list_names(self.spark, f"{self.path}/{_MARKERS}")
             before_batch = int(markers[-1].partition("-")[0]) + 1 if markers else 0
-        return self._resolve(self._stored_rows(before_batch)).drop(DELETED, "batch_id")
+        return self._resolve(self._stored_rows(before_batch, days)).drop(DELETED, "batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. A row whose optional ``is_deleted`` is true removes its key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         rows, name = changes.withColumn("batch_id", F.lit(batch_id).cast("long")), _CHANGES.format(batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            rows, name = self._resolve(self._stored_rows(batch_id).unionByName(rows)), _SNAPSHOT.format(batch_id)
-        overwrite_parquet(rows, f"{self.path}/{name}")
+        if (batch_id + 1) % self.snapshot_every:
+            overwrite_parquet(rows, f"{self.path}/{name}")
+        else:
+            name = _SNAPSHOT.format(batch_id)
+            self._write_snapshot(self._resolve(self._stored_rows(batch_id, ANY_DAY).unionByName(rows)), name)
         filesystem.write_text(self.spark, f"{self.path}/{_MARKERS}/{name}")
 
-    def _stored_rows(self, before_batch: int) -> DataFrame:
+    def _write_snapshot(self, rows: DataFrame, name: str) -> None:
+        if self.span is None:
+            overwrite_parquet(rows, f"{self.path}/{name}")
+            return
+        periods = F.concat_ws("_", *(period_of(F.col(second), _DAYS_PER_PERIOD * DAY) for second in self.span))
+        filed = rows.withColumn(_PERIODS, periods).hint("rebalance", _PERIODS)
+        in_order = filed.sortWithinPartitions(_PERIODS, *self.span)
+        in_order.write.mode("overwrite").partitionBy(_PERIODS).parquet(f"{self.path}/{name}")
+
+    def _stored_rows(self, before_batch: int, days: Days) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {DELETED} boolean, batch_id long")
-        folders = [f"{self.path}/{name}" for name in self._back_to_snapshot(before_batch)]
-        return read_folders(self.spark, folders, schema)
+        folders = [f"{self.path}/{name}" for name in self._back_to_snapshot(before_batch, days)]
+        rows = read_folders(self.spark, folders, schema)
+        return rows if self.span is None else rows.where(days.may_overlap(*map(F.col, self.span)))
 
-    def _back_to_snapshot(self, before_batch: int) -> Iterator[str]:
-        """Spark numbers batches without gaps, so no folder has to be listed."""
+    def _back_to_snapshot(self, before_batch: int, days: Days) -> Iterator[str]:
+        """Spark numbers batches without gaps, so their folders do not have to be listed."""
         for batch_id in reversed(range(before_batch)):
             if filesystem.exists(self.spark, f"{self.path}/{_MARKERS}/{_SNAPSHOT.format(batch_id)}"):
-                yield _SNAPSHOT.format(batch_id)
+                yield from self._snapshot_folders(_SNAPSHOT.format(batch_id), days)
                 return
             yield _CHANGES.format(batch_id)
 
+    def _snapshot_folders(self, snapshot: str, days: Days) -> Iterator[str]:
+        names = [name for name in filesystem.list_names(self.spark, f"{self.path}/{snapshot}") if "=" in name]
+        if not names:
+            yield snapshot
+        for name in names:
+            first, last = map(int, name.removeprefix(f"{_PERIODS}=").split("_"))
+            if days.listed is None or any(first <= day // _DAYS_PER_PERIOD <= last for day in days.listed):
+                yield f"{snapshot}/{name}"
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc("batch_id")]).where(~F.col(DELETED))
