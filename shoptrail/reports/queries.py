@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.reports import audience, baskets, identity, items, journeys, shops, users
+from shoptrail.reports import audience, baskets, identity, items, journeys, sales, shops, users
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import materialize
 
@@ -124,3 +124,13 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that draw a large share of all views."""
     return audience.popular_items(read_table(spark, data_dir, "activity_history"))
+
+
+def daily_shop_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per site, day and payment method, from the prices in purchase payloads."""
+    return sales.daily_revenue(read_table(spark, data_dir, "shop_logs"))
+
+
+def search_keyword_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is searched for at each site, and how often a view, a cart or a purchase follows."""
+    return sales.keyword_outcomes(read_table(spark, data_dir, "shop_logs"))
