@@ -6,13 +6,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.config import ConfigError, LoadConfig, read_config
-from shoptrail.jobs import exports, load, maintenance, monthly
+from shoptrail.jobs import exports, load, maintenance, monthly, star
 from shoptrail.operators.differences import row_differences
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.rules import listed_sites
@@ -42,7 +43,8 @@ _OPTIONS = {
     "--config": {"help": "JSON config; default: the *config.json shipped with spark-submit --files"},
     "--month": {"type": int, "help": "month folder such as 201906; default: the config's"},
     "month": {"type": int, "help": "month folder such as 201906"},
-    "months": {"type": int, "nargs": "*", "help": "month folders; default: all"},
+    "months": {"type": int, "nargs": "*", "help": "month folders; default: the config's, or all"},
+    "cutoff": {"type": date.fromisoformat, "help": "first day to keep, such as 2019-04-01"},
     "--files": {"type": int, "help": "number of files to write"},
     "--interval": {"help": "keep running with this trigger, such as '5 minutes'; default: stop when caught up"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
@@ -93,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("compact", _compact, "source", "target", "--files")
     add("upsert-categories", _upsert_categories, "table", "edits")
     add("refile", _refile, "table", "--config")
+    add("expire", _expire, "table", "totals", "cutoff")
+    add("load-star", _load_star, "source", "folder")
     add("compare", _compare, "expected", "actual", "--output")
     add("query", _query, "query", "data_dir", "--output")
     return parser
@@ -159,9 +163,9 @@ def _snapshot_products(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _export_csv(spark: SparkSession, arguments: Arguments) -> None:
-    """Export an activity table as CSV, in one file unless told otherwise."""
+    """Export an activity table as CSV; --files 1 joins the parts into one file."""
     rows = read_checked(spark, arguments.source, ACTIVITY_SCHEMA)
-    exports.export_activity_csv(rows, arguments.target, arguments.files or 1)
+    exports.export_activity_csv(rows, arguments.target, arguments.files)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -179,6 +183,16 @@ def _refile(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.refile_stored_activity(arguments.table, load.configured_categories(spark, _config(spark, arguments)))
 
 
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the activity rows before a day by daily totals that name no user."""
+    maintenance.expire_activity(spark, arguments.table, arguments.totals, arguments.cutoff)
+
+
+def _load_star(spark: SparkSession, arguments: Arguments) -> None:
+    """Add activity rows to a star of facts, users and filings."""
+    star.append_to_star(read_checked(spark, arguments.source, ACTIVITY_SCHEMA), arguments.folder)
+
+
 def _compare(spark: SparkSession, arguments: Arguments) -> None:
     """List the rows that only one of two stored tables has."""
     differences = row_differences(spark.read.parquet(arguments.expected), spark.read.parquet(arguments.actual))

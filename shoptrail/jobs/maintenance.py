@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoptrail.functions.times import valid_date
 from shoptrail.operators.categories import apply_edits, refile_activity
 from shoptrail.schemas import ACTIVITY_SCHEMA, CATEGORY_SCHEMA
+from shoptrail.sinks.files import require_layout
 from shoptrail.sinks.rewrite import open_for_rewrite, rewrite_parquet
+from shoptrail.sources import filesystem
+from shoptrail.sources.tables import read_folders
+
+_TOTALS_KEY = ("shopping_id", "transaction_date", "log_type", "item_code")
 
 
 def upsert_categories(path: str, edits: DataFrame) -> None:
@@ -17,17 +28,56 @@ def upsert_categories(path: str, edits: DataFrame) -> None:
 
 
 def refile_stored_activity(path: str, categories: DataFrame) -> None:
-    """Rewrite the activity table at ``path`` under today's ``categories``, without repeats."""
-    stored = open_for_rewrite(categories.sparkSession, path, ACTIVITY_SCHEMA)
-    rewrite_parquet(refile_activity(stored, categories), path, stored.columns)
+    """Rewrite the activity table at ``path`` under today's ``categories``, without repeats, folder by folder."""
+    for part in _parts(categories.sparkSession, path):
+        stored = open_for_rewrite(categories.sparkSession, path + part, ACTIVITY_SCHEMA)
+        rewrite_parquet(refile_activity(stored, categories), path + part, stored.columns)
 
 
 def compact_activity(spark: SparkSession, source: str, target: str, files: int | None = None) -> DataFrame:
     """Write the distinct rows of the activity table ``source`` over ``target``, which may be the same.
 
     Without ``files``, adaptive execution sizes the files. Returns the kept rows with the number
-    of ``copies`` that each had.
+    of ``copies`` that each had. A table that is filed in folders is compacted folder by folder.
+    """
+    kept = []
+    for part in _parts(spark, source):
+        if part:
+            require_layout(spark, target, part[1:].partition("=")[0])
+        stored = open_for_rewrite(spark, source + part, ACTIVITY_SCHEMA)
+        counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
+        kept.append(rewrite_parquet(counted, target + part, stored.columns, files))
+    return reduce(DataFrame.unionByName, kept)
+
+
+def expire_activity(spark: SparkSession, path: str, totals_path: str, cutoff: date) -> None:
+    """Remove the activity rows dated before ``cutoff``, and add their daily totals per item to ``totals_path``.
+
+    The totals name no user. Rows without a valid date stay. A run that stopped is finished by the next
+    one, and nothing is counted twice. Rows that arrive for an expired day get totals of their own.
     """
-    stored = open_for_rewrite(spark, source, ACTIVITY_SCHEMA)
-    counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
-    return rewrite_parquet(counted, target, stored.columns, files)
+    stored = open_for_rewrite(spark, path, ACTIVITY_SCHEMA)
+    is_expired = F.coalesce(valid_date(F.col("transaction_date")) < cutoff, F.lit(False))
+    if stored.where(is_expired).isEmpty():
+        return
+    totals = (
+        stored.where(is_expired)
+        .select(*_TOTALS_KEY, "user_id", "transaction_time")
+        .distinct()
+        .groupBy(*_TOTALS_KEY)
+        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+    )
+    new_totals = {f"{totals_path}/run=r{uuid.uuid4().hex}": totals}
+    rewrite_parquet(stored.where(~is_expired), path, stored.columns, by_products=new_totals)
+
+
+def read_expired_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The distinct ``events`` and ``users`` per shop, day, event type and item that ``expire_activity`` removed."""
+    schema = StructType.fromDDL(f"{' string, '.join(_TOTALS_KEY)} string, events long, users long")
+    folders = [totals_path] if filesystem.exists(spark, totals_path) else []
+    return read_folders(spark, folders, schema).select(*schema.names)
+
+
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """What to add to ``path`` to reach each ``column=value`` folder of a table, or its plain files."""
+    return [f"/{name}" for name in filesystem.list_names(spark, path) if "=" in name and name[0] != "."] or [""]

@@ -6,12 +6,16 @@ the job stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.config import read_document, site_lists_of, write_document
-from shoptrail.jobs import exports, load, maintenance
+from shoptrail.functions.times import valid_date
+from shoptrail.jobs import exports, load, maintenance, star
 from shoptrail.jobs.trial import DEFAULT_MONTH, data_folder_config, read_site_lists, run_trial_load
 from shoptrail.operators.categories import apply_edits
 from shoptrail.operators.differences import row_differences
@@ -25,6 +29,8 @@ from shoptrail.sources.jdbc import embedded_table, read_activity_table
 from shoptrail.sources.tables import read_table, table_path
 from shoptrail.sources.workspace import materialize, new_folder
 
+_MARCH, _APRIL = date(2019, 3, 1), date(2019, 4, 1)
+
 
 def shop_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all logs into an empty Parquet folder and return the activity rows that it then holds."""
@@ -106,6 +112,27 @@ def compare_activity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_differences(expected, categorise(events, edited))
 
 
+def expire_old_activity(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (_MARCH, _APRIL, _APRIL)
+) -> DataFrame:
+    """Expire a copy of the activity table up to each cutoff; return the rows that stay and the totals."""
+    table, totals = _working_copy(spark, data_dir, "activity_history"), new_folder(spark, "totals")
+    for cutoff in cutoffs:
+        maintenance.expire_activity(spark, table, totals, cutoff)
+    detail = read_parquet(spark, table, ACTIVITY_SCHEMA).select(F.lit("detail").alias("store"), "*")
+    summed = maintenance.read_expired_totals(spark, totals).withColumn("store", F.lit("totals"))
+    return detail.unionByName(summed, allowMissingColumns=True)
+
+
+def activity_star_schema(spark: SparkSession, data_dir: str, second_run_from: date = _APRIL) -> DataFrame:
+    """Load the activity table into a star in two runs, and return its facts with their users and filings."""
+    folder, activity = new_folder(spark, "star"), read_table(spark, data_dir, "activity_history")
+    is_early = F.coalesce(valid_date(F.col("transaction_date")) < second_run_from, F.lit(False))
+    star.append_to_star(activity.where(is_early), folder)
+    star.append_to_star(activity.where(~is_early), folder)
+    return star.read_star(spark, folder)
+
+
 def _working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{new_folder(spark, 'copy')}/{name}"
     overwrite_parquet(read_table(spark, data_dir, name), path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,26 +29,40 @@ def open_for_rewrite(spark: SparkSession, path: str, schema: StructType) -> Data
     if pending:
         rewrite = json.loads(pending)
         log.warning("finishing the interrupted rewrite of %s from %s", path, rewrite["staged"])
-        _publish(spark.read.parquet(rewrite["staged"]).select(rewrite["columns"]), path, rewrite["files"])
+        _publish(spark, rewrite, path)
     table = spark.read.parquet(path)
     require_same_columns(table.schema, schema, path)
     return table
 
 
-def rewrite_parquet(rows: DataFrame, path: str, columns: Sequence[str], files: int | None = None) -> DataFrame:
-    """Make ``columns`` of ``rows`` the content of ``path``, and return the staged ``rows``."""
+def rewrite_parquet(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    files: int | None = None,
+    by_products: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Make ``columns`` of ``rows`` the content of ``path``, and return the staged ``rows``.
+
+    ``by_products`` are the contents of further, new folders, which are written if and only if the table is.
+    """
     spark = rows.sparkSession
     with folder_kept_on_failure(spark, "rewrite") as folder:
-        staged = store(rows, folder)
-        note = {"staged": folder, "columns": list(columns), "files": files}
-        filesystem.write_text(spark, _note_path(path), json.dumps(note))
-        _publish(staged.select(*columns), path, files)
+        rewrite = {"staged": f"{folder}/table", "columns": list(columns), "files": files, "by_products": {}}
+        staged = store(rows, rewrite["staged"])
+        for number, (target, product) in enumerate((by_products or {}).items()):
+            store(product, f"{folder}/{number}")
+            rewrite["by_products"][target] = f"{folder}/{number}"
+        filesystem.write_text(spark, _note_path(path), json.dumps(rewrite))
+        _publish(spark, rewrite, path)
     return staged
 
 
-def _publish(staged: DataFrame, path: str, files: int | None) -> None:
-    overwrite_parquet(staged, path, files)
-    filesystem.write_text(staged.sparkSession, _note_path(path), "")
+def _publish(spark: SparkSession, rewrite: dict, path: str) -> None:
+    for target, staged in rewrite.get("by_products", {}).items():
+        overwrite_parquet(spark.read.parquet(staged), target)
+    overwrite_parquet(spark.read.parquet(rewrite["staged"]).select(rewrite["columns"]), path, rewrite["files"])
+    filesystem.write_text(spark, _note_path(path), "")
 
 
 def _note_path(path: str) -> str:

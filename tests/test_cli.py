@@ -71,11 +71,18 @@ def test_double_load_is_compacted_refiled_and_exported(command, config, data, ro
     assert_same_rows(rows_in("target").select("ITEM_NAME"), [("Mug",)])
     command("upsert-categories", table_path(data, "item_categories"), table_path(data, "category_updates"))
     command("refile", target, *config)
-    command("export-csv", target, tmp_path / "export")
+    command("export-csv", target, tmp_path / "export", "--files", 1)
     (export,) = data_files(tmp_path / "export", "csv")
     assert export.read_text().splitlines()[1:] == ["ann,1,2019-06-01,10:00:00,view,,a,Cup,,,,,,,,"]
 
 
+def test_loaded_rows_enter_a_star_and_expire(command, config, rows_in, tmp_path):
+    command("load", *config)
+    command("load-star", tmp_path / "target", tmp_path / "star")
+    command("expire", tmp_path / "target", tmp_path / "totals", "2019-06-02")
+    assert [rows_in(name).count() for name in ("star/facts", "target", "totals")] == [1, 0, 1]
+
+
 def test_streams(spark, command, config, rows_in, tmp_path):
     command("stream-load", tmp_path / "checkpoint", "--files-per-batch", 1, *config)
     assert rows_in("target").count() == 1

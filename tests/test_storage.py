@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import exports, maintenance
+from shoptrail.jobs import exports, maintenance, star
 from shoptrail.operators.pruning import Days
 from shoptrail.operators.rules import read_listed_sites, read_rules
 from shoptrail.quality.logs import quarantine_logs
 from shoptrail.schemas import TARGET_COLUMNS, TARGET_SCHEMA, SchemaError
 from shoptrail.sinks import rewrite
-from shoptrail.sinks.files import append_parquet, overwrite_month, overwrite_months, overwrite_parquet
-from shoptrail.sinks.jdbc import append_jdbc
+from shoptrail.sinks.files import append_parquet, overwrite_csv, overwrite_month, overwrite_months, overwrite_parquet
+from shoptrail.sinks.jdbc import activity_options, append_jdbc
 from shoptrail.sinks.merge import DatedTable
-from shoptrail.sources import filesystem
+from shoptrail.sources import filesystem, jdbc
 from shoptrail.sources.files import read_csv
 from shoptrail.sources.jdbc import embedded_table, read_activity_table
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import materialize, shared_folder, temporary_table
 from tests.records import event, filing, log
-from tests.support import assert_same_rows, data_files, frame, table
+from tests.support import assert_same_rows, data_files, frame, recorded_reads, table
 
 TRICKY_TEXTS = [None, "", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#", "\t", "\n", "\r", "a\r\nb", "가🎁"]
 
@@ -39,7 +41,7 @@ def tricky_activity(spark):
 
 def test_csv_export_is_one_standard_file_that_reads_back_unchanged(spark, tricky_activity, tmp_path):
     exports.export_activity_csv(tricky_activity.limit(3), str(tmp_path), files=2)
-    exports.export_activity_csv(tricky_activity, str(tmp_path))
+    exports.export_activity_csv(tricky_activity, str(tmp_path), files=1)
     assert_same_rows(read_csv(spark, str(tmp_path), TARGET_SCHEMA), tricky_activity)
 
     (export,) = data_files(tmp_path, "csv")
@@ -49,12 +51,45 @@ def test_csv_export_is_one_standard_file_that_reads_back_unchanged(spark, tricky
     assert_same_rows(rows, tricky_activity.fillna(""))
 
 
+def test_csv_is_encoded_in_parallel_also_for_a_single_file(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4).withColumn("task", F.spark_partition_id())
+    overwrite_csv(rows, str(tmp_path))
+    assert len(data_files(tmp_path, "csv")) == 4
+    overwrite_csv(rows, str(tmp_path), files=1)
+    (export,) = data_files(tmp_path, "csv")
+    assert export.read_text().splitlines() == ["id,task", *(f"{number},{number // 10}" for number in range(40))]
+
+
 def test_database_returns_every_value_unchanged_and_in_parallel(spark, tricky_activity):
+    dates = F.lit([None, "", "soon", *(f"2019-06-{day:02}" for day in range(1, 31))])
+    dated = tricky_activity.withColumn("TRANSACTION_DATE", dates[F.pmod(F.hash("USER_ID", "INTG_CAT4"), F.lit(33))])
     database = embedded_table("activity")
-    append_jdbc(tricky_activity, database)
+    append_jdbc(dated, activity_options(database))
     read_back = read_activity_table(spark, database)
-    assert_same_rows(read_back, tricky_activity)
-    assert read_back.rdd.getNumPartitions() > 1
+    assert_same_rows(read_back, dated)
+    assert read_back.rdd.getNumPartitions() == jdbc.READ_TASKS
+    some_days = Days(frozenset([None, "2019-06-07"]))
+    assert_same_rows(read_activity_table(spark, database, some_days), dated.where(some_days.hold(dated[2])))
+
+
+def test_rows_are_computed_in_more_tasks_than_the_database_has_connections(spark):
+    database = {**embedded_table("numbers"), "numPartitions": 2}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "append")
+    append_jdbc(spark.range(100, numPartitions=13), database)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("append") for stage in tracker.getJobInfo(job).stageIds]
+    assert {tracker.getStageInfo(stage).numTasks for stage in stages} == {13, 2}
+
+
+def test_conditions_and_options_for_mysql():
+    options = {"url": "jdbc:mysql://db.example/shop", "dbtable": "activity", "batchsize": 500}
+    date = jdbc.quoted(options, "D")
+    assert jdbc.day_conditions(date, Days(frozenset([None, "2019-06-07"]))) == ["`D` IS NULL", "`D` LIKE '2019-06-07%'"]
+    ranges = ["`D` < 'a' OR `D` IS NULL", "`D` >= 'a' AND `D` < 'b'", "`D` >= 'b'"]
+    assert jdbc.range_conditions(date, ["a", "b"]) == ranges
+    added = {"numPartitions": 64, "createTableColumnTypes": "TRANSACTION_DATE VARCHAR(16)"}
+    assert activity_options(options) == options | added
 
 
 def test_filing_a_month_again_replaces_only_that_month(spark, tmp_path):
@@ -111,6 +146,41 @@ def test_new_dated_table_opens_only_the_folder_of_the_wanted_day(spark, tmp_path
     assert len({path.rpartition("/")[0] for path in first_day.inputFiles()}) == 1
 
 
+def test_merge_keeps_the_rows_of_files_without_a_suffix(spark, tmp_path):
+    pq.write_table(pa.table({"day": [1, 2]}), tmp_path / "000000_0")
+    new = frame(spark, "day long", [(2,), (3,)])
+    DatedTable(spark, str(tmp_path), new.schema, "day").append_missing(new)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(1,), (2,), (3,)])
+
+
+def test_merge_notices_plain_files_that_came_or_went_since_the_last_one(spark, tmp_path):
+    rows = frame(spark, "day long", [(1,), (2,), (3,)])
+    stored = DatedTable(spark, str(tmp_path), rows.schema, "day")
+    pq.write_table(pa.table({"day": [1]}), tmp_path / "first")
+    stored.append_missing(rows.where("day = 1"))
+    pq.write_table(pa.table({"day": [2]}), tmp_path / "second")
+    stored.append_missing(rows)
+    (tmp_path / "first").unlink()
+    stored.append_missing(rows)
+    assert_same_rows(stored.read(), rows)
+
+
+@pytest.mark.parametrize("is_plain", [False, True])
+def test_small_merge_opens_as_many_files_with_ten_times_the_history(spark, tmp_path, is_plain):
+    def files_opened(days):
+        history = spark.range(days * 100).selectExpr("if(id % 2 = 0, id div 100, NULL) AS day", "id AS value")
+        stored, batch = DatedTable(spark, f"{tmp_path}/{days}", history.schema, "day"), history.where("value < 2")
+        if is_plain:
+            append_parquet(history.repartition(days // 10), stored.path)
+        stored.append_missing(batch if is_plain else history)
+        with recorded_reads("shoptrail.sinks.merge") as files:
+            stored.append_missing(batch)
+        assert stored.read().count() == history.count()
+        return len(files)
+
+    assert files_opened(10) == files_opened(100) <= 3
+
+
 def test_tables_that_are_filed_differently_are_not_mixed(spark, tmp_path):
     rows, flat, monthly = frame(spark, "day long", [(1,)]), f"{tmp_path}/flat", f"{tmp_path}/monthly"
     append_parquet(rows, flat)
@@ -131,6 +201,15 @@ def test_one_month_folder_can_be_compacted_without_disturbing_its_table(spark, t
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("yyyymm"), [(201906,), (201907,), (201907,)])
 
 
+def test_table_in_folders_is_compacted_and_refiled_as_a_whole(spark, tmp_path):
+    rows = table(spark, "activity_history", [event("ann", "view", "a", "2019-06-01 10:00:00")] * 2)
+    for month in (201906, 201907):
+        overwrite_month(rows, str(tmp_path), month)
+    assert_same_rows(maintenance.compact_activity(spark, str(tmp_path), str(tmp_path)).select("copies"), [(2,)] * 2)
+    maintenance.refile_stored_activity(str(tmp_path), table(spark, "item_categories", [filing("1", "a", cat1="Home")]))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("yyyymm", "cat1"), [(201906, "Home"), (201907, "Home")])
+
+
 def test_compaction_in_place_is_idempotent_and_keeps_the_column_case(spark, tmp_path):
     path = f"{tmp_path}/activity"
     rows = [event(f"user{number}", "view", "a", "2019-02-01 10:00:00") for number in range(20)]
@@ -167,6 +246,40 @@ def test_upsert_that_dies_while_overwriting_loses_nothing(spark, tmp_path, monke
     assert_same_rows(spark.read.parquet(path).select("item_code", "item_name"), [("a", None), ("b", "new")])
 
 
+@pytest.mark.parametrize("dies_in", ["totals", "activity"])
+def test_expiry_that_dies_while_publishing_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, dies_in):
+    path, totals, cutoff = f"{tmp_path}/activity", f"{tmp_path}/totals", date(2019, 3, 1)
+    old = [event(user, "view", "a", "2019-02-28 10:00:00") for user in ("ann", "ann", "", None)]
+    kept = [event("bo", "view", "a", f"{day} 10:00:00") for day in ("2019-03-01", "2019-02-30")]
+    overwrite_parquet(table(spark, "activity_history", old + kept), path)
+
+    def die_after_writing(rows, target, files=None):
+        overwrite_parquet(rows, target, files)
+        if target.startswith(f"{tmp_path}/{dies_in}"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rewrite, "overwrite_parquet", die_after_writing)
+        maintenance.expire_activity(spark, path, totals, cutoff)
+    maintenance.expire_activity(spark, path, totals, cutoff)
+    assert_same_rows(spark.read.parquet(path), table(spark, "activity_history", kept))
+    assert_same_rows(maintenance.read_expired_totals(spark, totals), [("1", "2019-02-28", "view", "a", 3, 2)])
+
+
+def test_star_keeps_its_keys_across_loads_and_gives_back_every_row(spark, data_dir, tmp_path):
+    activity, folder = read_table(spark, data_dir, "activity_history"), str(tmp_path)
+    star.append_to_star(activity.where("log_type = 'cart'").toDF(*TARGET_COLUMNS), folder)
+    first = star.read_star(spark, folder).collect()
+    star.append_to_star(activity.where("log_type != 'cart'"), folder)
+    rows = star.read_star(spark, folder).collect()
+    assert_same_rows([row[2:] for row in rows], activity)
+    assert_same_rows([row for row in rows if row.log_type == "cart"], first)
+    for key, values in (("user_key", slice(2, 3)), ("filing_key", slice(7, None))):
+        assert all((row[key] is None) == (set(row[values]) == {None}) for row in rows)
+        keyed = {(row[key], (row.shopping_id, *row[values])) for row in rows if row[key] is not None}
+        assert len(keyed) == len(dict(keyed)) == len({member for _, member in keyed})
+
+
 def test_table_with_further_columns_is_not_rewritten(spark, tmp_path):
     path = f"{tmp_path}/activity"
     overwrite_parquet(table(spark, "activity_history", []).withColumn("yyyymm", F.lit(1)), path)
