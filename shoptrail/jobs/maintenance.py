@@ -14,7 +14,7 @@ from shoptrail.functions.times import valid_date
 from shoptrail.operators.categories import apply_edits, refile_activity
 from shoptrail.schemas import ACTIVITY_SCHEMA, CATEGORY_SCHEMA
 from shoptrail.sinks.files import require_layout
-from shoptrail.sinks.rewrite import open_for_rewrite, rewrite_parquet
+from shoptrail.sinks.rewrite import open_for_rewrite, rewritable_names, rewrite_parquet
 from shoptrail.sources import filesystem
 from shoptrail.sources.tables import read_folders
 
@@ -56,6 +56,11 @@ def expire_activity(spark: SparkSession, path: str, totals_path: str, cutoff: da
     The totals name no user. Rows without a valid date stay. A run that stopped is finished by the next
     one, and nothing is counted twice. Rows that arrive for an expired day get totals of their own.
     """
+    for part in _parts(spark, path):
+        _expire_folder(spark, path + part, totals_path, cutoff)
+
+
+def _expire_folder(spark: SparkSession, path: str, totals_path: str, cutoff: date) -> None:
     stored = open_for_rewrite(spark, path, ACTIVITY_SCHEMA)
     is_expired = F.coalesce(valid_date(F.col("transaction_date")) < cutoff, F.lit(False))
     if stored.where(is_expired).isEmpty():
@@ -80,4 +85,4 @@ def read_expired_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 def _parts(spark: SparkSession, path: str) -> list[str]:
     """What to add to ``path`` to reach each ``column=value`` folder of a table, or its plain files."""
-    return [f"/{name}" for name in filesystem.list_names(spark, path) if "=" in name and name[0] != "."] or [""]
+    return [f"/{name}" for name in rewritable_names(spark, path) if "=" in name] or [""]

@@ -19,6 +19,8 @@ from shoptrail.sinks.files import overwrite_parquet
 from shoptrail.sources import filesystem
 from shoptrail.sources.workspace import folder_kept_on_failure, store
 
+_NOTE_SUFFIX = ".pending"
+
 log = logging.getLogger(__name__)
 
 
@@ -58,6 +60,17 @@ def rewrite_parquet(
     return staged
 
 
+def rewritable_names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible names in a folder, and those of which an interrupted rewrite has left only its note."""
+    names = set()
+    for name in filesystem.list_names(spark, folder):
+        if not name.startswith("."):
+            names.add(name)
+        elif name.endswith(_NOTE_SUFFIX) and filesystem.read_text(spark, f"{folder}/{name}"):
+            names.add(name[1:].removesuffix(_NOTE_SUFFIX))
+    return sorted(names)
+
+
 def _publish(spark: SparkSession, rewrite: dict, path: str) -> None:
     for target, staged in rewrite.get("by_products", {}).items():
         overwrite_parquet(spark.read.parquet(staged), target)
@@ -68,4 +81,4 @@ def _publish(spark: SparkSession, rewrite: dict, path: str) -> None:
 def _note_path(path: str) -> str:
     # The leading dot hides the note from readers when ``path`` is one month folder of a table.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}.{name}.pending"
+    return f"{parent}{slash}.{name}{_NOTE_SUFFIX}"
