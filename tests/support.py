@@ -112,11 +112,17 @@ def recorded_reads(module: str) -> Iterator[set[str]]:
         yield files
 
 
-def shuffled_bytes(spark: SparkSession) -> int:
-    """How many bytes the local session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the exchanges in the plan of a collected result have written."""
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return total
 
 
 def data_files(folder: Path | str, suffix: str = "parquet") -> set[Path]:

@@ -10,7 +10,7 @@ from shoptrail.definitions import sql_definition
 from shoptrail.reports.baskets import bought_together, frequent_sets
 from shoptrail.sources.tables import read_table
 from tests.records import event
-from tests.support import assert_matches_sql, assert_same_rows, shuffled_bytes, write_data_folder
+from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows, write_data_folder
 
 BULK_ORDER = [f"item{number:05d}" for number in range(30_000)]
 REPORTS = {"items_bought_together": bought_together, "frequent_item_sets": frequent_sets}
@@ -55,10 +55,9 @@ def test_huge_order_placed_twice_is_not_expanded_into_all_pairs(spark, tmp_path)
 def test_pairs_of_differently_overlapping_bulk_orders_are_not_shuffled(spark, tmp_path):
     random = Random(12)
     activity = stored_purchases(spark, tmp_path, *(random.sample(BULK_ORDER[:1000], 500) for _ in range(12)))
-    before = shuffled_bytes(spark)
-    assert_matches_sql(bought_together(activity), sql_definition("items_bought_together"), str(tmp_path))
-    pairs = 12 * 500 * 499
-    assert shuffled_bytes(spark) - before < pairs
+    result = bought_together(activity)
+    assert_matches_sql(result, sql_definition("items_bought_together"), str(tmp_path))
+    assert 0 < shuffled_rows(result) < 12 * 500 * 499 / 20
 
 
 def test_huge_order_confirms_the_sets_of_small_baskets(spark, tmp_path):
