@@ -23,7 +23,7 @@ class LabelledSample:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> LabelledSample:
-    """Bring at most ``max_rows`` texts and ``max_bytes`` bytes to the Spark driver, evenly from all labels.
+    """Bring at most ``max_rows`` texts and ``max_bytes`` bytes into this process, evenly from all labels.
 
     ``labels`` is ``(doc_id, label)``. ``documents`` is ``(doc_id, text)``, and ``label`` too if that is
     where the labels come from. Ids are drawn first, by a hash, so that only drawn texts are moved and

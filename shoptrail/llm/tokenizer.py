@@ -137,7 +137,7 @@ class PieceCodec:
 def encode_texts(documents: DataFrame, model_path: str | Path, check_every: int = 32) -> DataFrame:
     """``documents`` with the ``ids`` of each whole text, and the text ``decoded`` from them.
 
-    ``model_path`` is read on the Spark driver. In each Arrow batch the library encodes and decodes one
+    ``model_path`` is read by this process only. In each Arrow batch the library encodes and decodes one
     text in ``check_every`` as well, and a difference fails the job; 1 checks all, at twice the cost.
 
     A null or empty text has no ids and decodes to the empty text. Every row comes back once, also a
