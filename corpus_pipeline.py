@@ -1,7 +1,9 @@
 """Turns raw documents into token ids for training: filter, deduplicate, decontaminate, anonymise, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, from which
-it reads the labels or the benchmark. All but the last return the columns that they were given.
+it reads the labels or the benchmark. All but the last return the columns that they were given, whatever
+their names. Every stage reads whole texts, judges rows with a null or shared id each by its own text,
+and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,22 +22,25 @@ from shoptrail.llm.working_tables import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier scores below 0.5. Null is scored as empty text."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Repeated rows are copies, of which one stays. Null and blank texts are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or re-parameterised."""
+    """Drop the documents that hold a benchmark item, word for word or re-parameterised; null texts hold none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates. ``n_chars`` follows a text that changes."""
+    """Replace personal data by surrogates. ``n_chars`` follows a text that changes; null texts stay null."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
     replaced = replace_personal_data(rows, surrogate_key(spark))
     changed = F.col("original").withField("text", F.col("text"))
