@@ -65,7 +65,7 @@ def remove_repeats(documents: DataFrame, window: int = 200, max_bucket_bytes: in
         .select(KEY, map_rows(_merge_spans, _SPANS, "spans.start", "spans.end").alias("spans")),
         "removed",
     )
-    marked = packed(documents).join(as_lookup(removed), KEY, "left")
+    marked = packed(documents).join(removed.hint("merge"), KEY, "left")
     gone = F.coalesce("spans", F.array().cast(_SPANS))
     return unpacked(marked, {"removed": gone, "kept": let(utf8("document.text"), lambda text: _without(text, gone))})
 
@@ -97,7 +97,7 @@ def _deal(pieces: DataFrame, window: int, gram: int, max_bucket_bytes: int) -> D
         .select("anchor", (F.col("bytes") > max_bucket_bytes).alias("crowded"))
     )
     cuts = (
-        runs.join(as_lookup(stored(buckets, "buckets")), "anchor")
+        runs.join(stored(buckets, "buckets").hint("merge"), "anchor")
         .groupBy(KEY, "start")
         .agg(F.sort_array(F.collect_set(F.struct("first", "windows", "anchor", "crowded"))).alias("cuts"))
     )
@@ -105,7 +105,7 @@ def _deal(pieces: DataFrame, window: int, gram: int, max_bucket_bytes: int) -> D
     length = F.least(end - F.col("at"), F.lit(_MAX_PIECE_WINDOWS)) + window - 1
     return stored(
         pieces.select(KEY, "start", "text")
-        .join(as_lookup(stored(cuts, "cuts")), [KEY, "start"])
+        .join(stored(cuts, "cuts").hint("merge"), [KEY, "start"])
         .select(KEY, "start", "text", F.inline("cuts"))
         .withColumn("at", F.explode(F.sequence("first", end - 1, F.lit(_MAX_PIECE_WINDOWS))))
         .select(
