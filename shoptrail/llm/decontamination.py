@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.identifiers import fingerprint
 from shoptrail.llm.corpus import KEY, document_key, packed, unpacked
 from shoptrail.llm.working_tables import as_lookup, stored
 
@@ -60,44 +61,68 @@ def find_benchmark_items(
     shared; a column called ``benchmark_matches`` is replaced.
     """
     index = stored(_item_windows(benchmark, window), "benchmark")
+    excerpts = stored(_excerpts(documents, index, window), "excerpts")
+    aligned = _aligned_items(excerpts.drop(KEY).dropDuplicates(["excerpt"]), index, min_consistency)
+    share = F.col("tokens") / F.col("item.tokens")
+    match = F.struct("item.item_id", "tokens", share.alias("share"), "reparameterised")
+    verdicts = (
+        aligned.where((F.col("tokens") >= min_tokens) | (share >= min_share))
+        .groupBy("excerpt")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    )
+    matches = excerpts.join(as_lookup(stored(verdicts, "verdicts")), "excerpt").select(KEY, "matches")
+    marked = packed(documents).join(as_lookup(stored(matches, "matches")), KEY, "left")
+    return unpacked(marked, {"benchmark_matches": F.coalesce("matches", F.array().cast(_MATCHES))})
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents``, unchanged, in which ``find_benchmark_items`` finds nothing."""
+    marked = find_benchmark_items(documents.select("doc_id", "text", F.struct("*").alias("original")), benchmark)
+    return marked.where(F.size("benchmark_matches") == 0).select("original.*")
+
+
+def _excerpts(documents: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """The ``windows`` of each document that some item has too, placed relative to the first, and their digest.
+
+    Documents with the same ``excerpt`` get the same verdict. So a stock phrase that stands in many documents
+    and in many items is aligned with each item once, and not once for each document.
+    """
     widths = sorted({window, *(width for (width,) in index.select("width").distinct().collect())})
     templates = _templates(documents.select(document_key().alias(KEY), F.col("text").cast("string")))
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths)
+    relative = F.transform("windows", lambda found: found.withField("position", found["position"] - F.col("first")))
+    return (
+        _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths)
+        .select(KEY, "position", "hash", _in_window("words").alias("words"))
+        .join(as_lookup(index.select("hash")), "hash", "left_semi")
+        .groupBy(KEY)
+        .agg(F.collect_set(F.struct("position", "hash", "words")).alias("windows"), F.min("position").alias("first"))
+        .select(KEY, F.sort_array(relative).alias("windows"))
+        .withColumn("excerpt", fingerprint("windows"))
+    )
+
+
+def _aligned_items(excerpts: DataFrame, index: DataFrame, min_consistency: float) -> DataFrame:
+    """For each ``excerpt`` and ``item``, how many of the item's ``tokens`` consistent windows cover."""
     fillings = F.zip_with("slots", "words", lambda theirs, ours: F.concat(theirs, F.lit(" "), ours))
-    hits = (
-        windows.select(KEY, "hash", "position", _in_window("words").alias("words"))
+    item_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", 1))
+    own_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", -1))
+    one_to_one = F.least(*(F.size(F.array_distinct(values)) for values in (item_values, own_values)))
+    return (
+        excerpts.select("excerpt", F.inline("windows"))
         .join(as_lookup(index), "hash")
         .select(
-            KEY,
+            "excerpt",
             "item",
             (F.col("position") - F.col("item_position")).alias("offset"),
             F.sequence("item_position", F.col("item_position") + F.col("width") - 1).alias("covered"),
             F.array_compact(fillings).alias("fillings"),
         )
-    )
-    item_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", 1))
-    own_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", -1))
-    one_to_one = F.least(*(F.size(F.array_distinct(values)) for values in (item_values, own_values)))
-    share = F.col("tokens") / F.col("item.tokens")
-    matches = (
-        hits.groupBy(KEY, "item", "offset")
+        .groupBy("excerpt", "item", "offset")
         .agg(_union("covered").alias("covered"), _union("fillings").alias("fillings"))
         .where(one_to_one >= min_consistency * F.size("fillings"))
-        .groupBy(KEY, "item")
+        .groupBy("excerpt", "item")
         .agg(F.size(_union("covered")).alias("tokens"), F.bool_or(item_values != own_values).alias("reparameterised"))
-        .where((F.col("tokens") >= min_tokens) | (share >= min_share))
-        .select(KEY, F.struct("item.item_id", "tokens", share.alias("share"), "reparameterised").alias("match"))
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
     )
-    marked = packed(documents).join(as_lookup(stored(matches, "matches")), KEY, "left")
-    return unpacked(marked, {"benchmark_matches": F.coalesce("matches", F.array().cast(_MATCHES))})
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, in which ``find_benchmark_items`` finds nothing."""
-    marked = find_benchmark_items(documents.select("doc_id", "text", F.struct("*").alias("original")), benchmark)
-    return marked.where(F.size("benchmark_matches") == 0).select("original.*")
 
 
 def _templates(texts: DataFrame) -> DataFrame:

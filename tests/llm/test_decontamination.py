@@ -57,6 +57,13 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert_keeps_extra_columns(kept)
 
 
+def test_stock_phrase_of_many_documents_and_many_items_is_no_match_and_no_product(spark):
+    phrase = "answer each of the following questions as well as you can"
+    texts = spark.range(20_000).selectExpr("id AS doc_id", f"concat(repeat('so ', id % 50), '{phrase}') AS text")
+    items = benchmark(spark, [(i, f"{phrase} {prose(i, 10)}") for i in range(2000)])
+    assert drop_contaminated(texts, items).count() == 20_000
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
