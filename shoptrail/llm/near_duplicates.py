@@ -3,8 +3,9 @@
 No bucket is capped, and none is expanded into all its pairs:
 
 1. Documents with equal shingle sets become one node.
-2. Each node is verified against the pivot of each of its buckets, the one with the smallest set.
-   That settles every bucket whose other members end up in one group.
+2. Each node is verified against the pivot of each of its buckets, the member that meets most others
+   in all its buckets and so is likely their original. That settles every bucket whose other members
+   end up in one group.
 3. In the buckets still open, a node keeps only the shingles that some other group has too. Most
    nodes, such as those that merely share boilerplate, then have too few left to reach the threshold.
 4. The rest are compared in tiles of bounded size, which return only links that join two groups.
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import broadcast_model, map_rows
+from shoptrail.llm.components import link_components
 from shoptrail.llm.corpus import KEY, document_key, packed, unpacked, utf8
 from shoptrail.llm.minhash import CirculantMinHash, shingle_set
 from shoptrail.llm.working_tables import as_lookup, stored
-from shoptrail.operators.components import connected_components
 
 
 @dataclass(frozen=True)
@@ -133,38 +134,45 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the nodes that are linked with another."""
-    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    # The same order in all bands, so that a node meets few different pivots.
-    smallest_first = F.shiftleft("n_shingles", 32) + F.pmod(F.xxhash64("node"), F.lit(1 << 32))
-    pivots = stored(
-        banded.groupBy("bucket")
-        .agg(F.min_by("node", smallest_first).alias("pivot"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members"),
-        "pivots",
-    )
-    members = stored(
-        banded.drop("n_shingles").join(as_lookup(pivots), "bucket").where(F.col("node") != F.col("pivot")), "members"
-    )
-    pairs = stored(members.select("node", "pivot").distinct(), "pairs")
-    paired = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    wanted = stored(nodes.select("node", f"leader.{KEY}").join(paired, "node", "left_semi"), "candidates")
-    node_texts = stored(texts.join(as_lookup(wanted), KEY).select("node", "text").dropDuplicates(["node"]), "texts")
-
-    links = (
-        pairs.join(node_texts.hint("merge"), "node")
+    candidates = _nodes_with_company(nodes)
+    members = _with_pivots(candidates)
+    wanted = nodes.select("node", f"leader.{KEY}").join(as_lookup(candidates.select("node")), "node", "left_semi")
+    node_texts = texts.join(as_lookup(stored(wanted, "wanted")), KEY).select("node", "text").dropDuplicates(["node"])
+    node_texts = stored(node_texts, "texts")
+    verified = (
+        stored(members.select("node", "pivot").distinct(), "pairs")
+        .join(node_texts.hint("merge"), "node")
         .join(node_texts.toDF("pivot", "pivot_text").hint("merge"), "pivot")
-        .select(F.col("node").alias("a"), "pivot", map_rows(similarity.links, "boolean", "text", "pivot_text"))
+        .select("node", "pivot", map_rows(similarity.links, "boolean", "text", "pivot_text"))
         .toDF("a", "b", "is_link")
     )
-    groups = stored(connected_components(stored(links, "links").where("is_link").drop("is_link")), "groups")
+    groups = link_components(stored(verified, "links").where("is_link").drop("is_link"))
     labelled = members.join(as_lookup(groups), "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("group")
     )
     further = _links_in_open_buckets(stored(labelled, "labelled"), node_texts, similarity)
     if further is None or further.isEmpty():
         return groups
-    return stored(connected_components(groups.toDF("a", "b").union(further)), "groups")
+    return link_components(groups.toDF("a", "b").union(further))
+
+
+def _nodes_with_company(nodes: DataFrame) -> DataFrame:
+    """The nodes that share any of their ``buckets``, with these buckets and their total size as ``company``."""
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = stored(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    return stored(
+        banded.join(as_lookup(shared), "bucket")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company")),
+        "candidates",
+    )
+
+
+def _with_pivots(candidates: DataFrame) -> DataFrame:
+    """``(bucket, node, pivot)`` for all members of each bucket but its pivot."""
+    members = candidates.select(F.explode("buckets").alias("bucket"), "node", "company")
+    pivots = stored(members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot")), "pivots")
+    return members.drop("company").join(as_lookup(pivots), "bucket").where(F.col("node") != F.col("pivot"))
 
 
 def _links_in_open_buckets(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame | None:

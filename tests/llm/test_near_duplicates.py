@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shoptrail.llm import queries
+from shoptrail.llm.components import link_components
 from shoptrail.llm.minhash import CirculantMinHash, shingle_set
 from shoptrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import ODD_ROWS, assert_keeps_extra_columns, documents, prose, sample_rows
@@ -58,20 +59,41 @@ def test_bands_agree_as_often_as_the_jaccard_index_predicts():
     assert np.mean(agreeing) == pytest.approx(0.75**5, abs=0.015)
 
 
-def test_threshold_chains_crowded_buckets_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr("shoptrail.llm.working_tables.MAX_BROADCAST_ROWS", -1)
+@pytest.fixture(scope="module")
+def tricky_rows():
     draw = random.Random(1)
     on_and_below_threshold = [numbered(0, 74), numbered(10, 84), numbered(100, 174), numbered(110, 185)]
     chain = [numbered(1000 + 9 * step, 1074 + 9 * step) for step in range(8)]
     boilerplate = [f"{numbered(2000, 2100)} {prose(i, draw.randint(8, 60))}" for i in range(60)]
-    # Each long pair is linked, but its buckets are led by excerpts that are too short to link with either.
-    hidden = [numbered(base + s, base + s + 204) for base in (3000, 4000) for s in (0, 27)]
-    hidden += [numbered(base + s, base + s + 150) for base in (3000, 4000) for s in range(27, 55, 3)]
-    gaps = [(base, base + start) for base in (3000, 4000) for start in range(35, 170, 5)]
-    hidden += [f"{numbered(base + 27, gap)} {numbered(gap + 30, base + 204)}" for base, gap in gaps]
-    rows = [*enumerate([*on_and_below_threshold, *chain, *boilerplate, *hidden, "Two words", "two\nWORDS"]), *ODD_ROWS]
-    found = near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=1000))
-    assert_same_rows(found, by_all_pairs(rows))
+    return [*enumerate([*on_and_below_threshold, *chain, *boilerplate, "Two words", "two\nWORDS"]), *ODD_ROWS]
+
+
+def test_threshold_chains_boilerplate_and_odd_rows(spark, tricky_rows):
+    assert_same_rows(near_duplicate_groups(documents(spark, tricky_rows)), by_all_pairs(tricky_rows))
+
+
+def test_no_link_is_lost_when_all_documents_share_one_bucket(spark, tricky_rows, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.working_tables.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(CirculantMinHash, "buckets", lambda self, shingles: [0])
+    found = near_duplicate_groups(documents(spark, tricky_rows), Similarity(block_shingles=200))
+    assert_same_rows(found, by_all_pairs(tricky_rows))
+
+
+def test_edited_copies_that_resemble_only_their_original_are_never_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.near_duplicates._compare_in_tiles", lambda *_: pytest.fail("tiles were needed"))
+    draw, original = random.Random(2), numbered(0, 150).split()
+    edits = [(), *(draw.sample(range(150), 3) for _ in range(3000))]
+    texts = [" ".join(f"x{n}" if i in at else word for i, word in enumerate(original)) for n, at in enumerate(edits)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts))).groupBy("component_id").count()
+    assert_same_rows(groups, [(0, len(texts))])
+
+
+def test_components_are_joined_across_blocks(spark):
+    chains = spark.range(300, numPartitions=3).where("id % 150 != 149").selectExpr("id * 7 % 300", "(id + 1) * 7 % 300")
+    found = dict(link_components(chains.toDF("a", "b"), links_per_block=100).collect())
+    assert len(found) == 300
+    assert all((found[i * 7 % 300] == found[0]) == (i < 150) for i in range(300))
+    assert len(set(found.values())) == 2
 
 
 def test_one_row_of_each_group_stays(spark):
