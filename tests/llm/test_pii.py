@@ -97,7 +97,7 @@ def test_entities_stay_distinct_in_a_crowded_format(spark, monkeypatch):
     result = replace_personal_data(documents(spark, [*enumerate(addresses)] * 2), KEY).collect()
     surrogates = {row.text for row in result}
     assert len(result) == 2 * len(addresses)
-    assert len(set(result)) == len(surrogates - set(addresses)) == len(addresses)
+    assert len({(row.doc_id, row.text) for row in result}) == len(surrogates - set(addresses)) == len(addresses)
 
 
 def test_a_used_up_format_grows():
