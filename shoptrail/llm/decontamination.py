@@ -54,7 +54,7 @@ def find_benchmark_items(
     An item of ``benchmark`` (``item_id, text``) matches if consistent windows cover ``min_tokens`` of its
     tokens or ``min_share`` of them. Windows at one offset are consistent if at least ``min_consistency``
     of their distinct slot fillings are one to one. Punctuation and spacing do not count, nor does it
-    matter if a copy is all in upper or lower case. Any capitalised word is taken for a name.
+    matter if a copy is all in upper, lower or title case. Any capitalised word is taken for a name.
 
     Null or empty texts and an empty benchmark match nothing, and texts of any length are read whole.
     Repeated items count once. Every row comes back once, also a repeated one, and ids may be null or
@@ -163,10 +163,13 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item, as it is written and without case, with the values in their ``slots``."""
+    """The windows of each item as written, without case and as a title, with the values in their ``slots``."""
     text = F.col("text").cast("string")
+    title = F.initcap(F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN), 0), " "))
     spellings = benchmark.select(
-        F.col("item_id").cast("long"), F.xxhash64(text).alias("text_hash"), F.explode(F.array(text, F.upper(text)))
+        F.col("item_id").cast("long"),
+        F.xxhash64(text).alias("text_hash"),
+        F.explode(F.array(text, F.upper(text), title)),
     ).withColumnRenamed("col", "text")
     templates = _templates(spellings).withColumn("width", F.least(F.size("template"), F.lit(window)))
     widths = list(range(min(MIN_ITEM_TOKENS, window), window + 1))

@@ -23,6 +23,9 @@ ITEMS = [(1, QUESTION), (1, QUESTION), (2, SUM), (3, SHORT), (4, "the end"), (5,
 CASES = {
     f"{prose(1, 40)}\n{QUESTION} {prose(2, 40)}": [(1, False)],
     QUESTION.upper(): [(1, False)],
+    QUESTION.title(): [(1, False)],
+    SHORT.title(): [(3, False)],
+    prose(4, 40).title(): [],
     re.sub(r"[,?]|\. ", " \n", QUESTION.lower()): [(1, False)],
     QUESTION.replace("another", "yet another"): [(1, False)],
     f"{prose(3, 30_000)} {QUESTION}": [(1, False)],
