@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import materialize, new_folder, store, working_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that an edge ``(a, b)`` links with another node.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. Only the result stays stored, not the contracted graphs.
     """
+    folder = new_folder(edges.sparkSession, "components")
+    with working_scope(edges.sparkSession):
+        return store(_components(edges), folder)
+
+
+def _components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     graph = _stored_graph(edges)
     while not graph.isEmpty():
@@ -26,9 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(_representatives(graph, order_seed=len(levels) // 2))
         graph = _stored_graph(_translate(_translate(graph, "a", levels[-1]), "b", levels[-1]))
     components = levels.pop() if levels else graph.toDF("node", "component")
-    for finer in reversed(levels):
-        components = materialize(_translate(finer, "component", components), "components")
-    return components
+    while len(levels) > 1:
+        components = materialize(_translate(levels.pop(), "component", components), "components")
+    return _translate(levels[0], "component", components) if levels else components
 
 
 def _stored_graph(edges: DataFrame) -> DataFrame:

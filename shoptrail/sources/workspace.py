@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from shoptrail.sources import filesystem
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# The folders that this thread has made in its innermost ``working_scope``.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -36,13 +40,30 @@ def folder_kept_on_failure(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty working folder that is removed when the application ends."""
+    """Make an empty working folder that is removed when its ``working_scope`` ends, or else the application."""
     with folder_kept_on_failure(spark, label) as folder:
+        _made_in_scope.get([]).append(folder)
         return folder
 
 
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_folder`` makes during the block when it ends, however it ends.
+
+    A result that has to outlive the block goes into a folder that was made before it.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a working table that lasts until the application ends.
+    """Compute ``rows`` once into a working table that lasts as long as a ``new_folder``.
 
     Unlike a cache this cuts the lineage, outlives lost executors and tells the planner the real size.
     """
@@ -56,9 +77,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = filesystem.locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(spark, folder)
 
 
 @contextmanager
@@ -72,3 +91,10 @@ def store(rows: DataFrame, empty_folder: str) -> DataFrame:
     """Write ``rows`` into an empty folder and read them from there."""
     rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that ``new_folder`` made in this run."""
+    file_system, location = filesystem.locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,3 +56,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def working_tables(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> Callable[[], set[str]]:
+    """Gives the test a shared folder that no other session writes to, and lists the working folders in it."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("shoptrail.sources.workspace.shared_folder", lambda _: str(folder))
+    return lambda: set(map(str, folder.iterdir()))
