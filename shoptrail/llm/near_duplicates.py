@@ -26,7 +26,7 @@ from shoptrail.llm.batches import broadcast_model, map_rows
 from shoptrail.llm.components import link_components
 from shoptrail.llm.corpus import KEY, document_key, packed, unpacked, utf8
 from shoptrail.llm.minhash import CirculantMinHash, shingle_set
-from shoptrail.llm.working_tables import as_lookup, stored
+from shoptrail.llm.working_tables import as_lookup, stored, stored_alone
 
 
 @dataclass(frozen=True)
@@ -76,14 +76,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Rows without words belong to no group and all stay.
     """
-    surplus = stored(
-        _first_of_group(documents, similarity)
-        .where(F.col("n_shingles") > 0)
-        .groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays"))
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1)),
-        "surplus",
-    )
+    surplus = stored_alone(documents.sparkSession, lambda: _surplus_rows(documents, similarity), "surplus")
     rows = packed(documents)
     kept = rows.join(as_lookup(surplus.select(KEY)), KEY, "left_anti")
     repeated = surplus.where("stays").select(KEY)
@@ -92,10 +85,29 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(kept)
 
 
+def _surplus_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(key, stays)`` for the keys whose rows all go, and for those of whose repeated rows one ``stays``."""
+    return (
+        _first_of_group(documents, similarity)
+        .where(F.col("n_shingles") > 0)
+        .groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays"))
+        .count()
+        .where(~F.col("stays") | (F.col("count") > 1))
+    )
+
+
 def _first_of_group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, n_shingles, first)`` for each row, where ``first`` is the key that leads its group."""
     texts = documents.select(document_key().alias(KEY), utf8().alias("text"))
     signed = stored(_sign(texts, similarity), "signatures")
+    firsts = stored_alone(documents.sparkSession, lambda: _first_of_sets(signed, texts, similarity), "firsts")
+    return signed.join(as_lookup(firsts), "digest", "left").select(
+        KEY, "n_shingles", F.coalesce("first", KEY).alias("first")
+    )
+
+
+def _first_of_sets(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(digest, first)`` for each shingle set that belongs to a group of several rows."""
     nodes = stored(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
@@ -115,10 +127,7 @@ def _first_of_group(documents: DataFrame, similarity: Similarity) -> DataFrame:
         "grouped",
     )
     leaders = stored(grouped.groupBy("component").agg(F.min("leader")[KEY].alias("first")), "leaders")
-    firsts = stored(grouped.join(as_lookup(leaders), "component").select("digest", "first"), "firsts")
-    return signed.join(as_lookup(firsts), "digest", "left").select(
-        KEY, "n_shingles", F.coalesce("first", KEY).alias("first")
-    )
+    return grouped.join(as_lookup(leaders), "component").select("digest", "first")
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -17,7 +17,7 @@ from shoptrail.llm.batches import map_rows
 from shoptrail.llm.corpus import KEY, document_key, packed, unpacked, utf8
 from shoptrail.llm.entities import find_mentions
 from shoptrail.llm.surrogates import draw_surrogate, in_layout_of
-from shoptrail.llm.working_tables import as_lookup, stored
+from shoptrail.llm.working_tables import as_lookup, stored, stored_alone
 
 _REWRITTEN = "text string, entities array<struct<kind: string, start: int, end: int>>"
 
@@ -32,23 +32,29 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 
     A text without personal data stays as it is, null and empty ones included, and texts of any length
     are read whole. Every row comes back once, also a repeated one, and ids may be null or shared.
-    A column called ``entities`` is replaced.
+    A column called ``entities`` is replaced. The working tables that list the corpus's real entities are
+    removed before this function returns; only those that were drawn again stay stored.
     """
+    redraws = stored_alone(documents.sparkSession, lambda: _redraws(documents, key), "redraws")
+    rewritten = (
+        packed(documents)
+        .join(as_lookup(redraws), KEY, "left")
+        .withColumn("new", map_rows(partial(_rewrite, key), _REWRITTEN, utf8("document.text"), "redraws"))
+    )
+    return unpacked(rewritten, {"text": F.coalesce("new.text", "document.text"), "entities": F.col("new.entities")})
+
+
+def _redraws(documents: DataFrame, key: bytes) -> DataFrame:
+    """For each document with entities whose first draw collided, the attempts that count for them."""
     found = map_rows(_entities_of, "array<struct<kind: string, value: string>>", utf8())
     mentions = stored(documents.select(document_key().alias(KEY), F.inline(found)), "mentions")
     draws = _settle_collisions(mentions.select("kind", "value").distinct(), key)
     redrawn = stored(draws.where(F.col("attempt") > 0).select("kind", "value", "attempt"), "redrawn")
-    redraws = (
+    return (
         mentions.join(as_lookup(redrawn), ["kind", "value"])
         .groupBy(KEY)
         .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("redraws"))
     )
-    rewritten = (
-        packed(documents)
-        .join(as_lookup(stored(redraws, "redraws")), KEY, "left")
-        .withColumn("new", map_rows(partial(_rewrite, key), _REWRITTEN, utf8("document.text"), "redraws"))
-    )
-    return unpacked(rewritten, {"text": F.coalesce("new.text", "document.text"), "entities": F.col("new.entities")})
 
 
 def _settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:

@@ -11,7 +11,7 @@ The longest anchor is the window itself, so every bucket becomes small in the en
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from shoptrail.llm.batches import map_batches, map_rows
 from shoptrail.llm.corpus import KEY, document_key, packed, unpacked, utf8
 from shoptrail.llm.expressions import let
 from shoptrail.llm.suffix_sort import anchored_runs, repeated_suffixes
-from shoptrail.llm.working_tables import as_lookup, stored
+from shoptrail.llm.working_tables import as_lookup, stored, stored_alone
 
 MAX_BUCKET_BYTES = 512 << 10
 
@@ -44,10 +44,19 @@ def remove_repeats(documents: DataFrame, window: int = 200, max_bucket_bytes: in
     """
     if window < 2:
         raise ValueError("window must be at least 2")
+    spark = documents.sparkSession
+    removed = stored_alone(spark, lambda: _removed_spans(documents, window, max_bucket_bytes), "removed")
+    marked = packed(documents).join(removed.hint("merge"), KEY, "left")
+    gone = F.coalesce("spans", F.array().cast(_SPANS))
+    return unpacked(marked, {"removed": gone, "kept": let(utf8("document.text"), lambda text: _without(text, gone))})
+
+
+def _removed_spans(documents: DataFrame, window: int, max_bucket_bytes: int) -> DataFrame:
+    """``(key, spans)`` for each document that holds a repeated window."""
     pieces = documents.select(document_key().alias(KEY), F.lit(0).cast("long").alias("start"), utf8().alias("text"))
     sortable, spans = [], []
     for gram in _anchor_lengths(window):
-        pieces = _deal(pieces, window, gram, max_bucket_bytes)
+        pieces = stored_alone(pieces.sparkSession, partial(_deal, pieces, window, gram, max_bucket_bytes), "pieces")
         sortable.append(pieces.where(~F.col("crowded")).drop("crowded"))
         crowded = pieces.where("crowded").drop("crowded")
         if crowded.isEmpty():
@@ -57,17 +66,12 @@ def remove_repeats(documents: DataFrame, window: int = 200, max_bucket_bytes: in
     else:
         sortable.append(pieces)
     spans.append(_sort_buckets(reduce(DataFrame.unionByName, sortable), window))
-
-    removed = stored(
+    return (
         reduce(DataFrame.unionByName, spans)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select(KEY, map_rows(_merge_spans, _SPANS, "spans.start", "spans.end").alias("spans")),
-        "removed",
+        .select(KEY, map_rows(_merge_spans, _SPANS, "spans.start", "spans.end").alias("spans"))
     )
-    marked = packed(documents).join(removed.hint("merge"), KEY, "left")
-    gone = F.coalesce("spans", F.array().cast(_SPANS))
-    return unpacked(marked, {"removed": gone, "kept": let(utf8("document.text"), lambda text: _without(text, gone))})
 
 
 def _anchor_lengths(window: int) -> Iterator[int]:
@@ -103,7 +107,7 @@ def _deal(pieces: DataFrame, window: int, gram: int, max_bucket_bytes: int) -> D
     )
     end = F.col("first") + F.col("windows")
     length = F.least(end - F.col("at"), F.lit(_MAX_PIECE_WINDOWS)) + window - 1
-    return stored(
+    return (
         pieces.select(KEY, "start", "text")
         .join(stored(cuts, "cuts").hint("merge"), [KEY, "start"])
         .select(KEY, "start", "text", F.inline("cuts"))
@@ -114,8 +118,7 @@ def _deal(pieces: DataFrame, window: int, gram: int, max_bucket_bytes: int) -> D
             _bytes_at(F.col("text"), F.col("at"), length).alias("text"),
             "anchor",
             "crowded",
-        ),
-        "pieces",
+        )
     )
 
 

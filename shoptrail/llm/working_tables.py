@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sources.workspace import new_folder
+from shoptrail.sources.workspace import new_folder, working_scope
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 24 << 20
@@ -15,15 +17,14 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a working table, and free the shuffle files that led to it."""
-    spark = rows.sparkSession
+    return _write(rows, new_folder(rows.sparkSession, label))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``stored(build())``, after which the working tables that ``build`` made on the way are removed."""
     folder = new_folder(spark, label)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.mode("append").option("compression", "zstd").parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with working_scope(spark):
+        return _write(build(), folder)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -37,3 +38,14 @@ def as_lookup(table: DataFrame) -> DataFrame:
         table.count() <= MAX_BROADCAST_ROWS and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
     )
     return table.hint("broadcast" if is_small else "merge")
+
+
+def _write(rows: DataFrame, empty_folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").option("compression", "zstd").parquet(empty_folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(empty_folder)

@@ -100,6 +100,12 @@ def test_entities_stay_distinct_in_a_crowded_format(spark, monkeypatch):
     assert len({(row.doc_id, row.text) for row in result}) == len(surrogates - set(addresses)) == len(addresses)
 
 
+def test_no_list_of_real_entities_stays_in_the_shared_folder(spark, working_tables):
+    replace_personal_data(documents(spark, [(1, "write to sam.roe@example.org")]), KEY)
+    (left,) = working_tables()
+    assert spark.read.parquet(left).isEmpty()
+
+
 def test_a_used_up_format_grows():
     assert len(draw_surrogate(KEY, "name", "li", FAITHFUL_DRAWS + 1)) == 4
 
