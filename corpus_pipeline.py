@@ -18,7 +18,7 @@ from shoptrail.llm.pii import replace_personal_data
 from shoptrail.llm.quality import drop_low_quality
 from shoptrail.llm.resources import piece_model_path, quality_model, surrogate_key
 from shoptrail.llm.tokenizer import encode_texts
-from shoptrail.llm.working_tables import stored
+from shoptrail.llm.working_tables import stored_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply ``STAGES`` to the folder's documents, storing each result as Parquet in the shared folder.
+
+    Once a result is stored, the one before it and the stage's working tables are removed, so the shared
+    folder never holds more than two versions of the corpus.
+    """
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    if not count:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    return stored_alone(spark, lambda: stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir), name)
