@@ -29,13 +29,19 @@ def write_corpus(spark, folder, texts, labels, items):
 
 @pytest.fixture
 def stage_results(monkeypatch):
-    """The stored result of each stage that runs during the test, by name."""
-    results, store = {}, corpus_pipeline.stored
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda rows, name: results.setdefault(name, store(rows, name)))
+    """The columns and the rows that each stage stores during the test, by name."""
+    results, store = {}, corpus_pipeline.stored_alone
+
+    def record(spark, build, name):
+        rows = store(spark, build, name)
+        results[name] = rows.dtypes, rows.collect()
+        return rows
+
+    monkeypatch.setattr(corpus_pipeline, "stored_alone", record)
     return results
 
 
-def test_every_stage_takes_effect(spark, tmp_path, stage_results):
+def test_every_stage_takes_effect(spark, tmp_path, stage_results, working_tables):
     labelled = [(i, (prose if i % 3 else junk)(i, 20 + 5 * i)) for i in range(60)]
     planted = [
         (100, junk(100, 80)),
@@ -47,10 +53,10 @@ def test_every_stage_takes_effect(spark, tmp_path, stage_results):
     columns = write_corpus(spark, tmp_path, labelled + planted + ODD_ROWS, labels, [(1, prose(7000, 20))])
     encoded = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
 
-    survivors = [rows.where("doc_id BETWEEN 100 AND 103").collect() for rows in stage_results.values()]
-    left = [sorted(row.doc_id for row in rows) for rows in survivors]
+    left = [sorted(row.doc_id for row in rows if row.doc_id in range(100, 104)) for _, rows in stage_results.values()]
     assert left == [[101, 102, 103], [102, 103], [103], [103], [103]]
-    assert [rows.dtypes for rows in stage_results.values()][:-1] == [columns] * 4
+    assert [types for types, _ in stage_results.values()][:-1] == [columns] * 4
+    assert len(working_tables()) == 1
     assert {i for i, label in labels if label} | {None, 9003, -9005} <= encoded.keys()
     text = SentencePieceProcessor(model_file=str(piece_model_path())).decode(encoded[103].ids)
     assert encoded[103].round_trips and "sam.roe" not in text
