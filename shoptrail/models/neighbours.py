@@ -38,19 +38,9 @@ def similar_items(
     """
     items = item_directions(activity).where(F.col("links") >= min_users)
     lined_up = rank_all(_with_sign_codes(items, orders), ["shopping_id", "order"], ["signs", "direction", "item_code"])
-    block = F.floor(F.col("place") / max(reach, count)).alias("block")
-    blocks = materialize(lined_up.select(*ITEM_KEY, "order", block, "direction"), "blocks")
-    others = blocks.withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
-    others = others.withColumnsRenamed({"item_code": "other_code", "direction": "other"})
-    cosine = F.round(F.expr(_sum_of(lambda axis: f"direction[{axis}] * other[{axis}]")) / _LENGTH**2, 4)
-    compared = (
-        blocks.join(others, ["shopping_id", "order", "block"])
-        .where(F.col("item_code") != F.col("other_code"))
-        .select(*ITEM_KEY, "order", "other_code", cosine.alias("similarity"))
-    )
-    best_first = [F.desc("similarity"), "other_code"]
-    shortlist = top_per_group(compared, [*ITEM_KEY, "order"], best_first, count).drop("order", "place").distinct()
-    return top_per_group(shortlist, ITEM_KEY, best_first, count).select(*ITEM_KEY, "place", "other_code", "similarity")
+    shortlist = _best_nearby(lined_up, count, max(reach, count)).distinct()
+    best = top_per_group(shortlist, ITEM_KEY, [F.desc("similarity"), "other_code"], count)
+    return best.select(*ITEM_KEY, "place", "other_code", "similarity")
 
 
 def item_directions(activity: DataFrame) -> DataFrame:
@@ -80,6 +70,30 @@ def _pass_on(givers: DataFrame, giver_key: Sequence[str], pairs: DataFrame, take
     return materialize(takers, "directions")
 
 
+def _best_nearby(lined_up: DataFrame, count: int, block_size: int) -> DataFrame:
+    """For each item and order, the ``count`` most similar items of its own block and the two beside it.
+
+    These three blocks meet in one row, so the compared pairs are neither sorted as rows nor shuffled.
+    """
+    home = F.floor(F.col("place") / block_size)
+    member = F.struct("item_code", "direction", (F.col("block") == home).alias("is_at_home"))
+
+    def compared(other: Column) -> Column:
+        products = F.zip_with("direction", other["direction"], lambda ours, theirs: ours * theirs)
+        cosine = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term) / _LENGTH**2
+        return F.struct((-F.round(cosine, 4)).alias("negated"), other["item_code"].alias("other_code"))
+
+    others = F.filter("members", lambda other: other["item_code"] != F.col("item_code"))
+    return (
+        lined_up.withColumn("block", F.explode(F.sequence(home - 1, home + 1)))
+        .groupBy("shopping_id", "order", "block")
+        .agg(F.collect_list(member).alias("members"))
+        .select("shopping_id", "members", F.inline(F.filter("members", lambda item: item["is_at_home"])))
+        .select(*ITEM_KEY, F.inline(F.slice(F.sort_array(F.transform(others, compared)), 1, count)))
+        .select(*ITEM_KEY, "other_code", (-F.col("negated")).alias("similarity"))
+    )
+
+
 def _with_sign_codes(items: DataFrame, orders: int) -> DataFrame:
     """A copy of each item per ``order``, with the ``signs`` of its direction along that order's own axes."""
 

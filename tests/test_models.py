@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from shoptrail.definitions import sql_definition
 from shoptrail.models import queries
 from shoptrail.models.categories import predict_top_categories
-from shoptrail.models.neighbours import item_directions, similar_items
+from shoptrail.models.neighbours import DIMENSIONS, item_directions, similar_items
 from shoptrail.models.propensity import buying_propensity
 from shoptrail.models.recommend import best_unseen_items, fit_tastes, recommend_unseen
 from shoptrail.models.segments import segment_users
 from shoptrail.schemas import EVENT_COLUMNS, ITEM_KEY, JOURNEY_KEY
 from shoptrail.sources.tables import read_table
 from tests.records import event, filing
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, sorted_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, sorted_rows, table
 
 # The sample's history ends on 30 April.
 LAST_TRAINING_DAY = "2019-04-16"
@@ -169,6 +169,18 @@ def test_neighbours_are_eligible_and_share_their_category(spark, data_dir):
     assert sum(map(len, shops.values())) < 200 or agreeing > 2 * by_chance
 
 
+def test_neighbour_search_finds_nine_in_ten_of_the_truly_nearest(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(40, DIMENSIONS)).repeat(25, axis=0) + 0.4 * draw.normal(size=(1000, DIMENSIONS))
+    points = (1_000_000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    rows = [("1", str(code), 3, point) for code, point in enumerate(points.tolist())]
+    directions = frame(spark, "shopping_id string, item_code string, links long, direction array<long>", rows)
+    monkeypatch.setattr("shoptrail.models.neighbours.item_directions", lambda given: given)
+    found = {(int(row.item_code), int(row.other_code)) for row in similar_items(directions).collect()}
+    nearest = {(code, other) for code, row in enumerate(np.argsort(-points @ points.T)) for other in row[1:6]}
+    assert len(found & nearest) >= 0.9 * len(nearest)
+
+
 def test_items_that_are_bought_together_score_alike(spark):
     baskets = {"one": "abc", "other": "def"}
     rows = [
