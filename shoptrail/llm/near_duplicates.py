@@ -8,11 +8,13 @@ No bucket is capped, and none is expanded into all its pairs:
    end up in one group.
 3. In the buckets still open, a node keeps only the shingles that some other group has too. Most
    nodes, such as those that merely share boilerplate, then have too few left to reach the threshold.
-4. The rest are compared in tiles of bounded size, which return only links that join two groups.
+4. What a node has left limits how large a partner it can afford. Nodes without such a partner drop out.
+5. The rest are compared in tiles of bounded size, which return only links that join two groups.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -197,7 +199,8 @@ def _links_in_open_buckets(members: DataFrame, node_texts: DataFrame, similarity
         return None
     # Buckets around one core overlap heavily, so they are compared together and only once.
     neighbours = members.select("core", "node").distinct().join(remainders.hint("merge"), "node")
-    return stored(_compare_in_tiles(stored(neighbours, "neighbours"), similarity), "links")
+    neighbours = _with_possible_partner(stored(neighbours, "neighbours"), similarity)
+    return None if neighbours.isEmpty() else stored(_compare_in_tiles(neighbours, similarity), "links")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -228,21 +231,40 @@ def _contested_shingles(suspects: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _compare_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the outsiders around each core with each other and with the core, but not the core with itself.
+def _with_possible_partner(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``neighbours`` whose sizes alone do not rule out every link around their core.
 
-    Blocks of outsiders are numbered from -1 downwards, and blocks of the core from 0 upwards.
+    Two nodes share at most the contested shingles of either, so each must be within the other's budget.
+    A member of the core can only gain from an outsider, and an outsider from anyone.
     """
     is_outsider = F.col("group") != F.col("core")
-    block_counts = neighbours.groupBy("core").agg(
+    cost = F.col("n_shingles").cast("long") * similarity.min_percent
+    budget = F.size("shingles").cast("long") * (100 + similarity.min_percent) - cost
+    offers = neighbours.groupBy("core").agg(
         *(
-            F.ceil(F.sum(F.when(side, F.size("shingles"))) / similarity.block_shingles).alias(name)
-            for name, side in (("outer", is_outsider), ("inner", ~is_outsider))
+            F.struct(F.min(F.when(side, cost)).alias("cost"), F.max(F.when(side, budget)).alias("budget")).alias(name)
+            for name, side in (("outsiders", is_outsider), ("anyone", F.lit(True)))
         )
     )
+    best = F.when(is_outsider, F.col("anyone")).otherwise(F.col("outsiders"))
+    return stored(
+        neighbours.join(as_lookup(stored(offers, "offers")), "core")
+        .where((best["cost"] <= budget) & (cost <= best["budget"]))
+        .select(*neighbours.columns),
+        "partners",
+    )
+
+
+def _compare_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the outsiders around each core with each other and with the core, but not the core with itself.
+
+    Blocks of outsiders are numbered from -1 downwards, and blocks of the core from 0 upwards. A core
+    without members still has one block, in whose tiles each block of outsiders is compared with itself.
+    """
+    is_outsider = F.col("group") != F.col("core")
     salt = F.xxhash64("node")
     return (
-        neighbours.join(as_lookup(stored(block_counts, "blocks")), "core")
+        neighbours.join(as_lookup(_block_counts(neighbours, similarity)), "core")
         .withColumn("block", F.when(is_outsider, -1 - F.pmod(salt, "outer")).otherwise(F.pmod(salt, "inner")))
         .withColumn(
             "partner", F.explode(F.sequence(-F.col("outer"), F.when(is_outsider, F.col("inner") - 1).otherwise(-1)))
@@ -254,6 +276,26 @@ def _compare_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
+def _block_counts(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """Into how many blocks the outsiders (``outer``) and the members (``inner``) of each core are dealt.
+
+    A tile holds one shuffle partition's share of all comparisons (Okcan and Riedewald, SIGMOD 2011), so
+    a core with most of the work is spread over most of the tasks. ``block_shingles`` bounds its memory.
+    """
+    is_outsider = F.col("group") != F.col("core")
+    sides = {"outer": is_outsider, "inner": ~is_outsider}
+    sizes = neighbours.groupBy("core").agg(
+        *(F.sum(F.when(side, F.size("shingles")).otherwise(0)).alias(name) for name, side in sides.items()),
+        *(F.count_if(side).alias(f"{name}_nodes") for name, side in sides.items()),
+    )
+    sizes = stored(sizes, "blocks")
+    (work,) = sizes.agg(F.sum(F.col("outer") * (F.col("outer") / 2 + F.col("inner")))).first()
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = min(similarity.block_shingles, math.sqrt(work / tasks) + 1)
+    blocks = {name: F.least(F.ceil(F.col(name) / block), f"{name}_nodes") for name in sides}
+    return sizes.select("core", *(F.greatest(count, F.lit(1)).alias(name) for name, count in blocks.items()))
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """A spanning forest of the links that the tile's lower block has, with groups as nodes."""
     distinct, shingles = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import near_duplicates, queries
 from shoptrail.llm.components import link_components
 from shoptrail.llm.minhash import CirculantMinHash, shingle_set
 from shoptrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -88,6 +88,29 @@ def test_edited_copies_that_resemble_only_their_original_are_never_compared_with
     assert_same_rows(groups, [(0, len(texts))])
 
 
+def test_few_documents_that_share_only_boilerplate_reach_the_tiles(spark, monkeypatch):
+    compared, compare = [], near_duplicates._compare_in_tiles
+
+    def counted(neighbours, similarity):
+        compared.append(neighbours.select("node").distinct().count())
+        return compare(neighbours, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", counted)
+    # With 96 shared shingles, two documents are linked if they have at most 32 words of their own between them.
+    own_words = [10 + i % 22 for i in range(2200)]
+    texts = [f"{numbered(0, 100)} {numbered(100 * i + 100, 100 * i + 100 + n)}" for i, n in enumerate(own_words)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert_same_rows(found, [(i, 0 if n <= 22 else i) for i, n in enumerate(own_words)])
+    assert sum(compared) < len(texts) / 4
+
+
+def test_outsiders_are_linked_although_no_member_of_their_core_is_left(spark, monkeypatch):
+    monkeypatch.setattr(CirculantMinHash, "buckets", lambda self, shingles: [0])
+    core = [f"{numbered(0, 100)} x{i}" for i in range(40)]
+    rows = list(enumerate([*core, *(numbered(start, start + 74) for start in (200, 210, 400, 410))]))
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), by_all_pairs(rows))
+
+
 def test_components_are_joined_across_blocks(spark):
     chains = spark.range(300, numPartitions=3).where("id % 150 != 149").selectExpr("id * 7 % 300", "(id + 1) * 7 % 300")
     found = dict(link_components(chains.toDF("a", "b"), links_per_block=100).collect())
