@@ -271,6 +271,8 @@ def _compare_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFram
         )
         .where(F.col("partner") != F.col("block"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        # There are about as many large tiles as tasks, and a hash would give some tasks several of them.
+        .repartitionByRange("core", "low", "high")
         .groupBy("core", "low", "high")
         .applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
     )
