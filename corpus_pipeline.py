@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.cli import main
 from shoptrail.llm.corpus import read_corpus_table
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.near_duplicates import drop_near_duplicates
@@ -83,3 +84,7 @@ def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
         return read_corpus_table(spark, sf_dir, "documents")
     name, stage = STAGES[count - 1]
     return stored_alone(spark, lambda: stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir), name)
+
+
+if __name__ == "__main__":
+    main(query=run)
