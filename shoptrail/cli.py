@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream-load", _stream_load, "checkpoint", "--config", "--interval", "--files-per-batch")
     add("stream", _stream, "live_table", "source", "folder", "--interval", "--files-per-batch")
     add("file-logs", _file_logs, "source", "target")
-    add("quarantine", _quarantine, "passed", "quarantined", "--config")
+    add("quarantine", _quarantine, "folder", "--config")
     add("snapshot-products", _snapshot_products, "target", "--config", "--files")
     add("export-csv", _export_csv, "source", "target", "--files")
     add("compact", _compact, "source", "target", "--files")
@@ -152,7 +152,7 @@ def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
     """Split the configured logs into rows that pass and rows set aside with a reason."""
     config = _config(spark, arguments)
     sites = broadcast_if_small(listed_sites(load.site_formats_table(spark, config.site_lists)))
-    quarantine_logs(read_logs(spark, config.log_path, config.month), sites, arguments.passed, arguments.quarantined)
+    quarantine_logs(read_logs(spark, config.log_path, config.month), sites, arguments.folder)
 
 
 def _snapshot_products(spark: SparkSession, arguments: Arguments) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.identifiers import USER_ID_LENGTH, cut_user_id, fingerprint, full_user_id
 from shoptrail.functions.nulls import not_null
@@ -12,7 +13,11 @@ from shoptrail.functions.times import HOUR, MINUTE, as_date, as_timestamp
 from shoptrail.operators.extract import annotate_logs
 from shoptrail.operators.timeline import overlapping_slices
 from shoptrail.schemas import DEVICE_KEY, EVENT_TYPES, LOGIN, LOG_RECORD_SCHEMA, MONTH, require_schema
-from shoptrail.sinks.files import overwrite_parquet
+from shoptrail.sources import filesystem
+from shoptrail.sources.tables import read_folders
+
+PASSED_FOLDER = "outcome=passed/reason=none"
+QUARANTINE_FOLDER = "outcome=quarantined"
 
 
 def screen_logs(logs: DataFrame, sites: DataFrame) -> DataFrame:
@@ -36,13 +41,23 @@ def screen_logs(logs: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_logs(logs: DataFrame, sites: DataFrame, passed_path: str, quarantine_path: str) -> None:
-    """Write every log row to one of two folders: unchanged if it passes, else with its ``reason``."""
+def quarantine_logs(logs: DataFrame, sites: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write every log row to one of two subfolders in a single pass, and return the rows of both.
+
+    ``PASSED_FOLDER`` holds the rows that pass, unchanged. ``QUARANTINE_FOLDER`` holds the others, filed by
+    their ``reason``. A subfolder exists only if it has rows. A ``folder`` that already exists is refused.
+    """
     require_schema(logs.schema, LOG_RECORD_SCHEMA, "logs")
-    # Two plain scans cost less than caching or shuffling the raw logs for the second write.
     screened = screen_logs(logs, sites)
-    overwrite_parquet(screened.where(F.col("reason").isNotNull()), quarantine_path)
-    overwrite_parquet(screened.where(F.col("reason").isNull()).drop("reason"), passed_path)
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+    filed = screened.withColumns({"outcome": outcome, "reason": F.coalesce("reason", F.lit("none"))})
+    filed.write.partitionBy("outcome", "reason").parquet(folder)
+
+    def read(name: str, schema: StructType) -> DataFrame:
+        spark, path = logs.sparkSession, f"{folder}/{name}"
+        return read_folders(spark, [path] if filesystem.exists(spark, path) else [], schema)
+
+    return read(PASSED_FOLDER, logs.schema), read(QUARANTINE_FOLDER, screened.schema)
 
 
 def count_redeliveries(logs: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the logs into a passed and a quarantine folder, and return the quarantined rows."""
     raw = read_checked(spark, table_path(data_dir, "shop_logs"), LOG_SCHEMA)
     folder = new_folder(spark, "screened")
-    logs.quarantine_logs(raw, read_listed_sites(spark, data_dir), f"{folder}/passed", f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine").select(*FLAT_LOG_COLUMNS, "reason")
+    _, quarantined = logs.quarantine_logs(raw, read_listed_sites(spark, data_dir), f"{folder}/logs")
+    return quarantined.select(*FLAT_LOG_COLUMNS, "reason")
 
 
 def repeated_log_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,10 @@ def test_streams(spark, command, config, rows_in, tmp_path):
 
 
 def test_quarantine_and_snapshot(command, config, rows_in, tmp_path):
-    command("quarantine", tmp_path / "passed", tmp_path / "aside", *config)
+    command("quarantine", tmp_path / "screened", *config)
     command("snapshot-products", tmp_path / "products", *config)
-    assert [rows_in(name).count() for name in ("passed", "aside", "products")] == [2, 1, 2]
+    folders = ("screened/outcome=passed/reason=none", "screened/outcome=quarantined", "products")
+    assert [rows_in(name).count() for name in folders] == [2, 1, 2]
 
 
 def test_query_is_printed_or_stored(command, data, rows_in, tmp_path, capsys):

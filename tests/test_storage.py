@@ -10,12 +10,13 @@ from itertools import product
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import exports, maintenance, star
 from shoptrail.operators.pruning import Days
 from shoptrail.operators.rules import read_listed_sites, read_rules
-from shoptrail.quality.logs import quarantine_logs
+from shoptrail.quality.logs import PASSED_FOLDER, QUARANTINE_FOLDER, quarantine_logs
 from shoptrail.schemas import TARGET_COLUMNS, TARGET_SCHEMA, SchemaError
 from shoptrail.sinks import rewrite
 from shoptrail.sinks.files import append_parquet, overwrite_csv, overwrite_month, overwrite_months, overwrite_parquet
@@ -110,16 +111,24 @@ def test_second_snapshot_leaves_the_same_rows_in_a_single_file(spark, awkward_di
 
 def test_every_log_row_is_passed_unchanged_or_quarantined(spark, awkward_dir, tmp_path):
     logs = read_table(spark, awkward_dir, "shop_logs")
-    quarantine_logs(logs, read_listed_sites(spark, awkward_dir), f"{tmp_path}/passed", f"{tmp_path}/aside")
-    passed, aside = spark.read.parquet(f"{tmp_path}/passed"), spark.read.parquet(f"{tmp_path}/aside")
+    quarantine_logs(logs, read_listed_sites(spark, awkward_dir), f"{tmp_path}/logs")
+    passed, aside = (spark.read.parquet(f"{tmp_path}/logs/{name}") for name in (PASSED_FOLDER, QUARANTINE_FOLDER))
     assert passed.schema == logs.schema
     assert Counter(passed.union(aside.drop("reason")).collect()) == Counter(logs.collect())
 
 
+def test_quarantine_leaves_the_folder_of_an_earlier_run_alone(spark, awkward_dir, tmp_path):
+    logs, sites = read_table(spark, awkward_dir, "shop_logs"), read_listed_sites(spark, awkward_dir)
+    passed, aside = quarantine_logs(logs, sites.limit(0), f"{tmp_path}/logs")
+    with pytest.raises(AnalysisException, match="already exists"):
+        quarantine_logs(logs, sites, f"{tmp_path}/logs")
+    assert (passed.count(), aside.count()) == (0, logs.count())
+
+
 def test_quarantine_refuses_a_numeric_site_id(spark, awkward_dir, tmp_path):
     logs = read_table(spark, awkward_dir, "shop_logs").withColumn("info", F.struct(F.lit(1).alias("siteseq")))
     with pytest.raises(SchemaError, match="info.siteseq is int, not string"):
-        quarantine_logs(logs, read_listed_sites(spark, awkward_dir), f"{tmp_path}/passed", f"{tmp_path}/aside")
+        quarantine_logs(logs, read_listed_sites(spark, awkward_dir), f"{tmp_path}/logs")
 
 
 def test_append_missing_keeps_stored_repeats_and_tells_null_from_empty(spark, tmp_path):
