@@ -3,7 +3,7 @@
 Every user starts with a random direction. Items then take the direction of their users, and users that of
 their items, a few times over (iterated random projection; Chen et al., CIKM 2019). Items with the same
 audience, or with audiences of the same taste, end up pointing the same way. Every pair of a user and an
-item takes part, the work is linear in these pairs, and item codes play no role.
+item takes part, the learning is linear in these pairs, and item codes play no role.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ STEPS = 3
 
 # Directions are whole numbers of this length, so that sums do not depend on the order of the rows.
 _LENGTH = 1_000_000
+_DECIMALS = 4
+# A shop of up to this many items is compared in a single tile.
+_SMALL_SHOP = 256
 
 
 def similar_items(
@@ -32,14 +35,20 @@ def similar_items(
 ) -> DataFrame:
     """For each item with at least ``min_users`` users, the ``count`` most similar such items of its shop.
 
-    ``similarity`` is the cosine of two directions; ties go to the smaller code. The search is approximate:
-    a shop's items are put into several ``orders`` in which similar directions lie close together, and
-    each is compared with at least ``reach`` items on either side.
+    ``similarity`` is the cosine of two directions; ties go to the smaller code. The search is exact, and
+    its time is quadratic in a shop's items. ``orders`` and ``reach`` only affect its speed: the items are
+    first put into several ``orders`` in which similar directions lie close together, and the best of at
+    least ``reach`` items on either side set the bar that a pair must meet to be ranked.
     """
     items = item_directions(activity).where(F.col("links") >= min_users)
     lined_up = rank_all(_with_sign_codes(items, orders), ["shopping_id", "order"], ["signs", "direction", "item_code"])
     shortlist = _best_nearby(lined_up, count, max(reach, count)).distinct()
-    best = top_per_group(shortlist, ITEM_KEY, [F.desc("similarity"), "other_code"], count)
+    best_first = [F.desc("similarity"), "other_code"]
+    bars = top_per_group(shortlist, ITEM_KEY, best_first, count).groupBy(*ITEM_KEY).agg(F.max(_rank()).alias("bar"))
+    seekers = materialize(items.join(bars, list(ITEM_KEY)), "bars")
+    # Items of one direction always tie, so only their first codes can win; one of these may be the seeker.
+    candidates = top_per_group(items, ["shopping_id", "direction"], ["item_code"], count + 1)
+    best = top_per_group(_pairs_meeting_bar(seekers, candidates), ITEM_KEY, best_first, count)
     return best.select(*ITEM_KEY, "place", "other_code", "similarity")
 
 
@@ -81,7 +90,7 @@ def _best_nearby(lined_up: DataFrame, count: int, block_size: int) -> DataFrame:
     def compared(other: Column) -> Column:
         products = F.zip_with("direction", other["direction"], lambda ours, theirs: ours * theirs)
         cosine = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term) / _LENGTH**2
-        return F.struct((-F.round(cosine, 4)).alias("negated"), other["item_code"].alias("other_code"))
+        return F.struct((-F.round(cosine, _DECIMALS)).alias("negated"), other["item_code"].alias("other_code"))
 
     others = F.filter("members", lambda other: other["item_code"] != F.col("item_code"))
     return (
@@ -94,6 +103,45 @@ def _best_nearby(lined_up: DataFrame, count: int, block_size: int) -> DataFrame:
     )
 
 
+def _pairs_meeting_bar(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Compare each seeker with every candidate of its shop, and keep the pairs that rank no worse than its ``bar``.
+
+    A shop's pairs are cut into square tiles, which spreads a large shop over all tasks. The bar is part
+    of the join's condition, so the pairs that miss it never become rows.
+    """
+    sizes = seekers.groupBy("shopping_id").agg(F.ceil(F.sqrt(F.count("*") / _SMALL_SHOP)).alias("blocks"))
+    sizes = materialize(sizes, "blocks")
+
+    def in_tiles(items: DataFrame, side: str, other_side: str, *columns: Column | str) -> DataFrame:
+        # Doubles hold these products exactly, and without nulls the generated loop needs no checks.
+        axes = (F.expr(f"coalesce(double(direction[{axis}]), 0D) AS {side}_{axis}") for axis in range(DIMENSIONS))
+        return lookup_join(items, sizes, ["shopping_id"]).select(
+            "shopping_id",
+            F.pmod(F.xxhash64("item_code"), "blocks").alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other_side}_block"),
+            *columns,
+            *axes,
+        )
+
+    lowest_product = (-F.col("bar.negated") - 10**-_DECIMALS) * _LENGTH**2
+    ours = in_tiles(seekers, "our", "their", "item_code", "bar", lowest_product.alias("lowest_product"))
+    theirs = in_tiles(candidates, "their", "our", F.col("item_code").alias("other_code"))
+    product = F.expr(_sum_of(lambda axis: f"our_{axis} * their_{axis}"))
+    return (
+        ours.join(theirs.hint("merge"), ["shopping_id", "our_block", "their_block"])
+        # Rounding is slow, so it is left to the pairs that come close.
+        .where(product >= F.col("lowest_product"))
+        .withColumn("similarity", F.round(product / _LENGTH**2, _DECIMALS))
+        .where((F.col("item_code") != F.col("other_code")) & (_rank() <= F.col("bar")))
+        .select(*ITEM_KEY, "other_code", "similarity")
+    )
+
+
+def _rank() -> Column:
+    """Smaller for the better of two neighbours."""
+    return F.struct((-F.col("similarity")).alias("negated"), "other_code")
+
+
 def _with_sign_codes(items: DataFrame, orders: int) -> DataFrame:
     """A copy of each item per ``order``, with the ``signs`` of its direction along that order's own axes."""
 

@@ -181,6 +181,29 @@ def test_neighbour_search_finds_nine_in_ten_of_the_truly_nearest(spark, monkeypa
     assert len(found & nearest) >= 0.9 * len(nearest)
 
 
+def test_neighbours_equal_brute_force_in_shops_of_any_size(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    shops = {str(size): draw.normal(size=(size, DIMENSIONS)) for size in (1, 2, 6, 20_000)}
+    shops["copies"] = draw.normal(size=(3, DIMENSIONS)).repeat(200, axis=0)
+    shops["near copies"] = shops["copies"] + 0.005 * draw.normal(size=(600, DIMENSIONS))
+    rows, expected = [], set()
+    for shop, points in shops.items():
+        points = np.trunc(1_000_000 * points / np.linalg.norm(points, axis=1, keepdims=True))
+        for code, point in enumerate(points):
+            rows.append((shop, f"{code:05}", 3, point.astype(int).tolist()))
+            products = (points @ point).astype(int)
+            scores = np.sign(products) * ((abs(products) + 10**8 // 2) // 10**8)
+            leaders = np.flatnonzero(scores >= np.sort(scores)[-6:][0])
+            nearest = sorted(set(leaders.tolist()) - {code}, key=lambda other: (-scores[other], other))[:5]
+            for place, other in enumerate(nearest, 1):
+                expected.add((shop, f"{code:05}", place, f"{other:05}", int(scores[other]) / 10_000))
+    directions = frame(spark, "shopping_id string, item_code string, links long, direction array<long>", rows)
+    monkeypatch.setattr("shoptrail.models.neighbours.item_directions", lambda given: given)
+    found = [tuple(row) for row in similar_items(directions).collect()]
+    right, returned, wanted = len(expected.intersection(found)), len(found), len(expected)
+    assert right == returned == wanted
+
+
 def test_items_that_are_bought_together_score_alike(spark):
     baskets = {"one": "abc", "other": "def"}
     rows = [
