@@ -7,9 +7,6 @@ to one, as they do when a question is re-parameterised: a name that became Eve d
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +24,8 @@ UNIT_WORDS = """millimeter millimetre centimeter centimetre meter metre kilomete
     degree watt volt dollar euro cent""".split()
 IRREGULAR_UNITS = ["inch", "inches", "foot", "feet", "yen"]
 
-# A window with fewer plain words than this says too little as a template, and must match word for word.
+# A window with fewer plain words than this says too little as a template. It must match word for word,
+# or as the template of a longer window that has so many.
 MIN_PLAIN_WORDS = 4
 # Shorter items are ordinary phrases, which prove nothing.
 MIN_ITEM_TOKENS = 5
@@ -55,6 +53,7 @@ def find_benchmark_items(
     tokens or ``min_share`` of them. Windows at one offset are consistent if at least ``min_consistency``
     of their distinct slot fillings are one to one. Punctuation and spacing do not count, nor does it
     matter if a copy is all in upper, lower or title case. Any capitalised word is taken for a name.
+    An item with fewer than ``MIN_PLAIN_WORDS`` words besides its slots matches only word for word.
 
     Null or empty texts and an empty benchmark match nothing, and texts of any length are read whole.
     Repeated items count once. Every row comes back once, also a repeated one, and ids may be null or
@@ -62,7 +61,7 @@ def find_benchmark_items(
     """
     index = stored(_item_windows(benchmark, window), "benchmark")
     excerpts = stored(_excerpts(documents, index, window), "excerpts")
-    aligned = _aligned_items(excerpts.drop(KEY).dropDuplicates(["excerpt"]), index, min_consistency)
+    aligned = _aligned_items(excerpts.drop(KEY).dropDuplicates(["excerpt"]), index, window, min_consistency)
     share = F.col("tokens") / F.col("item.tokens")
     match = F.struct("item.item_id", "tokens", share.alias("share"), "reparameterised")
     verdicts = (
@@ -87,11 +86,13 @@ def _excerpts(documents: DataFrame, index: DataFrame, window: int) -> DataFrame:
     Documents with the same ``excerpt`` get the same verdict. So a stock phrase that stands in many documents
     and in many items is aligned with each item once, and not once for each document.
     """
-    widths = sorted({window, *(width for (width,) in index.select("width").distinct().collect())})
+    indexed = {window, *(width for (width,) in index.select("width").distinct().collect())}
+    widths = sorted(width for width in indexed if width <= window)
     templates = _templates(documents.select(document_key().alias(KEY), F.col("text").cast("string")))
     relative = F.transform("windows", lambda found: found.withField("position", found["position"] - F.col("first")))
     return (
         _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths)
+        .where(F.col("width") <= max(indexed))
         .select(KEY, "position", "hash", _in_window("words").alias("words"))
         .join(as_lookup(index.select("hash")), "hash", "left_semi")
         .groupBy(KEY)
@@ -101,8 +102,12 @@ def _excerpts(documents: DataFrame, index: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _aligned_items(excerpts: DataFrame, index: DataFrame, min_consistency: float) -> DataFrame:
-    """For each ``excerpt`` and ``item``, how many of the item's ``tokens`` consistent windows cover."""
+def _aligned_items(excerpts: DataFrame, index: DataFrame, window: int, min_consistency: float) -> DataFrame:
+    """For each ``excerpt`` and ``item``, how many of the item's ``tokens`` consistent windows cover.
+
+    Each offset is judged with and without the grown windows, whose further slots must not hide a partial copy.
+    """
+    with_grown = F.when(F.col("width") > window, F.lit([True])).otherwise(F.lit([True, False]))
     fillings = F.zip_with("slots", "words", lambda theirs, ours: F.concat(theirs, F.lit(" "), ours))
     item_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", 1))
     own_values = F.transform("fillings", lambda filling: F.substring_index(filling, " ", -1))
@@ -114,10 +119,11 @@ def _aligned_items(excerpts: DataFrame, index: DataFrame, min_consistency: float
             "excerpt",
             "item",
             (F.col("position") - F.col("item_position")).alias("offset"),
+            F.explode(with_grown).alias("with_grown"),
             F.sequence("item_position", F.col("item_position") + F.col("width") - 1).alias("covered"),
             F.array_compact(fillings).alias("fillings"),
         )
-        .groupBy("excerpt", "item", "offset")
+        .groupBy("excerpt", "item", "offset", "with_grown")
         .agg(_union("covered").alias("covered"), _union("fillings").alias("fillings"))
         .where(one_to_one >= min_consistency * F.size("fillings"))
         .groupBy("excerpt", "item")
@@ -147,19 +153,52 @@ def _templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row with ``position`` and ``hash`` for each window of the row's ``width``, which is one of ``widths``."""
+    """A row with ``position`` and ``hash`` for each window of the row's ``width``, which is one of ``widths``.
+
+    Windows of the last of these widths that have too few plain words come in their grown forms as well.
+    """
 
     def window_hash(width: int) -> Column:
         symbols, words = ([F.col(name)[F.col("position") + i] for i in range(width)] for name in ("template", "words"))
-        plain_words = reduce(add, ((symbol >= 0).cast("int") for symbol in symbols))
-        return F.when(plain_words >= MIN_PLAIN_WORDS, F.xxhash64(*symbols)).otherwise(F.xxhash64(*words))
+        return F.when(F.col("is_crowded"), F.xxhash64(*words)).otherwise(F.xxhash64(*symbols))
 
-    hashed = window_hash(widths[-1])
-    for width in widths[:-1]:
+    hashed = F.xxhash64(_in_window("template"))
+    for width in widths:
         hashed = F.when(F.col("width") == width, window_hash(width)).otherwise(hashed)
     last = F.size("template") - F.col("width")
-    positioned = templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return positioned.withColumn("hash", hashed)
+    position = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    positioned = _with_plain_words(templates).withColumn("position", position)
+    return _with_grown_windows(positioned, widths[-1]).withColumn("hash", hashed)
+
+
+def _with_plain_words(templates: DataFrame) -> DataFrame:
+    """Add the positions of the ``plain`` words, and how many of them stand ``before`` each position and the end."""
+    size = F.size("template")
+
+    def up_to_plain_word(number: Column) -> Column:
+        previous = F.coalesce(F.get("plain", number - 1), F.lit(-1))
+        return F.array_repeat(number, F.coalesce(F.get("plain", number), size) - previous)
+
+    plain = F.filter(F.sequence(F.lit(0), size), lambda position: F.get("template", position) >= 0)
+    before = F.flatten(F.transform(F.sequence(F.lit(0), F.size("plain")), up_to_plain_word))
+    return templates.withColumn("plain", plain).withColumn("before", before)
+
+
+def _with_grown_windows(windows: DataFrame, window: int) -> DataFrame:
+    """Add each window that ``is_crowded`` with slots grown to the left, and to the right, to enough plain words.
+
+    The template alone decides how far, so an item and its copy grow alike, however long a run of slots is.
+    """
+    start, end, before, side = F.col("position"), F.col("position") + F.col("width"), F.col("before"), F.col("side")
+    sides = F.when(F.col("is_crowded") & (F.col("width") == window), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
+    grown_start = F.when(side < 0, F.get("plain", before[end] - MIN_PLAIN_WORDS)).otherwise(start)
+    grown_end = F.when(side > 0, F.get("plain", before[start] + MIN_PLAIN_WORDS - 1) + 1).otherwise(end)
+    return (
+        windows.withColumn("is_crowded", before[end] - before[start] < MIN_PLAIN_WORDS)
+        .withColumn("side", F.explode(sides))
+        .withColumns({"position": grown_start, "width": grown_end - grown_start})
+        .where(F.col("width").isNotNull())
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

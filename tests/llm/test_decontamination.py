@@ -53,6 +53,30 @@ def test_copies_and_reparameterised_questions_are_found(spark, monkeypatch, max_
     assert_keeps_extra_columns(rows)
 
 
+def test_questions_crowded_with_slots_are_found_with_other_values(spark):
+    # The questions and the names in them are made up for the test.
+    money = "{0} has {4} {6} and {1} has {5} {6}. How many {6} do {2} and {3} have?".format
+    numbers, other_numbers = (", ".join(map(str, range(first, first + 30))) for first in (1, 101))
+    lists = ["Find the mean of these: {}".format, "{} add up to what?".format, "Sort all of {} by size".format]
+    items = [money("Tom", "Ann", "Tom", "Ann", 5, 7, "dollars"), *(listed(numbers) for listed in lists)]
+    copy = money("Eve", "Kim", "Eve", "Kim", 12, 30, "euros")
+    cases = {
+        items[0]: [(0, 17, False)],
+        copy: [(0, 17, True)],
+        f"{prose(1, 40)} {other_numbers} {copy} {other_numbers} {prose(2, 40)}": [(0, 17, True)],
+        money("Eve", "Kim", "Noor", "Alex", 12, 30, "euros"): [],
+        lists[0](other_numbers): [(1, 35, True)],
+        lists[1](other_numbers): [(2, 34, True)],
+        lists[2](other_numbers): [(3, 35, True)],
+        # The first half quotes all three lists, and the inconsistent second half does not hide that.
+        lists[2]([*range(1, 16), *[0] * 15]): [(1, 15, False), (2, 15, False), (3, 18, False)],
+        other_numbers: [],
+    }
+    rows = find_benchmark_items(documents(spark, [*enumerate(cases)]), benchmark(spark, [*enumerate(items)])).collect()
+    found = {row.text: [(m.item_id, m.tokens, m.reparameterised) for m in row.benchmark_matches] for row in rows}
+    assert found == cases
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     rows = [(9003, QUESTION), (None, QUESTION), (1, QUESTION), (1, QUESTION), *ODD_ROWS]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, ITEMS)).collect()
