@@ -2,7 +2,7 @@
 
 Symbols are merged from an agenda of adjacent pairs, best score first. No merge crosses two characters
 that stand side by side in no piece, so a batch is cut at such places and each distinct segment is
-merged once. The sentencepiece library reads the model, normalises text and checks every batch.
+merged once. The sentencepiece library reads the model, normalises text and checks every result.
 """
 
 from __future__ import annotations
@@ -134,11 +134,11 @@ class PieceCodec:
         return ids
 
 
-def encode_texts(documents: DataFrame, model_path: str | Path, check_every: int = 32) -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str | Path, check_every: int = 1) -> DataFrame:
     """``documents`` with the ``ids`` of each whole text, and the text ``decoded`` from them.
 
-    ``model_path`` is read by this process only. In each Arrow batch the library encodes and decodes one
-    text in ``check_every`` as well, and a difference fails the job; 1 checks all, at twice the cost.
+    ``model_path`` is read by this process only. The library encodes and decodes every text as well, and
+    a difference fails the job. A ``check_every`` above 1 checks only one text in so many of each Arrow batch.
 
     A null or empty text has no ids and decodes to the empty text. Every row comes back once, also a
     repeated one; columns with the two names are replaced. There is no shuffle.

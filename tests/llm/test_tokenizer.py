@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.llm import queries
@@ -49,6 +50,16 @@ def test_a_difference_from_the_library_is_noticed(monkeypatch):
         PieceCodec(piece_model_path()).round_trip([b"some text"], check_every=32)
 
 
+def test_a_difference_in_any_text_of_a_batch_fails_the_job(spark, monkeypatch):
+    faulty = PieceCodec(piece_model_path())
+    faulty._ids["7"] = faulty._ids["8"]
+    monkeypatch.setattr("shoptrail.llm.tokenizer.PieceCodec", lambda _: faulty)
+    batch = spark.range(5, numPartitions=1).selectExpr("id AS doc_id", "if(id = 3, 'page 7', 'some text') AS text")
+    assert len(encode_texts(batch.where("doc_id != 3"), piece_model_path()).collect()) == 4
+    with pytest.raises(PythonException, match="library disagrees"):
+        encode_texts(batch, piece_model_path()).collect()
+
+
 def test_odd_rows(spark, library):
     rows = encode_texts(documents(spark, [*ODD_ROWS, (1, "a" * 50_000)]), piece_model_path(), check_every=1).collect()
     assert len(rows) == len(ODD_ROWS) + 1
