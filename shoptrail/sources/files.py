@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.schemas import LOG_RECORD_SCHEMA, LOG_SCHEMA, MONTH, require_schema
 
@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# ``from_csv`` takes this character for a line break, whatever the options say.
+_PARSER_LINE_END = "\uffff"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, folder or glob whose schema is known."""
@@ -55,7 +58,65 @@ def months_of(logs: DataFrame) -> list[int]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``shoptrail.sinks.files.overwrite_csv`` wrote, every value unchanged."""
+    """Read what ``shoptrail.sinks.files.overwrite_csv`` wrote, every value unchanged.
+
+    A large file is read by many tasks, although values may hold line breaks. Rows come in no fixed order.
+    """
     # Spark reads a field that equals nullValue as null, and by default that includes "".
-    options = {**CSV_OPTIONS, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**CSV_OPTIONS, "header": "false", "nullValue": uuid.uuid4().hex}
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit(f"<{uuid.uuid4().hex}>")
+    parsed = F.from_csv(F.replace("text", line_end, stand_in), schema.toDDL(), options)
+
+    def restored(field: StructField) -> Column:
+        value = F.col("row")[field.name]
+        return (F.replace(value, stand_in, line_end) if field.dataType == StringType() else value).alias(field.name)
+
+    return _csv_records(spark, path).select(parsed.alias("row")).select(*map(restored, schema))
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of every record but the headers.
+
+    Spark's ``multiLine`` reader gives a whole file to one task, so the files are read as plain lines.
+    A line with an odd number of quotes starts a record of several lines, and the next such line ends it.
+    These lines are counted within each split, and on from the splits before it.
+    """
+    lines, tasks = _numbered_lines(spark, path)
+    lines = lines.withColumn("odd", (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2)
+    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("split")) - F.col("odd")
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.sum("odd").alias("odd"), F.min("line").alias("first_line"))
+        .select("file", "split", "first_line", earlier.alias("earlier"))
+    )
+    in_split = Window.partitionBy("task", "file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (
+        lines.repartitionById(max(tasks, 1), "task")
+        .withColumn("before", F.sum("odd").over(in_split) - F.col("odd"))
+        .join(F.broadcast(splits), ["file", "split"])
+        .withColumn("before", F.col("earlier") + F.col("before"))
+        .withColumn("is_header", (F.col("split") == 0) & (F.col("line") == F.col("first_line")))
+    )
+    is_whole = (F.col("odd") == 0) & (F.col("before") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    rejoined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.expr("before div 2"))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+    )
+    records = counted.where(is_whole).select("text", "is_header").union(rejoined.select("text", "is_header"))
+    return records.where(~F.col("is_header") & (F.col("text") != "")).select("text")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Each line's ``text``, ``file``, ``split``, ``task`` and ascending ``line``, and the number of tasks."""
+    scan = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("text"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    # An RDD fixes the splits. A scan cuts them anew for each pass, by the number of cores at that moment.
+    fixed = scan._jdf.rdd()
+    return DataFrame(spark._jsparkSession.createDataFrame(fixed, scan._jdf.schema()), spark), fixed.getNumPartitions()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -112,6 +113,21 @@ def recorded_reads(module: str) -> Iterator[set[str]]:
         yield files
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Any]]:
+    """Gather Spark's figures for the stages of the block. The list is filled when the block ends."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage))
+
+
 def shuffled_rows(result: DataFrame) -> int:
     """How many rows the exchanges in the plan of a collected result have written."""
     total, waiting = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]

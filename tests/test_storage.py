@@ -28,7 +28,7 @@ from shoptrail.sources.jdbc import embedded_table, read_activity_table
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import materialize, shared_folder, temporary_table
 from tests.records import event, filing, log
-from tests.support import assert_same_rows, data_files, frame, recorded_reads, table
+from tests.support import assert_same_rows, data_files, frame, recorded_reads, session_settings, stages_run, table
 
 TRICKY_TEXTS = [None, "", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#", "\t", "\n", "\r", "a\r\nb", "가🎁"]
 
@@ -52,6 +52,23 @@ def test_csv_export_is_one_standard_file_that_reads_back_unchanged(spark, tricky
     assert_same_rows(rows, tricky_activity.fillna(""))
 
 
+def test_single_csv_file_is_read_in_splits_that_may_begin_inside_a_value(spark, tmp_path):
+    # Made-up values that look like records, or span several splits.
+    texts = [*TRICKY_TEXTS, "\uffff", "\ufeff", '"\n1,a,b\n"', "\n\n", '\uffff"\n']
+    pairs = [*product(texts, texts), ("line\n" * 400, '"\n' * 400), ("long" * 400, None)]
+    rows = frame(spark, "number int, first string, last string", [(n, *pair) for n, pair in enumerate(pairs)] * 2)
+    overwrite_csv(rows, str(tmp_path), files=1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "701"}), stages_run(spark) as stages:
+        read_back = read_csv(spark, str(tmp_path), rows.schema).collect()
+    assert_same_rows(read_back, rows)
+    assert min(stage.numTasks() for stage in stages if stage.inputBytes()) > 20
+
+
+def test_csv_headers_are_dropped_from_every_file(spark, tricky_activity, tmp_path):
+    overwrite_csv(tricky_activity, str(tmp_path), files=20)
+    assert_same_rows(read_csv(spark, str(tmp_path), TARGET_SCHEMA), tricky_activity)
+
+
 def test_csv_is_encoded_in_parallel_also_for_a_single_file(spark, tmp_path):
     rows = spark.range(40, numPartitions=4).withColumn("task", F.spark_partition_id())
     overwrite_csv(rows, str(tmp_path))
