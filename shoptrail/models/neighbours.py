@@ -8,15 +8,20 @@ item takes part, the learning is linear in these pairs, and item codes play no r
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import not_null
 from shoptrail.operators.history import is_type
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ranking import rank_all, top_per_group
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import ITEM_EVENT_TYPES, ITEM_KEY, JOURNEY_KEY, USER_KEY
 from shoptrail.sources.workspace import materialize
 
@@ -26,29 +31,37 @@ STEPS = 3
 # Directions are whole numbers of this length, so that sums do not depend on the order of the rows.
 _LENGTH = 1_000_000
 _DECIMALS = 4
-# A shop of up to this many items is compared in a single tile.
-_SMALL_SHOP = 256
+# The product of two directions that makes one in the last decimal of their similarity.
+_UNIT = _LENGTH**2 // 10**_DECIMALS
+# About so many items on either side of a tile, which bounds a task's memory.
+_TILE_ITEMS = 50_000
+# So many seekers and candidates are multiplied at a time, so that the products stay in the processor's cache.
+_SEEKERS, _CANDIDATES = 2_048, 128
+# In single precision the product of two directions is off by less than a fifth of this.
+_SLACK = _UNIT / 10
 
+# The search of a tile travels with its task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def similar_items(
-    activity: DataFrame, count: int = 5, min_users: int = 3, orders: int = 8, reach: int = 16
-) -> DataFrame:
+
+def similar_items(activity: DataFrame, count: int = 5, min_users: int = 3) -> DataFrame:
     """For each item with at least ``min_users`` users, the ``count`` most similar such items of its shop.
 
-    ``similarity`` is the cosine of two directions; ties go to the smaller code. The search is exact, and
-    its time is quadratic in a shop's items. ``orders`` and ``reach`` only affect its speed: the items are
-    first put into several ``orders`` in which similar directions lie close together, and the best of at
-    least ``reach`` items on either side set the bar that a pair must meet to be ranked.
+    ``similarity`` is the cosine of two directions; ties go to the smaller code. The search is exact, so
+    its arithmetic is quadratic in a shop's items. The pairs are cut into tiles of bounded size, and only
+    each item's best few leave a tile.
     """
     items = item_directions(activity).where(F.col("links") >= min_users)
-    lined_up = rank_all(_with_sign_codes(items, orders), ["shopping_id", "order"], ["signs", "direction", "item_code"])
-    shortlist = _best_nearby(lined_up, count, max(reach, count)).distinct()
-    best_first = [F.desc("similarity"), "other_code"]
-    bars = top_per_group(shortlist, ITEM_KEY, best_first, count).groupBy(*ITEM_KEY).agg(F.max(_rank()).alias("bar"))
-    seekers = materialize(items.join(bars, list(ITEM_KEY)), "bars")
     # Items of one direction always tie, so only their first codes can win; one of these may be the seeker.
     candidates = top_per_group(items, ["shopping_id", "direction"], ["item_code"], count + 1)
-    best = top_per_group(_pairs_meeting_bar(seekers, candidates), ITEM_KEY, best_first, count)
+    pair = items.select(*ITEM_KEY, F.col("item_code").alias("other_code"), F.lit(0.0).alias("similarity"))
+    shortlist = (
+        _in_tiles(items, candidates)
+        .groupBy("shopping_id", "seeker_block", "candidate_block")
+        .applyInArrow(lambda tile: _best_in_tile(tile, count + 1), pair.schema)
+        .where(F.col("item_code") != F.col("other_code"))
+    )
+    best = top_per_group(shortlist, ITEM_KEY, [F.desc("similarity"), "other_code"], count)
     return best.select(*ITEM_KEY, "place", "other_code", "similarity")
 
 
@@ -79,78 +92,63 @@ def _pass_on(givers: DataFrame, giver_key: Sequence[str], pairs: DataFrame, take
     return materialize(takers, "directions")
 
 
-def _best_nearby(lined_up: DataFrame, count: int, block_size: int) -> DataFrame:
-    """For each item and order, the ``count`` most similar items of its own block and the two beside it.
-
-    These three blocks meet in one row, so the compared pairs are neither sorted as rows nor shuffled.
-    """
-    home = F.floor(F.col("place") / block_size)
-    member = F.struct("item_code", "direction", (F.col("block") == home).alias("is_at_home"))
-
-    def compared(other: Column) -> Column:
-        products = F.zip_with("direction", other["direction"], lambda ours, theirs: ours * theirs)
-        cosine = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term) / _LENGTH**2
-        return F.struct((-F.round(cosine, _DECIMALS)).alias("negated"), other["item_code"].alias("other_code"))
-
-    others = F.filter("members", lambda other: other["item_code"] != F.col("item_code"))
-    return (
-        lined_up.withColumn("block", F.explode(F.sequence(home - 1, home + 1)))
-        .groupBy("shopping_id", "order", "block")
-        .agg(F.collect_list(member).alias("members"))
-        .select("shopping_id", "members", F.inline(F.filter("members", lambda item: item["is_at_home"])))
-        .select(*ITEM_KEY, F.inline(F.slice(F.sort_array(F.transform(others, compared)), 1, count)))
-        .select(*ITEM_KEY, "other_code", (-F.col("negated")).alias("similarity"))
-    )
-
-
-def _pairs_meeting_bar(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Compare each seeker with every candidate of its shop, and keep the pairs that rank no worse than its ``bar``.
-
-    A shop's pairs are cut into square tiles, which spreads a large shop over all tasks. The bar is part
-    of the join's condition, so the pairs that miss it never become rows.
-    """
-    sizes = seekers.groupBy("shopping_id").agg(F.ceil(F.sqrt(F.count("*") / _SMALL_SHOP)).alias("blocks"))
+def _in_tiles(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Copies of the items, such that each seeker meets each candidate of its shop in exactly one tile."""
+    sizes = seekers.groupBy("shopping_id").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias("blocks"))
     sizes = materialize(sizes, "blocks")
 
-    def in_tiles(items: DataFrame, side: str, other_side: str, *columns: Column | str) -> DataFrame:
-        # Doubles hold these products exactly, and without nulls the generated loop needs no checks.
-        axes = (F.expr(f"coalesce(double(direction[{axis}]), 0D) AS {side}_{axis}") for axis in range(DIMENSIONS))
+    def copies(items: DataFrame, side: str, other_side: str) -> DataFrame:
         return lookup_join(items, sizes, ["shopping_id"]).select(
-            "shopping_id",
+            *ITEM_KEY,
+            F.col("direction").cast("array<int>"),
+            F.lit(side == "seeker").alias("is_seeker"),
             F.pmod(F.xxhash64("item_code"), "blocks").alias(f"{side}_block"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other_side}_block"),
-            *columns,
-            *axes,
         )
 
-    lowest_product = (-F.col("bar.negated") - 10**-_DECIMALS) * _LENGTH**2
-    ours = in_tiles(seekers, "our", "their", "item_code", "bar", lowest_product.alias("lowest_product"))
-    theirs = in_tiles(candidates, "their", "our", F.col("item_code").alias("other_code"))
-    product = F.expr(_sum_of(lambda axis: f"our_{axis} * their_{axis}"))
-    return (
-        ours.join(theirs.hint("merge"), ["shopping_id", "our_block", "their_block"])
-        # Rounding is slow, so it is left to the pairs that come close.
-        .where(product >= F.col("lowest_product"))
-        .withColumn("similarity", F.round(product / _LENGTH**2, _DECIMALS))
-        .where((F.col("item_code") != F.col("other_code")) & (_rank() <= F.col("bar")))
-        .select(*ITEM_KEY, "other_code", "similarity")
-    )
-
+    return copies(seekers, "seeker", "candidate").unionByName(copies(candidates, "candidate", "seeker"))
 
-def _rank() -> Column:
-    """Smaller for the better of two neighbours."""
-    return F.struct((-F.col("similarity")).alias("negated"), "other_code")
 
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    """For each seeker of a tile, its ``count`` most similar candidates there."""
+    seekers = tile.filter(tile["is_seeker"])
+    candidates = tile.filter(pc.invert(tile["is_seeker"])).sort_by("item_code")
+    # Doubles hold these products exactly, in whatever order they are added.
+    ours, theirs = (
+        pc.list_flatten(side["direction"]).to_numpy().reshape(-1, DIMENSIONS).astype(float)
+        for side in (seekers, candidates)
+    )
+    ranks = np.empty((len(ours), min(count, len(theirs))), np.int64)
+    for start in range(0, len(ours), _SEEKERS):
+        ranks[start : start + _SEEKERS] = _best_ranks(ours[start : start + _SEEKERS], theirs, ranks.shape[1])
+    negated, positions = np.divmod(ranks.ravel(), len(theirs))
+    pairs = seekers.select(ITEM_KEY).take(np.arange(len(ours)).repeat(ranks.shape[1]))
+    pairs = pairs.append_column("other_code", candidates["item_code"].take(positions))
+    return pairs.append_column("similarity", pa.array(-negated / 10**_DECIMALS))
 
-def _with_sign_codes(items: DataFrame, orders: int) -> DataFrame:
-    """A copy of each item per ``order``, with the ``signs`` of its direction along that order's own axes."""
 
-    def sign(bit: int) -> str:
-        first, second = (f"direction[pmod(hash(`order`, {bit}, {side}), {DIMENSIONS})]" for side in (0, 1))
-        return f"if({first} > {second}, {1 << bit}L, 0)"
+def _best_ranks(ours: np.ndarray, theirs: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` smallest ranks for each of ``ours``: ``position - rounded product * len(theirs)``.
 
-    copies = items.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-    return copies.withColumn("signs", F.expr(_sum_of(sign)))
+    All pairs are multiplied in single precision. Those that may beat a seeker's worst kept one are ranked exactly.
+    """
+    best, bars = np.full((len(ours), count), np.inf), np.full(len(ours), -np.inf, np.float32)
+    rough_ours, rough_theirs = ours.T.astype(np.float32, order="C"), theirs.astype(np.float32)
+    end = 0
+    while end < len(theirs):
+        # The first steps are short, because many pairs pass while the bars are low.
+        start, end = end, end + min(max(end, count), _CANDIDATES)
+        rough = rough_theirs[start:end] @ rough_ours
+        gaining = np.flatnonzero(rough.max(axis=0) >= bars)
+        rows, offsets = np.nonzero(rough.T[gaining] >= bars[gaining, None])
+        products = np.einsum("ij,ij->i", ours[gaining[rows]], theirs[start + offsets])
+        rounded = np.trunc((products + np.copysign(_UNIT / 2, products)) / _UNIT)
+        slots = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        ranks = np.full((len(gaining), slots.max(initial=0) + 1), np.inf)
+        ranks[rows, slots] = start + offsets - rounded * len(theirs)
+        best[gaining] = np.sort(np.hstack([best[gaining], ranks]))[:, :count]
+        bars[gaining] = (0.5 - np.floor(best[gaining, -1] / len(theirs))) * _UNIT - _SLACK
+    return best
 
 
 def _array_of(term: Callable[[int], str]) -> Column:

@@ -21,7 +21,7 @@ from shoptrail.models.segments import segment_users
 from shoptrail.schemas import EVENT_COLUMNS, ITEM_KEY, JOURNEY_KEY
 from shoptrail.sources.tables import read_table
 from tests.records import event, filing
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, sorted_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, sorted_rows, stages_run, table
 
 # The sample's history ends on 30 April.
 LAST_TRAINING_DAY = "2019-04-16"
@@ -204,6 +204,35 @@ def test_neighbours_equal_brute_force_in_shops_of_any_size(spark, monkeypatch):
     assert right == returned == wanted
 
 
+def test_neighbours_do_not_depend_on_how_a_shop_is_cut_into_tiles(spark, monkeypatch):
+    # Few distinct products, many of them negative or halfway between two similarities.
+    points = np.zeros((60, DIMENSIONS), int)
+    points[:, :3] = np.random.default_rng(2).integers(-2, 3, size=(60, 3)) * 5_000
+    rows = [("1", f"{code:02}", 3, point) for code, point in enumerate(points.tolist())]
+    directions = frame(spark, "shopping_id string, item_code string, links long, direction array<long>", rows)
+    products = points @ points.T
+    scores = (np.sign(products) * ((abs(products) + 10**8 // 2) // 10**8)).tolist()
+    expected = [
+        ("1", f"{code:02}", place, f"{other:02}", row[other] / 10_000)
+        for code, row in enumerate(scores)
+        for place, other in enumerate(sorted(set(range(60)) - {code}, key=lambda other: (-row[other], other))[:50], 1)
+    ]
+    monkeypatch.setattr("shoptrail.models.neighbours.item_directions", lambda given: given)
+    monkeypatch.setattr("shoptrail.models.neighbours._CANDIDATES", 3)
+    for tile_items in (3, 60):
+        monkeypatch.setattr("shoptrail.models.neighbours._TILE_ITEMS", tile_items)
+        assert_same_rows(similar_items(directions, count=50), expected)
+
+
+def test_neighbour_search_shuffles_few_rows_per_item(spark, monkeypatch):
+    direction = f"transform(sequence(1, {DIMENSIONS}), axis -> xxhash64(axis, id) % 100000) AS direction"
+    directions = spark.range(2_000).selectExpr("'1' AS shopping_id", "string(id) AS item_code", "3 AS links", direction)
+    monkeypatch.setattr("shoptrail.models.neighbours.item_directions", lambda given: given)
+    with stages_run(spark) as stages:
+        assert len(similar_items(directions).collect()) == 5 * 2_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10 * 2_000
+
+
 def test_items_that_are_bought_together_score_alike(spark):
     baskets = {"one": "abc", "other": "def"}
     rows = [
